@@ -301,8 +301,7 @@ SELECT day, scope AS city, T AS total_riders, V AS active_riders,
 FROM scopes WHERE NOT is_total
 """
 
-CITY_METRICS_SQL = f"""
-WITH {SCOPE_TOTALS_SQL}
+CITY_METRICS_SELECT_SQL = """
 SELECT day, scope AS city,
        CAST(G AS DECIMAL(28, 6)) AS earnings, CAST(A AS DECIMAL(28, 6)) AS accepted,
        CAST(N AS DECIMAL(28, 6)) AS net_orders, CAST(R AS DECIMAL(28, 6)) AS rider_rejected,
@@ -316,3 +315,5 @@ SELECT day, scope AS city,
            AS completion_pct
 FROM scopes WHERE NOT is_total
 """
+
+CITY_METRICS_SQL = f"WITH {SCOPE_TOTALS_SQL} {CITY_METRICS_SELECT_SQL}"
