@@ -32,6 +32,23 @@ def _int_or_zero(s: Column) -> Column:
     return F.when(s == F.lit(""), F.lit(0)).otherwise(s.cast("int"))
 
 
+def _timestamp(text: Column, pattern: str, year: int, month: int, day: int) -> Column:
+    """Timestamp from the capture groups of ``pattern``; null if no match or not a real date/time."""
+    hour = _int_or_zero(_group(text, pattern, 4))
+    minute = _int_or_zero(_group(text, pattern, 5))
+    second = _int_or_zero(_group(text, pattern, 6))
+    valid = text.rlike(pattern) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    ts = F.try_make_timestamp_ntz(
+        _group(text, pattern, year).cast("int"),
+        _group(text, pattern, month).cast("int"),
+        _group(text, pattern, day).cast("int"),
+        hour,
+        minute,
+        second.cast("decimal(8,6)"),
+    )
+    return F.when(valid, ts)
+
+
 def parse_date(cell: Column) -> Column:
     """Parse a DATE cell into ``timestamp_ntz``; null when it is not a real date/time.
 
@@ -39,20 +56,7 @@ def parse_date(cell: Column) -> Column:
     ``05/03/2025`` reads month first (3 May).
     """
     text = strip_ws(cell)
-    iso = text.rlike(ISO_DATE)
-    us = text.rlike(US_DATE)
-    year = F.when(iso, _group(text, ISO_DATE, 1)).when(us, _group(text, US_DATE, 3))
-    month = F.when(iso, _group(text, ISO_DATE, 2)).when(us, _group(text, US_DATE, 1))
-    day = F.when(iso, _group(text, ISO_DATE, 3)).when(us, _group(text, US_DATE, 2))
-    pat = F.when(iso, F.lit(ISO_DATE)).otherwise(F.lit(US_DATE))
-    hour = _int_or_zero(F.regexp_extract(text, pat, 4))
-    minute = _int_or_zero(F.regexp_extract(text, pat, 5))
-    second = _int_or_zero(F.regexp_extract(text, pat, 6))
-    ok = (iso | us) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    ts = F.try_make_timestamp_ntz(
-        year.cast("int"), month.cast("int"), day.cast("int"), hour, minute, second.cast("decimal(8,6)")
-    )
-    return F.when(ok, ts)
+    return F.coalesce(_timestamp(text, ISO_DATE, 1, 2, 3), _timestamp(text, US_DATE, 3, 1, 2))
 
 
 def coerce_number(cell: Column) -> Column:

@@ -14,10 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetpulse.functions.text import strip_ws
 
@@ -73,42 +71,61 @@ def route_sources(yard_tabs: DataFrame, rules: Sequence[tuple[str, str]] = CITY_
     )
 
 
-def repair_names(cells: Sequence[str | None]) -> list[str]:
-    """Usable, unique column names for one header row.
+def _with_key(seen: Column, key: Column, value: Column) -> Column:
+    """``seen`` with ``key`` set to ``value``."""
+    return F.map_concat(F.map_filter(seen, lambda k, _: k != key), F.create_map(key, value))
+
+
+def repaired_names(header: Column) -> Column:
+    """Usable, unique column names for a header row, as a JVM-side expression.
 
     Cells are stripped; a blank cell becomes ``col_<position>``. A name equal
     (ignoring case) to an earlier one gets ``_1`` for its second occurrence,
-    ``_2`` for its third, and a result that is still taken is suffixed again
-    until it is unique.
+    ``_2`` for its third, and a result that is still taken is suffixed again,
+    the same way, until it is unique. ``seen`` counts occurrences per
+    lower-cased name. The inner loop runs at most ``size(header)`` times,
+    which always suffices: each retry yields a longer name, and only names
+    already placed can block it.
     """
-    seen: dict[str, int] = {}
-    taken: set[str] = set()
-    names: list[str] = []
-    for pos, raw in enumerate(cells):
-        name = (raw or "").strip() or f"col_{pos}"
-        count = seen.get(name.lower(), 0)
-        seen[name.lower()] = count + 1
-        if count:
-            name = f"{name}_{count}"
-        while name.lower() in taken:
-            count = seen.get(name.lower(), 0) or 1
-            seen[name.lower()] = count + 1
-            name = f"{name}_{count}"
-        taken.add(name.lower())
-        names.append(name)
-    return names
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def repaired_header(headers: pd.Series) -> pd.Series:
-    """Arrow-batched header repair over the (small) tab table."""
-    return headers.map(lambda cells: repair_names(list(cells)) if cells is not None else [])
+    base = F.transform(
+        header,
+        lambda h, i: F.when(F.coalesce(strip_ws(h), F.lit("")) == "", F.concat(F.lit("col_"), i.cast("string"))).otherwise(
+            strip_ws(h)
+        ),
+    )
+    init = F.struct(
+        F.array().cast("array<string>").alias("names"),
+        F.create_map().cast("map<string,int>").alias("seen"),
+    )
+
+    def place(acc: Column, name: Column) -> Column:
+        key = F.lower(name)
+        count = F.coalesce(F.try_element_at(acc["seen"], key), F.lit(0))
+        first = F.struct(
+            F.when(count > 0, F.concat(name, F.lit("_"), count.cast("string"))).otherwise(name).alias("name"),
+            _with_key(acc["seen"], key, count + 1).alias("seen"),
+        )
+        placed = F.transform(acc["names"], F.lower)
+
+        def retry(st: Column, _: Column) -> Column:
+            k = F.lower(st["name"])
+            m = F.greatest(F.coalesce(F.try_element_at(st["seen"], k), F.lit(0)), F.lit(1))
+            bumped = F.struct(
+                F.concat(st["name"], F.lit("_"), m.cast("string")).alias("name"),
+                _with_key(st["seen"], k, m + 1).alias("seen"),
+            )
+            return F.when(F.array_contains(placed, k), bumped).otherwise(st)
+
+        final = F.aggregate(F.sequence(F.lit(1), F.size(header)), first, retry)
+        return F.struct(F.array_append(acc["names"], final["name"]).alias("names"), final["seen"].alias("seen"))
+
+    return F.aggregate(base, init, place, lambda acc: acc["names"])
 
 
 def repair_headers(yard_tabs: DataFrame) -> DataFrame:
     """One row per (tab, header position) with the raw cell and its repaired name."""
     tabs = yard_tabs.where(F.size("header") > 0).select(
-        "tab_id", "header", repaired_header(F.col("header")).alias("names")
+        "tab_id", "header", repaired_names(F.col("header")).alias("names")
     )
     return tabs.select(
         "tab_id",
@@ -127,7 +144,7 @@ def tab_catalog(yard_tabs: DataFrame, rules: Sequence[tuple[str, str]] = CITY_RU
     Positions are 0 when the repaired header lacks the field. ``loadable`` is
     true for a routed tab whose header has DATE and Mobile.
     """
-    names = repaired_header(F.col("header"))
+    names = repaired_names(F.col("header"))
     cat = yard_tabs.select(
         "tab_id",
         "workbook_id",
