@@ -12,6 +12,8 @@ sit in one task. Measures are coerced after deduplication, on winners only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,15 +49,15 @@ def project_columns(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     )
 
 
-def first_rows(rows: DataFrame, payload: list[str]) -> DataFrame:
-    """The first row per (mobile, ts) in (workbook, tab, row) order, with ``copies``.
+def first_rows(rows: DataFrame, payload: list[str], keys: Sequence[str] = ("mobile", "ts")) -> DataFrame:
+    """The first row per key (default (mobile, ts)) in (workbook, tab, row) order, with ``copies``.
 
     ``min`` over a struct led by the order key picks the first row and is
     combined partially before the shuffle.
     """
     first = F.min(F.struct(*ORDER_KEY, *payload)).alias("first")
-    out = rows.groupBy("mobile", "ts").agg(first, F.count(F.lit(1)).alias("copies"))
-    return out.select("mobile", "ts", "copies", *[F.col(f"first.{c}").alias(c) for c in [*ORDER_KEY, *payload]])
+    out = rows.groupBy(*keys).agg(first, F.count(F.lit(1)).alias("copies"))
+    return out.select(*keys, "copies", *[F.col(f"first.{c}").alias(c) for c in [*ORDER_KEY, *payload]])
 
 
 def dedup_rider_day(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:

@@ -66,15 +66,20 @@ def city_day_totals(facts: DataFrame, totals: DataFrame | None = None) -> DataFr
     return _scope_sums(totals, ["day", "city"])
 
 
-def fleet_day_totals(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """Per day from first to last fact day (zeros on empty days): G, A, N, R, L, rows, T, V."""
+def fleet_day_totals(facts: DataFrame, totals: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
+    """Per day (zeros on empty days): G, A, N, R, L, rows, T, V.
+
+    ``days`` (one column ``day``) lists the days to report; by default every
+    day from the first to the last fact day.
+    """
     totals = rider_day_totals(facts) if totals is None else totals
     per_rider = totals.groupBy("day", "mobile").agg(
         *[F.sum(c).alias(c) for c in SUMS], F.sum("rows").alias("rows"), F.bool_or("active").alias("active")
     )
     fleet = _scope_sums(per_rider, ["day"])
     zero = {c: 0 for c in [*SUMS, "rows", "T", "V"]}
-    return day_spine(facts).join(fleet, "day", "left").fillna(zero)
+    spine = day_spine(facts) if days is None else days
+    return spine.join(fleet, "day", "left").fillna(zero)
 
 
 def scope_day_totals(facts: DataFrame) -> DataFrame:

@@ -36,9 +36,13 @@ from fleetpulse.operators.trends import (
 class ReportModel:
     """Lazy report tables over one fact DataFrame (columns of ``rider_days``)."""
 
-    def __init__(self, facts: DataFrame, window_days: int = WINDOW_DAYS):
+    def __init__(self, facts: DataFrame, window_days: int = WINDOW_DAYS, report_dates: DataFrame | None = None):
+        """``report_dates`` (column ``report_date``) fixes the fleet report dates; by default
+        every day from the first to the last fact day. A requested date without
+        facts gets zero fleet KPIs."""
         self.facts = facts
         self.window_days = window_days
+        self.report_dates = report_dates
         self._totals: DataFrame | None = None
 
     # -- base aggregates ----------------------------------------------------
@@ -60,6 +64,8 @@ class ReportModel:
 
     @cached_property
     def spine(self) -> DataFrame:
+        if self.report_dates is not None:
+            return self.report_dates.select("report_date").distinct()
         return day_spine(self.facts, "report_date")
 
     @cached_property
@@ -68,12 +74,16 @@ class ReportModel:
 
     @cached_property
     def fleet_totals(self) -> DataFrame:
-        return fleet_day_totals(self.facts, self.rider_totals)
+        if self.report_dates is None:
+            return fleet_day_totals(self.facts, self.rider_totals)
+        days = self.spine.select(F.explode(F.array(F.col("report_date"), F.date_sub("report_date", 1))).alias("day"))
+        return fleet_day_totals(self.facts, self.rider_totals, days.distinct())
 
     # -- KPI tables -----------------------------------------------------------
     @cached_property
     def kpi_changes(self) -> DataFrame:
-        return with_changes(with_kpis(self.fleet_totals, ["day"]), [])
+        changes = with_changes(with_kpis(self.fleet_totals, ["day"]), [])
+        return changes.join(self.spine, "report_date", "left_semi")
 
     @cached_property
     def city_report(self) -> DataFrame:
