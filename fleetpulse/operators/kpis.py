@@ -121,6 +121,18 @@ def daily_kpis(facts: DataFrame) -> DataFrame:
     return with_kpis(fleet_day_totals(facts), ["day"])
 
 
+def scope_kpis_for_days(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """Fleet and city KPIs of the given days only (column ``day``); a day without facts gives zero fleet KPIs."""
+    totals = rider_day_totals(facts)
+    fleet = fleet_day_totals(facts, totals, days).select(
+        "day", F.lit(FLEET_SCOPE).alias("scope"), F.lit(True).alias("is_total"), *SUMS, "rows", "T", "V"
+    )
+    cities = city_day_totals(facts, totals).join(days, "day", "left_semi").select(
+        "day", F.col("city").alias("scope"), F.lit(False).alias("is_total"), *SUMS, "rows", "T", "V"
+    )
+    return with_kpis(fleet.unionByName(cities), ["day", "scope", "is_total"])
+
+
 def daily_scope_kpis(facts: DataFrame) -> DataFrame:
     """Fleet and per-city daily KPIs in one table; fleet counts are distinct over all cities."""
     return with_kpis(scope_day_totals(facts), ["day", "scope", "is_total"])
