@@ -24,39 +24,29 @@ NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 NUMBER_LIMIT = 10**12
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _int_or_zero(s: Column) -> Column:
-    return F.when(s == F.lit(""), F.lit(0)).otherwise(s.cast("int"))
-
-
-def _timestamp(text: Column, pattern: str, year: int, month: int, day: int) -> Column:
-    """Timestamp from the capture groups of ``pattern``; null if no match or not a real date/time."""
-    hour = _int_or_zero(_group(text, pattern, 4))
-    minute = _int_or_zero(_group(text, pattern, 5))
-    second = _int_or_zero(_group(text, pattern, 6))
-    valid = text.rlike(pattern) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    ts = F.try_make_timestamp_ntz(
-        _group(text, pattern, year).cast("int"),
-        _group(text, pattern, month).cast("int"),
-        _group(text, pattern, day).cast("int"),
-        hour,
-        minute,
-        second.cast("decimal(8,6)"),
-    )
-    return F.when(valid, ts)
-
-
 def parse_date(cell: Column) -> Column:
     """Parse a DATE cell into ``timestamp_ntz``; null when it is not a real date/time.
 
-    ``2025-02-30`` and hours above 23 give null, and day-first text such as
-    ``05/03/2025`` reads month first (3 May).
+    The two accepted shapes are checked with anchored patterns; the numbers
+    are then taken with one ``regexp_extract_all`` and assembled with
+    ``try_make_timestamp_ntz``, which rejects dates that do not exist
+    (``2025-02-30``). Day-first text such as ``05/03/2025`` reads month first
+    (3 May); ``13/02/2025`` has no month 13 and is rejected.
     """
     text = strip_ws(cell)
-    return F.coalesce(_timestamp(text, ISO_DATE, 1, 2, 3), _timestamp(text, US_DATE, 3, 1, 2))
+    iso = text.rlike(ISO_DATE)
+    us = text.rlike(US_DATE)
+    digits = F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
+
+    def part(i: int) -> Column:
+        return F.try_element_at(digits, F.lit(i)).cast("int")
+
+    year = F.when(iso, part(1)).otherwise(part(3))
+    month = F.when(iso, part(2)).otherwise(part(1))
+    day = F.when(iso, part(3)).otherwise(part(2))
+    hour, minute, second = (F.coalesce(part(i), F.lit(0)) for i in (4, 5, 6))
+    valid = (iso | us) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")))
 
 
 def coerce_number(cell: Column) -> Column:

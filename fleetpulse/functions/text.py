@@ -6,11 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters treated as white space when trimming cells and titles: the
-# Unicode white space set (ASCII controls \t \n \v \f \r, the separators
-# \x1c-\x1f, space, NEL, no-break space and the Unicode space separators).
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# Unicode white space set (tab, line feed, vertical tab, form feed, carriage
+# return, the separators U+001C-U+001F, space, next line U+0085, no-break
+# space U+00A0, U+1680, U+2000-U+200A, line and paragraph separators
+# U+2028-U+2029, U+202F, U+205F and U+3000).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
 RUPEE = "₹"
@@ -19,9 +22,11 @@ DOWN_ARROW = "↓"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove white space at both ends (Unicode-aware, unlike ``trim``)."""
-    pattern = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-    return F.regexp_replace(col, pattern, "")
+    """Remove white space at both ends (Unicode-aware, unlike plain ``trim``).
+
+    ``btrim`` with a character set strips without a regular expression.
+    """
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def grouped_int(col: Column) -> Column:

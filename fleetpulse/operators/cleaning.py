@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.parsing import coerce_number, parse_date
-from fleetpulse.sources.tables import MEASURES
+from fleetpulse.sources.tables import MEASURES, spread
 from fleetpulse.sources.tabs import REPORT_FIELDS, REQUIRED_FIELDS, cell_at, loadable_rows, tab_catalog
 
 ORDER_KEY = ["workbook_id", "tab_ord", "row_ord", "tab_id"]
@@ -99,7 +99,7 @@ REASONS = ("unrouted_tab", "missing_column", "bad_date", "duplicate")
 def quarantine_bad_rows(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """Every distinct tab row that does not become a fact, with the first reason that applies."""
     cat = tab_catalog(yard_tabs).select("tab_id", "workbook_id", "tab_ord", "city", "loadable", "p_date_text", "p_mobile")
-    rows = tab_rows.select("tab_id", "row_ord", "cells").dropDuplicates(["tab_id", "row_ord"])
+    rows = spread(tab_rows.select("tab_id", "row_ord", "cells")).dropDuplicates(["tab_id", "row_ord"])
     joined = rows.join(cat, "tab_id", "left").withColumn(
         "ts", F.when(F.col("loadable"), parse_date(cell_at("p_date_text")))
     )
@@ -147,12 +147,10 @@ def duplicate_conflicts(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
 def load_audit(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """Rows loaded (DATE parses) and rows kept after cleaning, per loadable tab and in total."""
     tabs = tab_catalog(yard_tabs).where("loadable").select("tab_id", "title", "city")
-    loaded = parsed_rows(yard_tabs, tab_rows).groupBy("tab_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    clean = (
-        clean_rider_days_with_lineage(yard_tabs, tab_rows)
-        .groupBy("tab_id")
-        .agg(F.count(F.lit(1)).alias("rows_clean"))
-    )
+    parsed = parsed_rows(yard_tabs, tab_rows)
+    loaded = parsed.groupBy("tab_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    # Winners of the same distinct rows as ``loaded``: both branches share one scan and shuffle.
+    clean = first_rows(parsed, []).groupBy("tab_id").agg(F.count(F.lit(1)).alias("rows_clean"))
     per_tab = (
         tabs.join(loaded, "tab_id", "left")
         .join(clean, "tab_id", "left")

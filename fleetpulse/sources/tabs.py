@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.text import strip_ws
+from fleetpulse.sources.tables import spread
 
 # Routing: a tab is an operations tab when its normalised title contains
 # this marker; the first token found, in this order, names its city.
@@ -178,7 +179,7 @@ def loadable_rows(yard_tabs: DataFrame, tab_rows: DataFrame, distinct: bool = Tr
     job can skip it: copies are identical, so its ``min`` keeps one of them.
     """
     cat = tab_catalog(yard_tabs).where("loadable")
-    rows = tab_rows.select("tab_id", "row_ord", "cells", "synced_at")
+    rows = spread(tab_rows.select("tab_id", "row_ord", "cells", "synced_at"))
     if distinct:
         rows = rows.dropDuplicates(["tab_id", "row_ord"])
     joined = rows.join(
