@@ -72,10 +72,13 @@ def fleet_day_totals(facts: DataFrame, totals: DataFrame | None = None, days: Da
     ``days`` (one column ``day``) lists the days to report; by default every
     day from the first to the last fact day.
     """
-    totals = rider_day_totals(facts) if totals is None else totals
-    per_rider = totals.groupBy("day", "mobile").agg(
-        *[F.sum(c).alias(c) for c in SUMS], F.sum("rows").alias("rows"), F.bool_or("active").alias("active")
-    )
+    if totals is None:
+        # Fleet only: one reduction per (day, rider), no city needed.
+        per_rider = facts.withColumn("city", F.lit(None).cast("string")).transform(rider_day_totals)
+    else:
+        per_rider = totals.groupBy("day", "mobile").agg(
+            *[F.sum(c).alias(c) for c in SUMS], F.sum("rows").alias("rows"), F.bool_or("active").alias("active")
+        )
     fleet = _scope_sums(per_rider, ["day"])
     zero = {c: 0 for c in [*SUMS, "rows", "T", "V"]}
     spine = day_spine(facts) if days is None else days
