@@ -25,10 +25,18 @@ ORDER_KEY = ["workbook_id", "tab_ord", "row_ord", "tab_id"]
 RAW_FIELDS = [c for c, _ in REPORT_FIELDS]
 
 
-def parsed_rows(yard_tabs: DataFrame, tab_rows: DataFrame, distinct: bool = True) -> DataFrame:
-    """Loadable rows whose DATE parses, with ``ts`` and ``day``."""
+def parsed_rows(yard_tabs: DataFrame, tab_rows: DataFrame, distinct: bool = True, keep_bad_dates: bool = False) -> DataFrame:
+    """Loadable rows with ``ts`` and ``day`` parsed from DATE; rows that do not parse are dropped.
+
+    ``keep_bad_dates`` keeps them with a null ``ts``. A filter on the parsed
+    value is pushed below the projection by the optimizer and would evaluate
+    the parser twice per row, so the clean path keeps bad dates through its
+    aggregation and drops the one null-``ts`` group per rider afterwards.
+    """
     rows = loadable_rows(yard_tabs, tab_rows, distinct).withColumn("ts", parse_date(F.col("date_text")))
-    return rows.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
+    if not keep_bad_dates:
+        rows = rows.where(F.col("ts").isNotNull())
+    return rows.withColumn("day", F.to_date("ts"))
 
 
 def parse_dates(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
@@ -66,8 +74,12 @@ def dedup_rider_day(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
 
 
 def facts_from_rows(rows: DataFrame) -> DataFrame:
-    """Deduplicate parsed rows and type them as rider-day facts (with lineage columns)."""
-    winners = first_rows(rows, ["city", *MEASURES])
+    """Deduplicate parsed rows and type them as rider-day facts (with lineage columns).
+
+    Rows whose date did not parse (null ``ts``) are dropped after the
+    aggregation.
+    """
+    winners = first_rows(rows, ["city", *MEASURES]).where(F.col("ts").isNotNull())
     return winners.select(
         "ts",
         F.to_date("ts").alias("day"),
@@ -85,7 +97,7 @@ def clean_rider_days_with_lineage(yard_tabs: DataFrame, tab_rows: DataFrame) ->
     """Clean facts plus the (workbook_id, tab_ord, row_ord, tab_id) of the row each came from."""
     # Export copies share every column, so ``min`` keeps one of them: no
     # separate distinct pass over the rows is needed here.
-    return facts_from_rows(parsed_rows(yard_tabs, tab_rows, distinct=False))
+    return facts_from_rows(parsed_rows(yard_tabs, tab_rows, distinct=False, keep_bad_dates=True))
 
 
 def clean_rider_days(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
@@ -97,23 +109,38 @@ REASONS = ("unrouted_tab", "missing_column", "bad_date", "duplicate")
 
 
 def quarantine_bad_rows(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
-    """Every distinct tab row that does not become a fact, with the first reason that applies."""
+    """Every distinct tab row that does not become a fact, with the first reason that applies.
+
+    Rows are tagged once; winners are found on narrow key columns, and the
+    full ``cells`` travel only with rejected and losing rows.
+    """
     cat = tab_catalog(yard_tabs).select("tab_id", "workbook_id", "tab_ord", "city", "loadable", "p_date_text", "p_mobile")
-    rows = spread(tab_rows.select("tab_id", "row_ord", "cells")).dropDuplicates(["tab_id", "row_ord"])
-    joined = rows.join(cat, "tab_id", "left").withColumn(
-        "ts", F.when(F.col("loadable"), parse_date(cell_at("p_date_text")))
+    rows = spread(tab_rows.select("tab_id", "row_ord", "cells"), ("tab_id", "row_ord"))
+    tagged = rows.join(cat, "tab_id", "left").select(
+        "tab_id",
+        "row_ord",
+        "cells",
+        "workbook_id",
+        "tab_ord",
+        "city",
+        "loadable",
+        F.when(F.col("loadable"), parse_date(cell_at("p_date_text"))).alias("ts"),
+        cell_at("p_mobile").alias("mobile"),
     )
     reason = (
         F.when(F.col("city").isNull(), F.lit("unrouted_tab"))
         .when(~F.col("loadable"), F.lit("missing_column"))
         .when(F.col("ts").isNull(), F.lit("bad_date"))
     )
-    tagged = joined.withColumn("reason", reason)
-    rejected = tagged.where(F.col("reason").isNotNull()).select("tab_id", "row_ord", "reason", "cells")
-    candidates = tagged.where(F.col("reason").isNull()).withColumn("mobile", cell_at("p_mobile"))
-    winners = first_rows(candidates, []).select("tab_id", "row_ord")
-    losers = candidates.join(winners, ["tab_id", "row_ord"], "left_anti").select(
-        "tab_id", "row_ord", F.lit("duplicate").alias("reason"), "cells"
+    tagged = tagged.withColumn("reason", reason)
+    rejected = tagged.where(F.col("reason").isNotNull()).select("tab_id", "row_ord", "reason", "cells").distinct()
+    candidates = tagged.where(F.col("reason").isNull())
+    winners = first_rows(candidates.select("mobile", "ts", *ORDER_KEY), []).select("tab_id", "row_ord")
+    losers = (
+        candidates.select("tab_id", "row_ord", "cells")
+        .join(winners, ["tab_id", "row_ord"], "left_anti")
+        .distinct()
+        .select("tab_id", "row_ord", F.lit("duplicate").alias("reason"), "cells")
     )
     return rejected.unionByName(losers)
 
@@ -151,24 +178,24 @@ def load_audit(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     loaded = parsed.groupBy("tab_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     # Winners of the same distinct rows as ``loaded``: both branches share one scan and shuffle.
     clean = first_rows(parsed, []).groupBy("tab_id").agg(F.count(F.lit(1)).alias("rows_clean"))
-    per_tab = (
-        tabs.join(loaded, "tab_id", "left")
-        .join(clean, "tab_id", "left")
-        .fillna({"rows_loaded": 0, "rows_clean": 0})
-        .select("tab_id", "title", "city", F.lit(False).alias("is_total"), "rows_loaded", "rows_clean")
+    per_tab = tabs.join(loaded, "tab_id", "left").join(clean, "tab_id", "left").fillna({"rows_loaded": 0, "rows_clean": 0})
+    # One aggregate yields the per-tab rows and the total row (grouping set ``()``).
+    rolled = per_tab.rollup("tab_id").agg(
+        F.first("title").alias("title"),
+        F.first("city").alias("city"),
+        F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
+        F.sum("rows_clean").cast("bigint").alias("rows_clean"),
+        F.grouping("tab_id").alias("g"),
     )
-    total = per_tab.agg(
-        F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce(F.sum("rows_clean"), F.lit(0)).cast("bigint").alias("rows_clean"),
-    ).select(
-        F.lit(None).cast("bigint").alias("tab_id"),
-        F.lit(None).cast("string").alias("title"),
-        F.lit(None).cast("string").alias("city"),
-        F.lit(True).alias("is_total"),
-        "rows_loaded",
-        "rows_clean",
+    is_total = F.col("g") == 1
+    return rolled.select(
+        "tab_id",
+        F.when(~is_total, F.col("title")).alias("title"),
+        F.when(~is_total, F.col("city")).alias("city"),
+        is_total.alias("is_total"),
+        F.coalesce(F.col("rows_loaded"), F.lit(0).cast("bigint")).alias("rows_loaded"),
+        F.coalesce(F.col("rows_clean"), F.lit(0).cast("bigint")).alias("rows_clean"),
     )
-    return per_tab.unionByName(total)
 
 
 def arrival_delay_profile(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
@@ -226,7 +253,7 @@ def validate_tab_headers(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame
 def scan_tabs(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """Every tab row as (position, header, cell) triples under its raw header, with lineage."""
     tabs = yard_tabs.where(F.size("header") > 0).select("tab_id", "workbook_id", "tab_ord", "title", "header")
-    rows = tab_rows.select("tab_id", "row_ord", "cells").dropDuplicates(["tab_id", "row_ord"])
+    rows = spread(tab_rows.select("tab_id", "row_ord", "cells"), ("tab_id", "row_ord")).distinct()
     joined = rows.join(tabs, "tab_id")
     return joined.select(
         "tab_id",
@@ -251,7 +278,7 @@ def scan_tabs(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
 def union_tabs(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """Rows of all loadable tabs with a name -> cell map, aligned by repaired column name."""
     cat = tab_catalog(yard_tabs).where("loadable").select("tab_id", "names")
-    rows = loadable_rows(yard_tabs, tab_rows).join(cat, "tab_id")
+    rows = loadable_rows(yard_tabs, tab_rows, keep_cells=True).join(cat, "tab_id")
     cells = F.transform(
         F.col("names"), lambda n, i: F.coalesce(F.try_element_at(F.col("cells"), i + 1), F.lit(""))
     )

@@ -172,19 +172,29 @@ def cell_at(pos_col: str, cells: str = "cells", missing_as_empty: bool = True) -
     return F.when(pos > 0, value)
 
 
-def loadable_rows(yard_tabs: DataFrame, tab_rows: DataFrame, distinct: bool = True) -> DataFrame:
+def loadable_rows(
+    yard_tabs: DataFrame, tab_rows: DataFrame, distinct: bool = True, keep_cells: bool = False
+) -> DataFrame:
     """Rows of routed tabs that have DATE and Mobile, with lineage and their report cells.
 
-    ``distinct`` drops export copies (equal ``tab_id``, ``row_ord``). The clean
-    job can skip it: copies are identical, so its ``min`` keeps one of them.
+    Report cells are picked right after the (small, broadcast) catalog join,
+    so later shuffles carry a few short fields instead of the whole row
+    (``cells`` can hold remarks of thousands of characters); ``keep_cells``
+    keeps the full row. ``distinct`` drops export copies (equal ``tab_id``,
+    ``row_ord``, identical in every column). The clean job can skip it: its
+    ``min`` keeps one of the copies anyway.
     """
     cat = tab_catalog(yard_tabs).where("loadable")
-    rows = spread(tab_rows.select("tab_id", "row_ord", "cells", "synced_at"))
-    if distinct:
-        rows = rows.dropDuplicates(["tab_id", "row_ord"])
+    rows = spread(tab_rows.select("tab_id", "row_ord", "cells", "synced_at"), ("tab_id", "row_ord"))
     joined = rows.join(
         cat.select("tab_id", "workbook_id", "tab_ord", "title", "city", *[f"p_{c}" for c, _ in REPORT_FIELDS]),
         "tab_id",
     )
     fields = [cell_at(f"p_{c}").alias(c) for c, _ in REPORT_FIELDS]
-    return joined.select("tab_id", "workbook_id", "tab_ord", "row_ord", "title", "city", "synced_at", "cells", *fields)
+    extra = ["cells"] if keep_cells else []
+    out = joined.select("tab_id", "workbook_id", "tab_ord", "row_ord", "title", "city", "synced_at", *extra, *fields)
+    # Export copies are identical in every column, so a plain distinct drops
+    # them; unlike dropDuplicates on a key subset it is a hash aggregate whose
+    # shape does not depend on which columns a consumer reads, so branches of
+    # one query share its shuffle.
+    return out.distinct() if distinct else out
