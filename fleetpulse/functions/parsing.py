@@ -24,6 +24,16 @@ NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 NUMBER_LIMIT = 10**12
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body(v)`` with ``v`` bound to ``value``, computing ``value`` once.
+
+    The optimizer may copy an expression into several places (a pushed-down
+    filter, a join key, the projection); binding an expensive intermediate
+    as a lambda variable keeps each copy to one evaluation of it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def parse_date(cell: Column) -> Column:
     """Parse a DATE cell into ``timestamp_ntz``; null when it is not a real date/time.
 
@@ -33,20 +43,25 @@ def parse_date(cell: Column) -> Column:
     (``2025-02-30``). Day-first text such as ``05/03/2025`` reads month first
     (3 May); ``13/02/2025`` has no month 13 and is rejected.
     """
-    text = strip_ws(cell)
-    iso = text.rlike(ISO_DATE)
-    us = text.rlike(US_DATE)
-    digits = F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
 
-    def part(i: int) -> Column:
-        return F.try_element_at(digits, F.lit(i)).cast("int")
+    def from_text(text: Column) -> Column:
+        iso = text.rlike(ISO_DATE)
+        us = text.rlike(US_DATE)
+
+        def from_digits(digits: Column) -> Column:
+            def part(i: int) -> Column:
+                return F.try_element_at(digits, F.lit(i)).cast("int")
 
-    year = F.when(iso, part(1)).otherwise(part(3))
-    month = F.when(iso, part(2)).otherwise(part(1))
-    day = F.when(iso, part(3)).otherwise(part(2))
-    hour, minute, second = (F.coalesce(part(i), F.lit(0)) for i in (4, 5, 6))
-    valid = (iso | us) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")))
+            year = F.when(iso, part(1)).otherwise(part(3))
+            month = F.when(iso, part(2)).otherwise(part(1))
+            day = F.when(iso, part(3)).otherwise(part(2))
+            hour, minute, second = (F.coalesce(part(i), F.lit(0)) for i in (4, 5, 6))
+            valid = (hour <= 23) & (minute <= 59) & (second <= 59)
+            return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")))
+
+        return let(F.when(iso | us, F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)), from_digits)
+
+    return let(strip_ws(cell), from_text)
 
 
 def coerce_number(cell: Column) -> Column:
@@ -55,7 +70,9 @@ def coerce_number(cell: Column) -> Column:
     The value is rounded to 6 decimals, halves away from zero, and kept only
     when its size is below 10^12. A null cell (absent field) is 0 too.
     """
-    text = strip_ws(cell)
-    value = text.try_cast("decimal(38,6)")
-    good = text.rlike(NUMBER) & value.isNotNull() & (F.abs(value) < F.lit(NUMBER_LIMIT))
-    return F.when(F.coalesce(good, F.lit(False)), value).otherwise(F.lit(0)).cast("decimal(18,6)")
+
+    def from_text(text: Column) -> Column:
+        value = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,6)"))
+        return let(value, lambda v: F.when(F.abs(v) < F.lit(NUMBER_LIMIT), v))
+
+    return F.coalesce(let(strip_ws(cell), from_text), F.lit(0)).cast("decimal(18,6)")
