@@ -108,11 +108,13 @@ def clean_rider_days(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
 REASONS = ("unrouted_tab", "missing_column", "bad_date", "duplicate")
 
 
-def quarantine_bad_rows(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
+def quarantine_bad_rows(yard_tabs: DataFrame, tab_rows: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Every distinct tab row that does not become a fact, with the first reason that applies.
 
     Rows are tagged once; winners are found on narrow key columns, and the
-    full ``cells`` travel only with rejected and losing rows.
+    full ``cells`` travel only with rejected and losing rows. ``winners``
+    ((tab_id, row_ord) of the kept rows, e.g. read from written facts) saves
+    recomputing the deduplication.
     """
     cat = tab_catalog(yard_tabs).select("tab_id", "workbook_id", "tab_ord", "city", "loadable", "p_date_text", "p_mobile")
     rows = spread(tab_rows.select("tab_id", "row_ord", "cells"), ("tab_id", "row_ord"))
@@ -135,7 +137,9 @@ def quarantine_bad_rows(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     tagged = tagged.withColumn("reason", reason)
     rejected = tagged.where(F.col("reason").isNotNull()).select("tab_id", "row_ord", "reason", "cells").distinct()
     candidates = tagged.where(F.col("reason").isNull())
-    winners = first_rows(candidates.select("mobile", "ts", *ORDER_KEY), []).select("tab_id", "row_ord")
+    if winners is None:
+        winners = first_rows(candidates.select("mobile", "ts", *ORDER_KEY), [])
+    winners = winners.select("tab_id", "row_ord")
     losers = (
         candidates.select("tab_id", "row_ord", "cells")
         .join(winners, ["tab_id", "row_ord"], "left_anti")
@@ -171,13 +175,19 @@ def duplicate_conflicts(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     )
 
 
-def load_audit(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
-    """Rows loaded (DATE parses) and rows kept after cleaning, per loadable tab and in total."""
+def load_audit(yard_tabs: DataFrame, tab_rows: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    """Rows loaded (DATE parses) and rows kept after cleaning, per loadable tab and in total.
+
+    ``winners`` (rows with ``tab_id`` of the kept facts, e.g. written facts
+    with lineage) saves recomputing the deduplication.
+    """
     tabs = tab_catalog(yard_tabs).where("loadable").select("tab_id", "title", "city")
     parsed = parsed_rows(yard_tabs, tab_rows)
     loaded = parsed.groupBy("tab_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    # Winners of the same distinct rows as ``loaded``: both branches share one scan and shuffle.
-    clean = first_rows(parsed, []).groupBy("tab_id").agg(F.count(F.lit(1)).alias("rows_clean"))
+    # Without given winners, take them from the same distinct rows as
+    # ``loaded``: both branches then share one scan and shuffle.
+    kept = first_rows(parsed, []) if winners is None else winners
+    clean = kept.groupBy("tab_id").agg(F.count(F.lit(1)).alias("rows_clean"))
     per_tab = tabs.join(loaded, "tab_id", "left").join(clean, "tab_id", "left").fillna({"rows_loaded": 0, "rows_clean": 0})
     # One aggregate yields the per-tab rows and the total row (grouping set ``()``).
     rolled = per_tab.rollup("tab_id").agg(
