@@ -32,9 +32,9 @@ def _m(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0))
 
 
-def rider_day_totals(facts: DataFrame) -> DataFrame:
+def rider_day_totals(facts: DataFrame, keys: Sequence[str] = ("day", "city", "mobile")) -> DataFrame:
     """One row per (day, city, mobile): measure sums, row count and whether gmv > 0 anywhere."""
-    return facts.groupBy("day", "city", "mobile").agg(
+    return facts.groupBy(*keys).agg(
         F.sum(_m("gmv")).alias("G"),
         F.sum(_m("accepted_pings")).alias("A"),
         F.sum(_m("net_orders")).alias("N"),
@@ -74,7 +74,7 @@ def fleet_day_totals(facts: DataFrame, totals: DataFrame | None = None, days: Da
     """
     if totals is None:
         # Fleet only: one reduction per (day, rider), no city needed.
-        per_rider = facts.withColumn("city", F.lit(None).cast("string")).transform(rider_day_totals)
+        per_rider = rider_day_totals(facts, ("day", "mobile"))
     else:
         per_rider = totals.groupBy("day", "mobile").agg(
             *[F.sum(c).alias(c) for c in SUMS], F.sum("rows").alias("rows"), F.bool_or("active").alias("active")
@@ -141,30 +141,41 @@ def daily_scope_kpis(facts: DataFrame) -> DataFrame:
     return with_kpis(scope_day_totals(facts), ["day", "scope", "is_total"])
 
 
-def with_changes(kpis: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair each row with the previous calendar day of the same keys.
+def with_offset_changes(
+    kpis: DataFrame, keys: Sequence[str], days: int = 1, prev_suffix: str = "yday", change_suffix: str = "change"
+) -> DataFrame:
+    """Pair each row with the row of the same keys exactly ``days`` calendar days earlier.
 
-    A ``RANGE`` frame of exactly one day back over the day number, not
-    ``lag``: a missing previous day reads as zeros. Output is keyed by
-    ``report_date``.
+    A ``RANGE`` frame of exactly ``days`` back over the day number, not
+    ``lag``: a missing earlier day reads as zeros. The fleet table has no
+    keys, so its window is one partition of one row per day. Output is keyed
+    by ``report_date``.
     """
     day_no = F.unix_date(F.col("day"))
-    w = Window.partitionBy(*keys).orderBy(day_no).rangeBetween(-1, -1)
-    yday = [
-        F.coalesce(F.max(k).over(w), F.lit(0.0 if k == "completion" else 0)).alias(f"{k}_yday") for k in CHANGED_KPIS
+    w = Window.partitionBy(*keys).orderBy(day_no).rangeBetween(-days, -days)
+    prev = [
+        F.coalesce(F.max(k).over(w), F.lit(0.0 if k == "completion" else 0)).alias(f"{k}_{prev_suffix}")
+        for k in CHANGED_KPIS
+    ]
+    joined = kpis.select("*", *prev)
+    changes = [
+        pct_change(F.col(k), F.col(f"{k}_{prev_suffix}")).alias(f"{k}_{change_suffix}") for k in CHANGED_KPIS
     ]
-    joined = kpis.select("*", *yday)
-    changes = [pct_change(F.col(k), F.col(f"{k}_yday")).alias(f"{k}_change") for k in CHANGED_KPIS]
     return joined.select(
         F.col("day").alias("report_date"),
         *keys,
         *KPI_NAMES,
-        *[f"{k}_yday" for k in CHANGED_KPIS],
+        *[f"{k}_{prev_suffix}" for k in CHANGED_KPIS],
         *changes,
-        (F.col("orders") - F.col("orders_yday")).alias("orders_change_abs"),
+        (F.col("orders") - F.col(f"orders_{prev_suffix}")).alias(f"orders_{change_suffix}_abs"),
     )
 
 
+def with_changes(kpis: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each row with the previous calendar day of the same keys (zeros when it has no row)."""
+    return with_offset_changes(kpis, keys, 1, "yday", "change")
+
+
 def kpi_changes(facts: DataFrame) -> DataFrame:
     """Fleet KPIs of each report date beside those of the previous calendar day."""
     return with_changes(daily_kpis(facts), [])
@@ -175,6 +186,17 @@ def scope_kpi_changes(facts: DataFrame) -> DataFrame:
     return with_changes(daily_scope_kpis(facts), ["scope", "is_total"])
 
 
+def scope_week_over_week(facts: DataFrame) -> DataFrame:
+    """Fleet and city KPIs of every report date against the same weekday one week earlier.
+
+    Ride-hailing demand follows the week, so a change against the previous
+    day flags every weekend; the week-over-week change separates that
+    seasonality from real movement. Same rows and formulas as
+    ``scope_kpi_changes``, with ``_week_ago`` values and ``_wow`` changes.
+    """
+    return with_offset_changes(daily_scope_kpis(facts), ["scope", "is_total"], 7, "week_ago", "wow")
+
+
 def city_kpi_changes(facts: DataFrame) -> DataFrame:
     """Per (report date, city with rows): fleet formulas on the city's rows, with changes."""
     city_kpis = with_kpis(city_day_totals(facts), ["day", "city"])
@@ -287,16 +309,20 @@ WITH {SCOPE_TOTALS_SQL},
 kpis AS (SELECT day, scope, is_total, {KPI_SELECT_SQL} FROM scopes)
 """
 
-SCOPE_KPI_CHANGES_BODY_SQL = (
-    "SELECT k.day AS report_date, k.scope, k.is_total, "
-    + ", ".join(f"k.{c}" for c in KPI_NAMES)
-    + ", "
-    + ", ".join(f"COALESCE(p.{c}, 0) AS {c}_yday" for c in CHANGED_KPIS)
-    + ", "
-    + ", ".join(_pct_sql(c) for c in CHANGED_KPIS)
-    + ", k.orders - COALESCE(p.orders, 0) AS orders_change_abs "
-    + "FROM kpis k LEFT JOIN kpis p ON p.scope = k.scope AND p.is_total = k.is_total AND p.day = k.day - 1"
-)
+def _offset_changes_sql(days: int, prev_suffix: str, change_suffix: str) -> str:
+    return (
+        "SELECT k.day AS report_date, k.scope, k.is_total, "
+        + ", ".join(f"k.{c}" for c in KPI_NAMES)
+        + ", "
+        + ", ".join(f"COALESCE(p.{c}, 0) AS {c}_{prev_suffix}" for c in CHANGED_KPIS)
+        + ", "
+        + ", ".join(_pct_sql(c).replace(f"AS {c}_change", f"AS {c}_{change_suffix}") for c in CHANGED_KPIS)
+        + f", k.orders - COALESCE(p.orders, 0) AS orders_{change_suffix}_abs "
+        + f"FROM kpis k LEFT JOIN kpis p ON p.scope = k.scope AND p.is_total = k.is_total AND p.day = k.day - {days}"
+    )
+
+
+SCOPE_KPI_CHANGES_BODY_SQL = _offset_changes_sql(1, "yday", "change")
 
 DAILY_KPIS_SQL = SCOPE_KPIS_SQL + f"SELECT day, {', '.join(KPI_NAMES)} FROM kpis WHERE is_total"
 
@@ -304,6 +330,8 @@ DAILY_SCOPE_KPIS_SQL = SCOPE_KPIS_SQL + f"SELECT day, scope, is_total, {', '.joi
 
 SCOPE_KPI_CHANGES_SQL = SCOPE_KPIS_SQL + SCOPE_KPI_CHANGES_BODY_SQL
 
+SCOPE_WEEK_OVER_WEEK_SQL = SCOPE_KPIS_SQL + _offset_changes_sql(7, "week_ago", "wow")
+
 KPI_CHANGES_SQL = (
     f"{SCOPE_KPIS_SQL}, ch AS ({SCOPE_KPI_CHANGES_BODY_SQL}) "
     "SELECT * EXCLUDE (scope, is_total) FROM ch WHERE is_total"

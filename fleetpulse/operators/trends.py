@@ -121,7 +121,11 @@ def trend_series(facts: DataFrame, n: int = WINDOW_DAYS) -> DataFrame:
 
 def city_supply_earnings(facts: DataFrame) -> DataFrame:
     """Per (report date, city with rows): earnings, active riders and a compact money label."""
-    return city_day_totals(facts).select(
+    return supply_from_city_totals(city_day_totals(facts))
+
+
+def supply_from_city_totals(city_totals: DataFrame) -> DataFrame:
+    return city_totals.select(
         F.col("day").alias("report_date"),
         "city",
         F.col("G").alias("earnings"),

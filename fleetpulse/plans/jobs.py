@@ -122,6 +122,10 @@ def scope_kpi_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.scope_kpi_changes(read_facts(spark, base_dir))
 
 
+def scope_week_over_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.scope_week_over_week(read_facts(spark, base_dir))
+
+
 def approx_active_riders(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.approx_active_riders(read_facts(spark, base_dir))
 

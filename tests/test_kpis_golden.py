@@ -103,3 +103,11 @@ def test_empty_report_dates_give_zero_fleet_kpis(spark, golden):
     later = rows[dt.date(2024, 2, 1)]
     assert later["earnings"] == 0 and all(later[f"{k}_change"] == 0.0 for k in kpis.CHANGED_KPIS)
     assert model.city_report.join(dates, "report_date", "left_semi").count() == 0
+
+
+def test_week_over_week(golden):
+    rows = by_key(kpis.scope_week_over_week(golden), "report_date", "scope")
+    r = rows[(D, "all")]
+    assert (r["earnings_week_ago"], r["earnings_wow"]) == (9999, -66.0)
+    assert r["orders_wow_abs"] == 41 - 10
+    assert rows[(dt.date(2024, 1, 9), "all")]["earnings_wow"] == 0.0
