@@ -143,10 +143,15 @@ class FactUpserter:
         fresh = first_rows(candidates, ["city", *MEASURES]).select(
             "ts", F.to_date("ts").alias("day"), "city", "mobile", *MEASURES, *ORDER_KEY
         )
-        # Stage the batch winners: everything below reads them several times.
-        staged_batch = scratch_path(spark, f"stream_batch_{batch_id}")
-        fresh.write.parquet(staged_batch)
-        fresh = spark.read.schema(STORE_SCHEMA).parquet(staged_batch)
+        # Everything below reads the batch winners several times; a lost
+        # executor recomputes them from the batch's own input files.
+        fresh = fresh.persist()
+        try:
+            self._upsert(spark, fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    def _upsert(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
         touched = fresh.select("day").distinct()
 
         stored = read_store(spark, self.paths.facts).join(touched, "day", "left_semi")
