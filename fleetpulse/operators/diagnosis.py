@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.rounding import pct_change, r0_long, r1, round1, trunc_long
 from fleetpulse.functions.text import arrow, bold, city_label, grouped_int, money, money_abs, one_decimal_text
-from fleetpulse.operators.kpis import FLEET_SCOPE
+from fleetpulse.operators.kpis import FLEET_SCOPE, SCOPE_KPI_CHANGES_BODY_SQL
 from fleetpulse.operators.model import ReportModel
+from fleetpulse.operators.trends import CITY_REPORT_CTES_SQL
 
 # Rule thresholds; comparisons are strict and the first true rule wins.
 COMPLETION_DROP = -1.0  # rule 1, with MISSED_RISE
@@ -486,3 +487,137 @@ def rollup_sign_conflicts(model: ReportModel) -> DataFrame:
         .fillna({"cities_missing": 0})
         .select("report_date", "rollup_change", "fleet_change", "cities_missing")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a view ``rider_days``) for the diagnosis tables
+# whose results are fully determined (no free wording).
+# ---------------------------------------------------------------------------
+
+
+def _weighted_sql(change: str) -> str:
+    return (
+        f"COALESCE(CAST(SUM(CAST({change} AS DECIMAL(13, 1)) * CAST(earnings AS DECIMAL(24, 6))) AS DOUBLE)"
+        f" / NULLIF(CAST(SUM(earnings) AS DOUBLE), 0), 0.0)"
+    )
+
+
+def _round1_sql(expr: str) -> str:
+    return f"CAST(printf('%.1f', {expr}) AS DOUBLE) + 0.0"
+
+
+def _build_scopes_sql() -> str:
+    return CITY_REPORT_CTES_SQL + f""",
+city_in AS (
+    SELECT r.*, COALESCE(CAST(p.G AS DOUBLE), 0.0) AS earnings_yday_d,
+           CASE WHEN COALESCE(p.V, 0) = 0 THEN 0.0
+                ELSE {_round1_sql("(CAST(r.active_riders AS DOUBLE) - p.V) / p.V * 100")} END AS supply_dc
+    FROM report r LEFT JOIN city p ON p.scope = r.city AND p.day = r.report_date - 1
+),
+rollup AS (
+    SELECT report_date, COUNT(*) AS city_count,
+           CAST(SUM(earnings) AS DECIMAL(28, 6)) AS earnings, CAST(SUM(accepted) AS DECIMAL(28, 6)) AS accepted,
+           CAST(SUM(missed_orders) AS BIGINT) AS missed_orders, CAST(SUM(active_riders) AS BIGINT) AS active_riders,
+           CAST(SUM(orders_change_abs) AS BIGINT) AS orders_change_abs,
+           CAST(SUM(first_day_earnings) AS BIGINT) AS first_day_earnings,
+           CAST(SUM(last_day_earnings) AS BIGINT) AS last_day_earnings,
+           round_even(CAST(SUM(accepted) AS DOUBLE) / GREATEST(SUM(active_riders), 1) * 10, 0) / 10 + 0.0 AS avg_orders,
+           {_weighted_sql("earnings_change")} AS earnings_change,
+           {_weighted_sql("completion_change")} AS completion_change,
+           {_weighted_sql("orders_change")} AS orders_change,
+           {_weighted_sql("missed_change")} AS missed_change,
+           0.0 AS drivers_change,
+           {_weighted_sql("supply_dc")} AS supply_dc,
+           SUM(earnings_yday_d) AS earnings_yday_d,
+           CASE WHEN SUM(last_day_earnings) < SUM(first_day_earnings) THEN 'downward' ELSE 'upward' END
+               AS trend_direction
+    FROM city_in GROUP BY report_date
+),
+insight_scopes AS (
+    SELECT report_date, 'all' AS scope, TRUE AS is_total, CAST(earnings AS DOUBLE) AS earnings, earnings_yday_d,
+           earnings_change, completion_change, missed_change, drivers_change, supply_dc, orders_change_abs,
+           trend_direction
+    FROM rollup
+    UNION ALL
+    SELECT report_date, city, FALSE, CAST(earnings AS DOUBLE), earnings_yday_d, earnings_change, completion_change,
+           missed_change, 0.0, supply_dc, orders_change_abs, trend_direction
+    FROM city_in
+),
+ruled AS (
+    SELECT *,
+           CASE WHEN completion_change < -1 AND missed_change > 5 THEN 1
+                WHEN drivers_change > 5 AND earnings_change < drivers_change * 0.5 THEN 2
+                WHEN earnings_change > 3 AND orders_change_abs > 0 THEN 3
+                WHEN completion_change < -2 THEN 4
+                WHEN missed_change > 10 THEN 5
+                WHEN drivers_change < -5 THEN 6
+                ELSE 7 END AS rule_id,
+           CASE WHEN completion_change < -1 AND missed_change > 5 THEN 1
+                WHEN supply_dc > 5 AND earnings_change < supply_dc * 0.5 THEN 2
+                WHEN earnings_change > 3 AND orders_change_abs > 0 THEN 3
+                WHEN completion_change < -2 THEN 4
+                WHEN missed_change > 10 THEN 5
+                WHEN supply_dc < -5 THEN 6
+                ELSE 7 END AS supply_rule_id
+    FROM insight_scopes
+)
+"""
+
+
+SCOPES_SQL = _build_scopes_sql()
+
+ISSUE_SQL = "CASE {col} " + " ".join(f"WHEN {k} THEN '{v}'" for k, v in ISSUES.items()) + " END"
+
+WEIGHTED_ROLLUP_SQL = SCOPES_SQL + f"SELECT {', '.join(ROLLUP_COLUMNS)} FROM rollup"
+
+CLASSIFY_ISSUE_SQL = (
+    SCOPES_SQL
+    + "SELECT report_date, scope, is_total, CAST(rule_id AS INTEGER) AS rule_id, "
+    + ISSUE_SQL.format(col="rule_id")
+    + " AS issue FROM ruled"
+)
+
+SUPPLY_RULE_DIAGNOSIS_SQL = (
+    SCOPES_SQL
+    + "SELECT report_date, scope, supply_dc AS drivers_change, CAST(supply_rule_id AS INTEGER) AS rule_id, "
+    + ISSUE_SQL.format(col="supply_rule_id")
+    + " AS issue FROM ruled"
+)
+
+BACKFILL_REPORTS_SQL = SCOPES_SQL + """
+SELECT report_date, scope, is_total, earnings, earnings_change, completion_change, missed_change, drivers_change,
+       orders_change_abs, trend_direction, CAST(rule_id AS INTEGER) AS rule_id
+FROM ruled
+"""
+
+RULE_FIRE_SUMMARY_SQL = SCOPES_SQL + """
+SELECT CAST(rule_id AS INTEGER) AS rule_id, is_total, COUNT(*) AS scopes, COUNT(DISTINCT report_date) AS report_dates,
+       MIN(report_date) AS first_date, MAX(report_date) AS last_date
+FROM ruled GROUP BY rule_id, is_total
+"""
+
+RECOVERY_ESTIMATE_SQL = SCOPES_SQL + """,
+rec AS (
+    SELECT report_date, scope, earnings, COALESCE(earnings_change, 0.0) AS earnings_change,
+           CASE WHEN COALESCE(earnings_change, 0.0) = -100 THEN earnings
+                ELSE earnings - earnings / (1 + COALESCE(earnings_change, 0.0) / 100) END AS earnings_delta,
+           earnings - earnings_yday_d AS earnings_delta_exact
+    FROM insight_scopes
+)
+SELECT *, GREATEST(ABS(earnings_delta) * 0.65, earnings * 0.04, 5000.0) AS recovery FROM rec
+"""
+
+ROLLUP_SIGN_CONFLICTS_SQL = SCOPES_SQL + f""",
+present AS (SELECT day, scope AS city FROM city),
+missing AS (
+    SELECT y.day + 1 AS report_date, COUNT(*) AS cities_missing
+    FROM present y LEFT JOIN present t ON t.city = y.city AND t.day = y.day + 1
+    WHERE t.city IS NULL GROUP BY y.day + 1
+),
+fleet_changes AS ({SCOPE_KPI_CHANGES_BODY_SQL})
+SELECT r.report_date, r.earnings_change AS rollup_change, f.earnings_change AS fleet_change,
+       COALESCE(m.cities_missing, 0) AS cities_missing
+FROM rollup r JOIN fleet_changes f ON f.report_date = r.report_date AND f.is_total
+LEFT JOIN missing m ON m.report_date = r.report_date
+WHERE (r.earnings_change > 0 AND f.earnings_change < 0) OR (r.earnings_change < 0 AND f.earnings_change > 0)
+"""
