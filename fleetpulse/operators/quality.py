@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.text import strip_ws
+from fleetpulse.functions.text import WHITESPACE, strip_ws
 from fleetpulse.operators.kpis import FLEET_SCOPE, KPI_NAMES, day_spine, kpi_columns
 
 
@@ -104,3 +104,42 @@ def approx_daily_kpis(facts: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     return _approx_scope_totals(facts, rsd).select("day", "scope", "is_total", *kpi_columns()).select(
         "day", "scope", "is_total", *KPI_NAMES
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a view ``rider_days``).
+# ---------------------------------------------------------------------------
+
+CROSS_CITY_RIDERS_SQL = """
+SELECT day, mobile, list_sort(list(DISTINCT city)) AS cities, COUNT(*) AS rows,
+       CAST(SUM(COALESCE(gmv, 0)) AS DECIMAL(28, 6)) AS gmv
+FROM rider_days GROUP BY day, mobile HAVING COUNT(DISTINCT city) >= 2
+"""
+
+MOBILE_VARIANTS_SQL = """
+SELECT trim(mobile, '{ws}') AS mobile_trimmed, list_sort(list(DISTINCT mobile)) AS variants, COUNT(*) AS rows,
+       COUNT(DISTINCT day) AS days
+FROM rider_days GROUP BY trim(mobile, '{ws}') HAVING COUNT(DISTINCT mobile) >= 2
+""".replace("{ws}", WHITESPACE.replace("'", "''"))
+
+CAPPED_COMPLETION_DAYS_SQL = """
+SELECT day, city, CAST(SUM(COALESCE(accepted_pings, 0)) AS DECIMAL(28, 6)) AS accepted,
+       CAST(SUM(COALESCE(net_orders, 0)) AS DECIMAL(28, 6)) AS net_orders,
+       CAST(SUM(COALESCE(net_orders, 0)) AS DOUBLE) / GREATEST(CAST(SUM(COALESCE(accepted_pings, 0)) AS DOUBLE), 1) * 100
+           AS completion_raw,
+       COUNT(DISTINCT CASE WHEN COALESCE(net_orders, 0) > COALESCE(accepted_pings, 0) THEN mobile END) AS riders_over
+FROM rider_days GROUP BY day, city
+HAVING SUM(COALESCE(net_orders, 0)) > SUM(COALESCE(accepted_pings, 0))
+"""
+
+CITY_DAY_GAPS_SQL = """
+WITH present AS (SELECT DISTINCT city, day FROM rider_days),
+per_city AS (SELECT city, MIN(day) AS first, MAX(day) AS last FROM present GROUP BY city),
+spans AS (SELECT city, MIN(first) OVER () AS lo, MAX(last) OVER () AS hi FROM per_city),
+grid AS (
+    SELECT city, CAST(unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS day FROM spans
+),
+missing AS (SELECT g.city, g.day FROM grid g ANTI JOIN present p ON p.city = g.city AND p.day = g.day),
+runs AS (SELECT city, day, day - CAST(ROW_NUMBER() OVER (PARTITION BY city ORDER BY day) AS INTEGER) AS run FROM missing)
+SELECT city, day, COUNT(*) OVER (PARTITION BY city, run) AS gap_length FROM runs
+"""

@@ -39,3 +39,31 @@ def day_slice(facts: DataFrame, day: str) -> DataFrame:
 def scope_slice(facts: DataFrame, scope: str) -> DataFrame:
     """Facts of one city (exact match), or every fact for the fleet scope ``'all'``."""
     return facts if scope == FLEET_SCOPE else facts.where(F.col("city") == F.lit(scope))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a view ``rider_days``), for the default parameters.
+# ---------------------------------------------------------------------------
+
+_FACT_LIST = ", ".join(FACT_COLUMNS)
+
+TRAILING_WINDOW_SQL = f"""
+WITH span AS (SELECT MIN(day) AS lo, MAX(day) AS hi FROM rider_days),
+dates AS (
+    SELECT CAST(unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS report_date FROM span
+)
+SELECT d.report_date, {", ".join("r." + c for c in FACT_COLUMNS)}
+FROM dates d JOIN rider_days r ON r.day BETWEEN d.report_date - {WINDOW_DAYS - 1} AND d.report_date
+"""
+
+
+def day_slice_sql(day: str) -> str:
+    return (
+        f"SELECT {_FACT_LIST} FROM rider_days "
+        f"WHERE ts >= TIMESTAMP '{day} 00:00:00' AND ts < TIMESTAMP '{day} 00:00:00' + INTERVAL 1 DAY"
+    )
+
+
+def scope_slice_sql(scope: str) -> str:
+    where = "" if scope == FLEET_SCOPE else f" WHERE city = '{scope}'"
+    return f"SELECT {_FACT_LIST} FROM rider_days{where}"
