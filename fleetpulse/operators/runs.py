@@ -168,3 +168,38 @@ def replay_report_runs(report_runs: DataFrame, rows: DataFrame) -> DataFrame:
         *[pct_change(F.col(k), F.col(f"{k}_yday")).alias(f"{k}_change") for k in CHANGED_KPIS],
         (F.col("orders") - F.col("orders_yday")).alias("orders_change_abs"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a view ``report_runs``).
+# ---------------------------------------------------------------------------
+
+RESOLVED_RUNS_CTES_SQL = f"""
+WITH src AS (
+    SELECT *, CASE WHEN cli_date IS NOT NULL THEN 'cli' WHEN mode = '{MANUAL_MODE}' THEN 'manual' ELSE 'auto' END AS source
+    FROM report_runs
+),
+resolved AS (
+    SELECT *,
+           CASE source
+               WHEN 'auto' THEN CAST(requested_at AS DATE) - 1
+               ELSE CASE WHEN regexp_full_match(CASE source WHEN 'cli' THEN cli_date ELSE manual_date END,
+                                                '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                         THEN CAST(try_strptime(CASE source WHEN 'cli' THEN cli_date ELSE manual_date END, '%Y-%m-%d') AS DATE)
+                    END
+           END AS report_date
+    FROM src
+)
+"""
+
+RESOLVE_REPORT_DATES_SQL = RESOLVED_RUNS_CTES_SQL + f"""
+SELECT run_id, source, report_date, report_date - {WINDOW_DAYS - 1} AS window_start, report_date AS window_end,
+       CASE WHEN report_date IS NULL THEN 'invalid_date' ELSE 'ok' END AS status
+FROM resolved
+"""
+
+REPORT_RUN_HISTORY_SQL = RESOLVED_RUNS_CTES_SQL + """
+SELECT report_date, COUNT(*) AS runs, MIN(requested_at) AS first_run_at, MAX(requested_at) AS last_run_at,
+       arg_max(run_id, (requested_at, run_id)) AS current_run_id, list_sort(list(DISTINCT source)) AS sources
+FROM resolved WHERE report_date IS NOT NULL GROUP BY report_date
+"""

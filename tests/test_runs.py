@@ -73,3 +73,21 @@ def test_replay_equals_batch_clean_on_arrived_rows(spark, sample_dir):
         got = replay[run["run_id"]].asDict()
         got.pop("run_id")
         assert got == want
+
+
+def test_runs_match_reference_sql(spark, sample_dir, odd_dir):
+    import duckdb
+
+    for folder in (sample_dir, odd_dir):
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW report_runs AS SELECT * FROM '{folder}/report_runs.parquet'")
+        log = read_table(spark, folder, "report_runs")
+        for df, sql in (
+            (runs.resolve_report_dates(log), runs.RESOLVE_REPORT_DATES_SQL),
+            (runs.report_run_history(log), runs.REPORT_RUN_HISTORY_SQL),
+        ):
+            cur = con.execute(sql)
+            assert [d[0] for d in cur.description] == df.columns
+            want = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in cur.fetchall()), key=repr)
+            got = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect()), key=repr)
+            assert got == want
