@@ -54,3 +54,17 @@ def test_kpis_scan_only_needed_columns(spark, sample_dir):
         "struct<day:date>",
         "struct<day:date,mobile:string,gmv:decimal(18,6),accepted_pings:decimal(18,6),net_orders:decimal(18,6)>",
     }
+
+
+def test_plan_size_does_not_grow_with_dates(spark, golden):
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators import kpis as k
+
+    longer = golden.unionByName(
+        golden.withColumn("day", F.date_add("day", 300)).withColumn("ts", F.col("ts") + F.expr("INTERVAL 300 DAYS"))
+    )
+    for build in (k.scope_kpi_changes, lambda f: ReportModel(f).city_report):
+        short_plan, long_plan = plan_of(build(golden)), plan_of(build(longer))
+        assert short_plan.count("Exchange") == long_plan.count("Exchange")
+        assert short_plan.count("Window") == long_plan.count("Window")
