@@ -302,3 +302,19 @@ def union_tabs(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
         "synced_at",
         F.map_from_arrays(F.col("names"), cells).alias("fields"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views ``yard_tabs`` and ``tab_rows``).
+# ---------------------------------------------------------------------------
+
+SCAN_TABS_SQL = """
+WITH rows AS (SELECT DISTINCT tab_id, row_ord, cells FROM tab_rows),
+positions AS (
+    SELECT tab_id, workbook_id, tab_ord, title, unnest(header) AS header, unnest(range(1, len(header) + 1)) AS pos
+    FROM yard_tabs WHERE len(header) > 0
+)
+SELECT p.tab_id, p.workbook_id, p.tab_ord, p.title, r.row_ord, CAST(p.pos - 1 AS INTEGER) AS position, p.header,
+       COALESCE(r.cells[p.pos], '') AS cell
+FROM rows r JOIN positions p ON p.tab_id = r.tab_id
+"""

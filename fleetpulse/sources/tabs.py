@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.text import strip_ws
+from fleetpulse.functions.text import WHITESPACE, strip_ws
 from fleetpulse.sources.tables import spread
 
 # Routing: a tab is an operations tab when its normalised title contains
@@ -198,3 +198,27 @@ def loadable_rows(
     # shape does not depend on which columns a consumer reads, so branches of
     # one query share its shuffle.
     return out.distinct() if distinct else out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a view ``yard_tabs``).
+# ---------------------------------------------------------------------------
+
+ROUTE_SOURCES_SQL = """
+WITH named AS (
+    SELECT tab_id, workbook_id, tab_ord, title,
+           replace(replace(trim(lower(title), '{ws}'), chr(10), ''), chr(160), '') AS name
+    FROM yard_tabs
+),
+routed AS (
+    SELECT *, CASE WHEN contains(name, '{marker}') THEN
+                  CASE {rules} END
+              END AS city
+    FROM named
+)
+SELECT tab_id, workbook_id, tab_ord, title, name, city FROM routed WHERE city IS NOT NULL
+""".format(
+    ws=WHITESPACE.replace("'", "''"),
+    marker=OPS_MARKER,
+    rules=" ".join(f"WHEN contains(name, '{token}') THEN '{city}'" for token, city in CITY_RULES),
+)

@@ -51,3 +51,22 @@ def test_header_repair_matches_rule(spark, headers):
         names = bf.repair(h)
         assert got[i] == names
         assert len({n.lower() for n in names}) == len(names)
+
+
+def test_ingest_reference_sql(spark):
+    import duckdb
+
+    from fleetpulse.operators import cleaning
+    from fleetpulse.sources.tables import read_table
+    from tests.conftest import DATA_ROOT
+
+    for name in ("sf0.001", "odd"):
+        folder = f"{DATA_ROOT}/{name}"
+        con = duckdb.connect()
+        for table in ("yard_tabs", "tab_rows"):
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        yt, tr = read_table(spark, folder, "yard_tabs"), read_table(spark, folder, "tab_rows")
+        for df, sql in ((tabs.route_sources(yt), tabs.ROUTE_SOURCES_SQL), (cleaning.scan_tabs(yt, tr), cleaning.SCAN_TABS_SQL)):
+            cur = con.execute(sql)
+            assert [d[0] for d in cur.description] == df.columns
+            assert sorted(cur.fetchall(), key=repr) == sorted((tuple(r) for r in df.collect()), key=repr)
