@@ -84,9 +84,9 @@ def repaired_names(header: Column) -> Column:
     (ignoring case) to an earlier one gets ``_1`` for its second occurrence,
     ``_2`` for its third, and a result that is still taken is suffixed again,
     the same way, until it is unique. ``seen`` counts occurrences per
-    lower-cased name. The inner loop runs at most ``size(header)`` times,
-    which always suffices: each retry yields a longer name, and only names
-    already placed can block it.
+    lower-cased name. Each retry yields a longer name that extends the first
+    candidate, and only names already placed can block it, so the retry loop
+    is bounded by the number of placed names sharing that prefix.
     """
     base = F.transform(
         header,
@@ -117,7 +117,12 @@ def repaired_names(header: Column) -> Column:
             )
             return F.when(F.array_contains(placed, k), bumped).otherwise(st)
 
-        final = F.aggregate(F.sequence(F.lit(1), F.size(header)), first, retry)
+        # Every retry extends the first candidate, and only placed names that
+        # start with it can block one, so that count bounds the retries.
+        prefix = F.lower(first["name"])
+        blockers = F.size(F.filter(placed, lambda p: p.startswith(prefix)))
+        rounds = F.when(blockers > 0, F.sequence(F.lit(1), blockers)).otherwise(F.array().cast("array<int>"))
+        final = F.aggregate(rounds, first, retry)
         return F.struct(F.array_append(acc["names"], final["name"]).alias("names"), final["seen"].alias("seen"))
 
     return F.aggregate(base, init, place, lambda acc: acc["names"])
