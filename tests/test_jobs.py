@@ -55,3 +55,18 @@ def test_backfill_resumes(spark, golden):
     assert sorted(table.select(*ReportModel(golden).city_report.columns).collect()) == sorted(
         ReportModel(golden).city_report.collect()
     )
+
+
+def test_command_line_runs_one_date(spark, sample_dir):
+    import pytest
+
+    from fleetpulse.__main__ import main
+
+    out = scratch_path(spark, "t_cli")
+    assert main(["--export", sample_dir, "--out", out, "--date", "2025-3-7"], spark) == "2025-03-07"
+    kpis = read_report_table(spark, f"{out}/report/kpi_changes")
+    assert [r["report_date"] for r in kpis.collect()] == [dt.date(2025, 3, 7)]
+    cities = read_report_table(spark, f"{out}/report/city_report")
+    assert {r["report_date"] for r in cities.collect()} == {dt.date(2025, 3, 7)}
+    with pytest.raises(ValueError):
+        main(["--export", sample_dir, "--out", out, "--date", "07-03-2025"], spark)
