@@ -213,7 +213,11 @@ def city_changes(facts: DataFrame) -> DataFrame:
 
 def city_rider_counts(facts: DataFrame) -> DataFrame:
     """Per (day, city): all riders, riders with positive earnings, and the active share."""
-    return city_day_totals(facts).select(
+    return rider_counts_from_totals(city_day_totals(facts))
+
+
+def rider_counts_from_totals(city_totals: DataFrame) -> DataFrame:
+    return city_totals.select(
         "day",
         "city",
         F.col("T").alias("total_riders"),

@@ -1,11 +1,15 @@
 """Shared intermediate tables of the report, built once per fact input.
 
-``ReportModel`` wraps a fact DataFrame and exposes the report's intermediate
-tables as lazily built DataFrames. They all descend from one per-(day, city,
-rider) reduction, so a job that writes several report tables shares one
-fact-sized shuffle; Spark reuses identical exchanges within a query, and a
-job that writes several outputs can :meth:`ReportModel.persist` the
-reduction once.
+``ReportModel`` wraps a fact DataFrame and exposes the report's tables. They
+all descend from one small table, the fleet and city day totals, which is
+built from a single per-(day, city, rider) reduction of the facts.
+
+Different report tables read different columns of those totals, so Spark
+would prune the shared reduction differently in each branch and could not
+reuse it; when the session names a checkpoint folder, the day totals
+(days x scopes rows) are therefore checkpointed there once, and every table
+reads the checkpoint. That also cuts the lineage back to the facts, so a
+lost executor never re-reads them.
 """
 
 from __future__ import annotations
@@ -16,12 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.kpis import (
+    CHANGE_COLUMNS,
+    FLEET_SCOPE,
+    SUMS,
     city_day_totals,
-    day_spine,
+    city_metrics_from_totals,
     fleet_day_totals,
+    rider_counts_from_totals,
     rider_day_totals,
     with_changes,
     with_kpis,
+    with_offset_changes,
 )
 from fleetpulse.operators.trends import (
     WINDOW_DAYS,
@@ -31,55 +40,113 @@ from fleetpulse.operators.trends import (
     trend_from_city_totals,
     with_totals,
 )
+from fleetpulse.storage import ensure_checkpoint_dir
 
+TOTAL_COLUMNS = [*SUMS, "rows", "T", "V"]
 
-class ReportModel:
-    """Lazy report tables over one fact DataFrame (columns of ``rider_days``)."""
 
-    def __init__(self, facts: DataFrame, window_days: int = WINDOW_DAYS, report_dates: DataFrame | None = None):
+class ReportModel:
+    """Report tables over one fact DataFrame (columns of ``rider_days``)."""
+
+    def __init__(
+        self,
+        facts: DataFrame,
+        window_days: int = WINDOW_DAYS,
+        report_dates: DataFrame | None = None,
+        materialize: bool = True,
+    ):
         """``report_dates`` (column ``report_date``) fixes the fleet report dates; by default
         every day from the first to the last fact day. A requested date without
-        facts gets zero fleet KPIs."""
+        facts gets zero fleet KPIs. With ``materialize`` (and a checkpoint folder
+        configured) the day totals are checkpointed when first needed."""
         self.facts = facts
         self.window_days = window_days
         self.report_dates = report_dates
-        self._totals: DataFrame | None = None
+        self.materialize = materialize
 
     # -- base aggregates ----------------------------------------------------
-    @property
-    def rider_totals(self) -> DataFrame:
-        if self._totals is None:
-            self._totals = rider_day_totals(self.facts)
-        return self._totals
-
-    def persist(self, checkpoint: bool = False) -> ReportModel:
-        """Materialise the per-rider-day reduction once for several writes.
+    @cached_property
+    def day_totals(self) -> DataFrame:
+        """Fleet rows (``city`` null, ``is_total``) and city rows of G, A, N, R, L, rows, T, V per day.
 
-        With ``checkpoint`` the reduction is written to the session's
-        checkpoint folder, which also cuts the lineage back to the facts.
+        Both halves read every column of the per-rider reduction, so within
+        this one plan they share its fact-sized shuffle.
         """
-        totals = self.rider_totals
-        self._totals = totals.checkpoint() if checkpoint else totals.persist()
-        return self
+        totals = rider_day_totals(self.facts)
+        if self.report_dates is None:
+            fleet = fleet_day_totals(self.facts, totals)
+        else:
+            days = self.report_dates.select(
+                F.explode(F.array(F.col("report_date"), F.date_sub("report_date", 1))).alias("day")
+            ).distinct()
+            fleet = fleet_day_totals(self.facts, totals, days)
+        fleet = fleet.select(
+            "day", F.lit(None).cast("string").alias("city"), F.lit(True).alias("is_total"), *TOTAL_COLUMNS
+        )
+        cities = city_day_totals(self.facts, totals).select("day", "city", F.lit(False).alias("is_total"), *TOTAL_COLUMNS)
+        both = fleet.unionByName(cities)
+        if self.materialize and self._can_checkpoint():
+            both = both.checkpoint()
+        return both
+
+    def _can_checkpoint(self) -> bool:
+        try:
+            ensure_checkpoint_dir(self.facts.sparkSession)
+        except RuntimeError:
+            return False
+        return True
 
     @cached_property
     def spine(self) -> DataFrame:
         if self.report_dates is not None:
             return self.report_dates.select("report_date").distinct()
-        return day_spine(self.facts, "report_date")
+        return self.fleet_totals.select(F.col("day").alias("report_date"))
 
     @cached_property
     def city_totals(self) -> DataFrame:
-        return city_day_totals(self.facts, self.rider_totals)
+        return self.day_totals.where(~F.col("is_total")).select("day", "city", *TOTAL_COLUMNS)
 
     @cached_property
     def fleet_totals(self) -> DataFrame:
-        if self.report_dates is None:
-            return fleet_day_totals(self.facts, self.rider_totals)
-        days = self.spine.select(F.explode(F.array(F.col("report_date"), F.date_sub("report_date", 1))).alias("day"))
-        return fleet_day_totals(self.facts, self.rider_totals, days.distinct())
+        return self.day_totals.where(F.col("is_total")).select("day", *TOTAL_COLUMNS)
+
+    @cached_property
+    def scope_totals(self) -> DataFrame:
+        """The day totals keyed by (day, scope, is_total), scope ``all`` for the fleet."""
+        scope = F.when(F.col("is_total"), F.lit(FLEET_SCOPE)).otherwise(F.col("city"))
+        return self.day_totals.select("day", scope.alias("scope"), "is_total", *TOTAL_COLUMNS)
 
     # -- KPI tables -----------------------------------------------------------
+    @cached_property
+    def daily_kpis(self) -> DataFrame:
+        return with_kpis(self.fleet_totals, ["day"])
+
+    @cached_property
+    def daily_scope_kpis(self) -> DataFrame:
+        return with_kpis(self.scope_totals, ["day", "scope", "is_total"])
+
+    @cached_property
+    def scope_kpi_changes(self) -> DataFrame:
+        return with_changes(self.daily_scope_kpis, ["scope", "is_total"])
+
+    @cached_property
+    def scope_week_over_week(self) -> DataFrame:
+        return with_offset_changes(self.daily_scope_kpis, ["scope", "is_total"], 7, "week_ago", "wow")
+
+    @cached_property
+    def city_metrics(self) -> DataFrame:
+        return city_metrics_from_totals(self.city_totals)
+
+    @cached_property
+    def city_rider_counts(self) -> DataFrame:
+        return rider_counts_from_totals(self.city_totals)
+
+    @cached_property
+    def city_changes(self) -> DataFrame:
+        return with_changes(with_kpis(self.city_totals, ["day", "city"]), ["city"]).select(
+            "report_date", "city", *CHANGE_COLUMNS
+        )
+
     @cached_property
     def kpi_changes(self) -> DataFrame:
         changes = with_changes(with_kpis(self.fleet_totals, ["day"]), [])

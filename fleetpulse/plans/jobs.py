@@ -29,6 +29,7 @@ def _export(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _model(spark: SparkSession, base_dir: str) -> ReportModel:
+    """The report model of the stored facts; its shared day totals are checkpointed once."""
     return ReportModel(read_facts(spark, base_dir))
 
 
@@ -95,35 +96,35 @@ def arrival_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- KPIs ---------------------------------------------------------------------
 def daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.daily_kpis(read_facts(spark, base_dir))
+    return _model(spark, base_dir).daily_kpis
 
 
 def kpi_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.kpi_changes(read_facts(spark, base_dir))
+    return _model(spark, base_dir).kpi_changes
 
 
 def city_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.city_metrics(read_facts(spark, base_dir))
+    return _model(spark, base_dir).city_metrics
 
 
 def city_rider_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.city_rider_counts(read_facts(spark, base_dir))
+    return _model(spark, base_dir).city_rider_counts
 
 
 def city_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.city_changes(read_facts(spark, base_dir))
+    return _model(spark, base_dir).city_changes
 
 
 def daily_scope_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.daily_scope_kpis(read_facts(spark, base_dir))
+    return _model(spark, base_dir).daily_scope_kpis
 
 
 def scope_kpi_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.scope_kpi_changes(read_facts(spark, base_dir))
+    return _model(spark, base_dir).scope_kpi_changes
 
 
 def scope_week_over_week(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.scope_week_over_week(read_facts(spark, base_dir))
+    return _model(spark, base_dir).scope_week_over_week
 
 
 def approx_active_riders(spark: SparkSession, base_dir: str) -> DataFrame:
