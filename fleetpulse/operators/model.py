@@ -7,9 +7,9 @@ built from a single per-(day, city, rider) reduction of the facts.
 Different report tables read different columns of those totals, so Spark
 would prune the shared reduction differently in each branch and could not
 reuse it; when the session names a checkpoint folder, the day totals
-(days x scopes rows) are therefore checkpointed there once, and every table
-reads the checkpoint. That also cuts the lineage back to the facts, so a
-lost executor never re-reads them.
+(days x scopes rows) are therefore written there once as a small table, and
+every report table reads it. That also cuts the lineage back to the facts,
+so a lost executor never re-reads them.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ from fleetpulse.operators.trends import (
     trend_from_city_totals,
     with_totals,
 )
-from fleetpulse.storage import ensure_checkpoint_dir
+from fleetpulse.storage import ensure_checkpoint_dir, scratch_path
 
 TOTAL_COLUMNS = [*SUMS, "rows", "T", "V"]
 
@@ -58,7 +58,7 @@ class ReportModel:
         """``report_dates`` (column ``report_date``) fixes the fleet report dates; by default
         every day from the first to the last fact day. A requested date without
         facts gets zero fleet KPIs. With ``materialize`` (and a checkpoint folder
-        configured) the day totals are checkpointed when first needed."""
+        configured) the day totals are written there when first needed."""
         self.facts = facts
         self.window_days = window_days
         self.report_dates = report_dates
@@ -86,7 +86,12 @@ class ReportModel:
         cities = city_day_totals(self.facts, totals).select("day", "city", F.lit(False).alias("is_total"), *TOTAL_COLUMNS)
         both = fleet.unionByName(cities)
         if self.materialize and self._can_checkpoint():
-            both = both.checkpoint()
+            # One job writes the small table into the shared checkpoint folder;
+            # every report table then reads it back.
+            spark = self.facts.sparkSession
+            path = scratch_path(spark, "day_totals")
+            both.write.parquet(path)
+            both = spark.read.schema(both.schema).parquet(path)
         return both
 
     def _can_checkpoint(self) -> bool:
