@@ -25,6 +25,7 @@ from fleetpulse.operators.kpis import (
     SUMS,
     city_day_totals,
     city_metrics_from_totals,
+    day_spine,
     fleet_day_totals,
     rider_counts_from_totals,
     rider_day_totals,
@@ -46,7 +47,12 @@ TOTAL_COLUMNS = [*SUMS, "rows", "T", "V"]
 
 
 class ReportModel:
-    """Report tables over one fact DataFrame (columns of ``rider_days``)."""
+    """Report tables over one fact DataFrame (columns of ``rider_days``).
+
+    Use ``materialize=False`` for a query that reads a single report table
+    built in one chain (daily KPIs, changes, trend lines): its plan reduces
+    the facts once anyway, and writing the totals would only add a job.
+    """
 
     def __init__(
         self,
@@ -105,7 +111,10 @@ class ReportModel:
     def spine(self) -> DataFrame:
         if self.report_dates is not None:
             return self.report_dates.select("report_date").distinct()
-        return self.fleet_totals.select(F.col("day").alias("report_date"))
+        if self.materialize and self._can_checkpoint():
+            return self.fleet_totals.select(F.col("day").alias("report_date"))
+        # Lazily, a scan of the day column alone, not another branch over the totals.
+        return day_spine(self.facts, "report_date")
 
     @cached_property
     def city_totals(self) -> DataFrame:

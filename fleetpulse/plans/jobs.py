@@ -29,10 +29,18 @@ def _export(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _model(spark: SparkSession, base_dir: str) -> ReportModel:
-    """The report model of the stored facts; its shared day totals are checkpointed once."""
+    """The report model of the stored facts, for tables that read the day totals in several branches.
+
+    Its day totals are written once to the checkpoint folder and shared.
+    """
     return ReportModel(read_facts(spark, base_dir))
 
 
+def _chain(spark: SparkSession, base_dir: str) -> ReportModel:
+    """The report model for a table built in one chain over the day totals (no shared write)."""
+    return ReportModel(read_facts(spark, base_dir), materialize=False)
+
+
 # -- ingest and cleaning --------------------------------------------------------
 def route_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return tabs.route_sources(read_table(spark, base_dir, YARD_TABS))
@@ -96,35 +104,35 @@ def arrival_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- KPIs ---------------------------------------------------------------------
 def daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).daily_kpis
+    return _chain(spark, base_dir).daily_kpis
 
 
 def kpi_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).kpi_changes
+    return _chain(spark, base_dir).kpi_changes
 
 
 def city_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).city_metrics
+    return _chain(spark, base_dir).city_metrics
 
 
 def city_rider_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).city_rider_counts
+    return _chain(spark, base_dir).city_rider_counts
 
 
 def city_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).city_changes
+    return _chain(spark, base_dir).city_changes
 
 
 def daily_scope_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).daily_scope_kpis
+    return _chain(spark, base_dir).daily_scope_kpis
 
 
 def scope_kpi_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).scope_kpi_changes
+    return _chain(spark, base_dir).scope_kpi_changes
 
 
 def scope_week_over_week(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).scope_week_over_week
+    return _chain(spark, base_dir).scope_week_over_week
 
 
 def approx_active_riders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,11 +158,11 @@ def scope_slice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- trends and city report -------------------------------------------------------
 def earnings_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).earnings_trend
+    return _chain(spark, base_dir).earnings_trend
 
 
 def trend_with_total(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).trend_with_total
+    return _chain(spark, base_dir).trend_with_total
 
 
 def trend_context(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,7 +174,7 @@ def trend_extrema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).trend_series
+    return _chain(spark, base_dir).trend_series
 
 
 def city_supply_earnings(spark: SparkSession, base_dir: str) -> DataFrame:
