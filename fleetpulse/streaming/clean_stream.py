@@ -26,6 +26,7 @@ the files not yet committed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -125,11 +126,16 @@ class FactUpserter:
             .when(F.col("ts").isNull(), F.lit("bad_date"))
         )
         rows = rows.withColumn("reason", reason)
-        rejected = rows.where(F.col("reason").isNotNull()).select("tab_id", "row_ord", "reason", "cells")
-        rejected.dropDuplicates(["tab_id", "row_ord"]).write.mode("overwrite").parquet(
-            f"{self.paths.quarantine}/batch={batch_id}"
-        )
-
+        rejected = rows.where(F.col("reason").isNotNull()).select("tab_id", "row_ord", "reason", "cells").distinct()
+        quarantine_path = f"{self.paths.quarantine}/batch={batch_id}"
+        # The quarantine write is independent of the fact upsert: run it as a concurrent job.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            pending = pool.submit(lambda: rejected.write.mode("overwrite").parquet(quarantine_path))
+            self._fold(spark, rows, batch_id)
+            pending.result()
+
+    def _fold(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        """Deduplicate the batch rows and upsert the winners into the store."""
         candidates = rows.where(F.col("reason").isNull()).select(
             "tab_id",
             "row_ord",
