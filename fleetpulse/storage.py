@@ -1,8 +1,8 @@
 """Where jobs put intermediate and output data.
 
 Scratch data goes under the folder the cluster names in
-``spark.checkpoint.dir`` (a shared, Hadoop-compatible path), never under a
-machine-local temporary folder. Each run takes a new, uniquely named
+``spark.checkpoint.dir`` (a shared, Hadoop-compatible path) or, where that is
+unset, under the session's warehouse; never in a machine-local temporary folder. Each run takes a new, uniquely named
 subfolder, so concurrent or repeated runs never touch each other's files.
 """
 
@@ -14,12 +14,10 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails clearly when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder; without one, a folder inside the session's warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job scratch data")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
     return root.rstrip("/")
 
 

@@ -1,7 +1,5 @@
 """Scratch locations come from the session's checkpoint folder, never from a local default."""
 
-import pytest
-
 from fleetpulse.storage import checkpoint_root, scratch_path
 
 
@@ -10,7 +8,7 @@ class _Conf:
         self.value = value
 
     def get(self, key, default=None):
-        return self.value if key == "spark.checkpoint.dir" else default
+        return {"spark.checkpoint.dir": self.value, "spark.sql.warehouse.dir": "hdfs://nn/warehouse"}.get(key, default)
 
 
 class _Context:
@@ -34,9 +32,8 @@ def test_checkpoint_root_prefers_the_configured_folder():
     assert checkpoint_root(_Session(None, "hdfs://nn/ckpt/abc")) == "hdfs://nn/ckpt/abc"
 
 
-def test_missing_folder_fails_clearly():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_root(_Session(None, None))
+def test_without_a_checkpoint_folder_scratch_data_goes_to_the_warehouse():
+    assert checkpoint_root(_Session(None, None)) == "hdfs://nn/warehouse/scratch"
 
 
 def test_scratch_paths_are_fresh_per_call():
