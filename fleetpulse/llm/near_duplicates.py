@@ -22,7 +22,7 @@ MINIMA = BANDS * BAND_ROWS
 # Equal minima that a pair needs to be confirmed on full sets: 4.5 standard deviations below 0.75.
 LIKELY_MINIMA = round(MINIMA * (0.75 - 4.5 * (0.75 * 0.25 / MINIMA) ** 0.5))
 # Members of a bucket that one task compares with as many others.
-BLOCK = 256
+BLOCK = 128
 
 _MULTIPLIERS = (mixed(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
 _OFFSETS = (mixed(np.arange(MINIMA + 1, 2 * MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)[:, None]
@@ -69,82 +69,90 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
+def _are_similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted sets share enough of their union."""
+    at = np.searchsorted(other, one)
+    common = np.count_nonzero(other[np.minimum(at, len(other) - 1)] == one)
+    return 100 * common >= SIMILARITY_PERCENT * (len(one) + len(other) - common)
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets pass the similarity."""
     for batch in batches:
         keep = []
         for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
-            x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-            common = len(x) + len(y) - len(np.union1d(x, y))
-            keep.append(100 * common >= SIMILARITY_PERCENT * (len(x) + len(y) - common))
+            keep.append(_are_similar(np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar, judged on their full shingle sets."""
-    nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = written(texts_of(docs).join(nodes, "doc_id", "left_semi").mapInArrow(_shingles, SHINGLES), "shingles")
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
-    return written(both.mapInArrow(_similar, "a long, b long"), "links")
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """Members (``node``) of every bucket that holds several sets, with the bucket's smallest member (``first``)."""
+    bands = [F.xxhash64(F.lit(k), F.slice("minima", k * BAND_ROWS + 1, BAND_ROWS)) for k in range(BANDS)]
+    members = sets.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    first = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
+    return written(members.join(written(first.select("bucket", "first"), "buckets"), "bucket"), "buckets")
 
 
-def _first_candidates(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Every set paired with the smallest member of each of its buckets, if their minima agree often enough."""
-    smallest = members.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last")).filter("b != last")
-    pairs = members.join(smallest, "bucket").filter("node != b").select(F.col("node").alias("a"), "b").distinct()
+def _links_to_first(shared: DataFrame, sets: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Similar pairs of a set and the smallest member of one of its buckets."""
+    pairs = shared.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
     minima = sets.select("node", "minima")
     both = pairs.join(minima.toDF("a", "one"), "a").join(minima.toDF("b", "other"), "b")
     equal = F.aggregate(F.zip_with("one", "other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return both.filter(equal >= LIKELY_MINIMA).select("a", "b")
-
-
-def _likely_pairs(most: int):
-    """For each left member of a comparison its ``most`` best partners on the right that belong to another component."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.empty((0, 2), np.int64)]
-            for row in batch.column("members"):
-                rows = row.values
-                side, node, component = (rows.field(k).to_numpy() for k in ("side", "node", "component"))
-                minima = rows.field("minima").flatten().to_numpy().reshape(-1, MINIMA)
-                theirs = np.flatnonzero(side)
-                for k in np.flatnonzero(side == 0):
-                    equal = (minima[theirs] == minima[k]).sum(axis=1) * (component[theirs] != component[k])
-                    best = np.argsort(-equal, kind="stable")[:most]
-                    partners = node[theirs[best[equal[best] >= LIKELY_MINIMA]]]
-                    found.append(np.stack([np.maximum(partners, node[k]), np.minimum(partners, node[k])], axis=1))
-            pairs = np.concatenate(found)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    return compare
+    likely = both.filter(equal >= LIKELY_MINIMA).select("a", "b")
+    full = likely.join(shingles.toDF("a", "one"), "a").join(shingles.toDF("b", "other"), "b")
+    return written(full.mapInArrow(_similar, "a long, b long"), "links")
+
+
+def _links_between(members: list[tuple[int, int, int, bytes]]) -> Iterator[tuple[int, int]]:
+    """Similar pairs (side 0, side 1) that join different components; once joined, components count as one."""
+    sets = [np.frombuffer(shingles, np.uint64) for *_, shingles in members]
+    side = np.array([member[0] for member in members])
+    component = np.array([member[2] for member in members])
+    right = np.flatnonzero(side)
+    minima = np.stack([hash_minima(x) for x in sets])
+    for k in np.flatnonzero(side == 0):
+        equal = (minima[right] == minima[k]).sum(axis=1)
+        for other in right[np.argsort(-equal, kind="stable")][: np.count_nonzero(equal >= LIKELY_MINIMA)]:
+            if component[other] != component[k] and _are_similar(sets[k], sets[other]):
+                component[component == component[other]] = component[k]
+                yield members[k][1], members[other][1]
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        links = []
+        for row in batch.column("members"):
+            links += _links_between([tuple(member.values()) for member in row.as_py()])
+        yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _other_candidates(sets: DataFrame, members: DataFrame, components: DataFrame, most: int) -> DataFrame:
-    """Likely pairs between the components that still meet in a bucket.
+def _links_to_others(shared: DataFrame, components: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Links between components that still meet in a bucket, enough of them to join all that belong together.
 
-    A bucket's largest component stays on the right side only, so a bucket that has all but come together costs
-    little however large it is. Both sides are dealt out in blocks: no task holds more than two of them.
+    All members of a bucket outside its largest component are compared with all members of other components, so a
+    bucket that has all but come together costs little however large it is. Both sides are dealt out in blocks: no
+    task holds more than two of them at a time.
     """
-    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = shared.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"))
     open_buckets = (
         parts.groupBy("bucket")
         .agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("parts"), F.bit_xor("who").alias("who"))
-        .filter("parts > 1 and n > 2")
+        .filter("parts > 1 and n > 2")  # of two members, one is the first
         .groupBy("who", "n", "top")  # buckets with the same members need one comparison
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", F.col("top.component").alias("top"), F.col("n").alias("right"), (F.col("n") - F.col("top.n")).alias("left"))
     )
-    rows = labelled.join(open_buckets, "bucket").join(sets.select("node", "minima"), "node")
+    rows = labelled.join(written(open_buckets, "buckets"), "bucket").join(shingles, "node")
     blocks = {side: F.ceil(F.col(side) / BLOCK).cast("int") for side in ("left", "right")}
     own = {side: F.pmod(F.xxhash64("node"), blocks[side]).cast("int") for side in ("left", "right")}
     every = {side: F.explode(F.sequence(F.lit(0), blocks[side] - 1)) for side in ("left", "right")}
-    member = {side: F.struct(F.lit(k).alias("side"), "node", "component", "minima").alias("member") for k, side in enumerate(own)}
+    member = {side: F.struct(F.lit(k).alias("side"), "node", "component", "shingles").alias("member") for k, side in enumerate(own)}
     left = rows.filter("component != top").select("bucket", member["left"], own["left"].alias("i"), every["right"].alias("j"))
     right = rows.select("bucket", member["right"], own["right"].alias("j"), every["left"].alias("i"))
     comparisons = left.unionByName(right).groupBy("bucket", "i", "j").agg(F.collect_list("member").alias("members"))
-    return comparisons.select("members").mapInArrow(_likely_pairs(most), "a long, b long").distinct()
+    return written(comparisons.select("members").mapInArrow(_compare, "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -155,8 +163,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ``kept`` (the document is that one).
 
     Equal sets are folded first. Each remaining set is compared with the smallest member of its buckets; what then
-    still lies in several components of one bucket is compared in blocks, best partners first, until no likely
-    pair is left untested. Every link rests on the full sets.
+    still lies in several components of one bucket is compared pair by pair, in blocks. Every link rests on the
+    full sets.
 
     Null and empty texts have no shingles and stay alone. A row without doc_id gets the group of its text (null
     if no named document has it) and stays only in the latter case. Repeated rows each get a result. Other
@@ -165,19 +173,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     features = written(texts_of(docs).mapInArrow(_features, FEATURES), "minima")
     known = features.filter("n_shingles > 0 and doc_id is not null")
     sets = written(known.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.min_by("minima", "doc_id").alias("minima")), "sets")
-    bands = [F.xxhash64(F.lit(k), F.slice("minima", k * BAND_ROWS + 1, BAND_ROWS)) for k in range(BANDS)]
-    members = sets.select("node", F.explode(F.array(*bands)).alias("bucket"))
-
-    tested = written(_first_candidates(sets, members), "pairs")
-    links = _confirmed(tested, docs)
+    shared = _shared_buckets(sets)
+    nodes = shared.select(F.col("node").alias("doc_id")).distinct()
+    shingles = written(texts_of(docs).join(nodes, "doc_id", "left_semi").mapInArrow(_shingles, SHINGLES), "shingles")
+    links = _links_to_first(shared, sets, shingles)
     components = connected_components(links)
-    for most in (4, 32, sets.count()):  # the last round leaves nothing out
-        pairs = written(_other_candidates(sets, members, components, most).join(tested, ["a", "b"], "left_anti"), "pairs")
-        if pairs.isEmpty():
-            continue
-        tested = tested.union(pairs)
-        links = links.union(_confirmed(pairs, docs))
-        components = connected_components(links)
+    more = _links_to_others(shared, components, shingles)
+    if not more.isEmpty():
+        components = connected_components(links.union(more))
 
     groups = sets.join(components, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
     return features.join(groups, "set_id", "left").select(
