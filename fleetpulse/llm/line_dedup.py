@@ -66,8 +66,8 @@ class Lines:
 
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines = [Lines(text) for text in batch.column("text").to_pylist()]
-        hashes = [pa.array(x, pa.list_(pa.int64())) for x in ([x.fingerprints() for x in lines], [np.unique(x.grams()[2]) for x in lines])]
+        found = [(lines.fingerprints(), np.unique(lines.grams()[2])) for lines in map(Lines, batch.column("text").to_pylist())]
+        hashes = [pa.array([row[k] for row in found], pa.list_(pa.int64())) for k in range(2)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *hashes], ["doc_id", "fingerprints", "grams"])
 
 

@@ -23,7 +23,7 @@ from fleetpulse.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # Text that is encoded together; its distinct pieces share one pair index.
-CHUNK_BYTES = 24_000_000
+CHUNK_BYTES = 12_000_000
 
 # How byte-level vocabularies split text before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
