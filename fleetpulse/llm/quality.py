@@ -109,13 +109,13 @@ def _estimate(rows: DataFrame) -> DataFrame:
 
 def _with_vectors(statistics: DataFrame) -> DataFrame:
     """Transformed statistics: word length against the group's median, and the shares of symbols and repeated words."""
-    rows = statistics.withColumn("log_length", F.log(F.col("word_chars") / F.col("n_words")))
+    rows = statistics.withColumn("log_length", F.log(F.try_divide(F.col("word_chars"), F.col("n_words"))))
     usual = rows.filter("not base_failed").groupBy(*GROUP).agg(F.percentile_approx("log_length", 0.5).alias("usual"), F.count("*").alias("n_group"))
     own = F.sqrt(F.col("n_words") / (F.col("n_words") + STEADY_WORDS))
     vector = {
         "length": (F.col("log_length") - F.col("usual")) * own,
-        "symbols": F.sqrt(F.col("n_symbols") / F.col("word_chars")),
-        "repeats": F.sqrt(F.col("n_repeat_words") / F.col("n_words")),
+        "symbols": F.sqrt(F.try_divide(F.col("n_symbols"), F.col("word_chars"))),
+        "repeats": F.sqrt(F.try_divide(F.col("n_repeat_words"), F.col("n_words"))),
     }
     return rows.join(usual, GROUP, "left").withColumns(vector)
 
