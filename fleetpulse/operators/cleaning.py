@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.parsing import coerce_number, parse_date
-from fleetpulse.sources.tables import MEASURES, spread
+from fleetpulse.sources.tables import MEASURES
 from fleetpulse.sources.tabs import REPORT_FIELDS, REQUIRED_FIELDS, cell_at, loadable_rows, tab_catalog
 
 ORDER_KEY = ["workbook_id", "tab_ord", "row_ord", "tab_id"]
@@ -117,7 +117,7 @@ def quarantine_bad_rows(yard_tabs: DataFrame, tab_rows: DataFrame, winners: Data
     recomputing the deduplication.
     """
     cat = tab_catalog(yard_tabs).select("tab_id", "workbook_id", "tab_ord", "city", "loadable", "p_date_text", "p_mobile")
-    rows = spread(tab_rows.select("tab_id", "row_ord", "cells"), ("tab_id", "row_ord"))
+    rows = tab_rows.select("tab_id", "row_ord", "cells")
     tagged = rows.join(cat, "tab_id", "left").select(
         "tab_id",
         "row_ord",
@@ -189,8 +189,11 @@ def load_audit(yard_tabs: DataFrame, tab_rows: DataFrame, winners: DataFrame | N
     kept = first_rows(parsed, []) if winners is None else winners
     clean = kept.groupBy("tab_id").agg(F.count(F.lit(1)).alias("rows_clean"))
     per_tab = tabs.join(loaded, "tab_id", "left").join(clean, "tab_id", "left").fillna({"rows_loaded": 0, "rows_clean": 0})
-    # One aggregate yields the per-tab rows and the total row (grouping set ``()``).
-    rolled = per_tab.rollup("tab_id").agg(
+    # One aggregate yields the per-tab rows and the total row (grouping set ``()``). The row without a tab makes
+    # sure that there is a total even if no tab is loadable.
+    columns = {"tab_id": "bigint", "title": "string", "city": "string", "rows_loaded": "bigint", "rows_clean": "bigint"}
+    nothing = tab_rows.sparkSession.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
+    rolled = per_tab.select(*columns).union(nothing).rollup("tab_id").agg(
         F.first("title").alias("title"),
         F.first("city").alias("city"),
         F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
@@ -198,7 +201,7 @@ def load_audit(yard_tabs: DataFrame, tab_rows: DataFrame, winners: DataFrame | N
         F.grouping("tab_id").alias("g"),
     )
     is_total = F.col("g") == 1
-    return rolled.select(
+    return rolled.where(is_total | F.col("tab_id").isNotNull()).select(
         "tab_id",
         F.when(~is_total, F.col("title")).alias("title"),
         F.when(~is_total, F.col("city")).alias("city"),
@@ -212,7 +215,10 @@ def arrival_delay_profile(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFram
     """How late rows reach the export, per activity day and city."""
     rows = parsed_rows(yard_tabs, tab_rows).select("day", "city", "synced_at")
     day_end = F.date_add("day", 1).cast("timestamp_ntz")
-    delay_us = F.timestamp_diff("MICROSECOND", day_end, F.col("synced_at"))
+    # Both are local times: their plain difference does not depend on the session's time zone.
+    delay = F.col("synced_at").cast("timestamp_ntz") - day_end
+    days, hours, minutes, seconds = (F.extract(F.lit(part), delay) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    delay_us = (((days.cast("bigint") * 24 + hours) * 60 + minutes) * 60_000_000 + seconds * 1_000_000).cast("bigint")
     hour_us = 3_600_000_000
     return rows.groupBy("day", "city").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -263,7 +269,7 @@ def validate_tab_headers(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame
 def scan_tabs(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """Every tab row as (position, header, cell) triples under its raw header, with lineage."""
     tabs = yard_tabs.where(F.size("header") > 0).select("tab_id", "workbook_id", "tab_ord", "title", "header")
-    rows = spread(tab_rows.select("tab_id", "row_ord", "cells"), ("tab_id", "row_ord")).distinct()
+    rows = tab_rows.select("tab_id", "row_ord", "cells").distinct()
     joined = rows.join(tabs, "tab_id")
     return joined.select(
         "tab_id",

@@ -41,7 +41,7 @@ from fleetpulse.operators.trends import (
     trend_from_city_totals,
     with_totals,
 )
-from fleetpulse.storage import ensure_checkpoint_dir, scratch_path
+from fleetpulse.storage import scratch_path
 
 TOTAL_COLUMNS = [*SUMS, "rows", "T", "V"]
 
@@ -91,7 +91,7 @@ class ReportModel:
         )
         cities = city_day_totals(self.facts, totals).select("day", "city", F.lit(False).alias("is_total"), *TOTAL_COLUMNS)
         both = fleet.unionByName(cities)
-        if self.materialize and self._can_checkpoint():
+        if self.materialize:
             # One job writes the small table into the shared checkpoint folder;
             # every report table then reads it back.
             spark = self.facts.sparkSession
@@ -100,18 +100,11 @@ class ReportModel:
             both = spark.read.schema(both.schema).parquet(path)
         return both
 
-    def _can_checkpoint(self) -> bool:
-        try:
-            ensure_checkpoint_dir(self.facts.sparkSession)
-        except RuntimeError:
-            return False
-        return True
-
     @cached_property
     def spine(self) -> DataFrame:
         if self.report_dates is not None:
             return self.report_dates.select("report_date").distinct()
-        if self.materialize and self._can_checkpoint():
+        if self.materialize:
             return self.fleet_totals.select(F.col("day").alias("report_date"))
         # Lazily, a scan of the day column alone, not another branch over the totals.
         return day_spine(self.facts, "report_date")

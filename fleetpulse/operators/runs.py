@@ -18,7 +18,7 @@ from fleetpulse.operators.trends import WINDOW_DAYS
 from fleetpulse.sources.tables import MEASURES
 
 # A run date: 4-digit year, 1- or 2-digit month and day, nothing else.
-RUN_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+RUN_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 MANUAL_MODE = "manual"
 
 

@@ -39,21 +39,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None = None) -> DataFrame:
-    """Give a source at least ``min_partitions`` partitions (default: the cluster's parallelism).
-
-    A large export arrives as many files and is already read in parallel, so
-    this is a no-op there; a small or single-row-group file would otherwise
-    run all row-level parsing in one task. With ``keys`` (a unique row key)
-    the rows are hash-partitioned, which is deterministic under task retries
-    without a sort, and already satisfies a later grouping on those keys.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
 def read_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored rider-day facts with their documented column order."""
     return read_table(spark, base_dir, RIDER_DAYS).select(*FACT_COLUMNS)

@@ -146,3 +146,19 @@ def test_cell_rules_from_examples(spark):
     assert [g.date().isoformat() if g else None for g in got] == [
         "2024-01-05", "2024-01-05", "2024-01-05", None, None, None, "2025-05-03", None, None
     ]
+
+
+def test_load_audit_without_a_loadable_tab_has_a_zero_total(spark, sample_dir):
+    tabs, rows = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
+    (total,) = cleaning.load_audit(tabs.limit(0), rows).collect()
+    assert (total.tab_id, total.is_total, total.rows_loaded, total.rows_clean) == (None, True, 0, 0)
+
+
+def test_arrival_delays_do_not_depend_on_the_time_zone(spark, sample_dir):
+    tabs, rows = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
+    expected = sorted(map(tuple, cleaning.arrival_delay_profile(tabs, rows).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(map(tuple, cleaning.arrival_delay_profile(tabs, rows).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
