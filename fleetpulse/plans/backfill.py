@@ -23,7 +23,9 @@ def _done_chunks(spark, out_dir: str) -> set[str]:
     try:
         log = spark.read.schema("chunk string").json(f"{out_dir}/{PROGRESS_DIR}")
         return {r["chunk"] for r in log.collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
 
 

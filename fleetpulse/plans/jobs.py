@@ -3,8 +3,8 @@
 ``base_dir`` is a folder holding the input tables as Parquet (``yard_tabs``,
 ``tab_rows``, ``rider_days``, ``report_runs``). Every job reads whole tables
 and returns a lazy DataFrame, except where the job's purpose is a write
-(``write_report``, ``daily_report`` and the streaming jobs), which write
-under the session's checkpoint folder and return what they wrote, read back.
+(cleaning, merges, refreshes, backfills and reports): those write into a new
+folder under the session's checkpoint folder and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import cleaning, diagnosis, kpis, presentation, quality, runs, slices, store, trends
 from fleetpulse.operators.model import ReportModel
-from fleetpulse.plans.clean import clean_facts
+from fleetpulse.plans.backfill import run_backfill
+from fleetpulse.plans.clean import clean_facts, run_clean, run_tab_checks
 from fleetpulse.plans.report import run_daily_report
 from fleetpulse.sources import tabs
-from fleetpulse.sources.tables import REPORT_RUNS, TAB_ROWS, YARD_TABS, read_facts, read_table
-from fleetpulse.storage import ensure_checkpoint_dir, scratch_path
+from fleetpulse.sources.tables import FACT_COLUMNS, REPORT_RUNS, TAB_ROWS, YARD_TABS, read_facts, read_table
+from fleetpulse.storage import read_version, scratch_path, write_version
 
 # Defaults of the parameterised slices.
 DEFAULT_DAY = "2025-03-07"
@@ -63,7 +64,8 @@ def header_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_tab_headers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.validate_tab_headers(*_export(spark, base_dir))
+    """Check every tab, write the validation table and read it back."""
+    return read_version(spark, run_tab_checks(spark, base_dir, scratch_path(spark, "tab_checks")))
 
 
 def parse_dates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,11 +85,14 @@ def dedup_rider_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.quarantine_bad_rows(*_export(spark, base_dir))
+    """Run the cleaning job and return the quarantine written beside the facts."""
+    return read_version(spark, run_clean(spark, base_dir, scratch_path(spark, "clean")).quarantine)
 
 
 def clean_rider_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_facts(spark, base_dir)
+    """Run the cleaning job (facts, quarantine, audit and tab checks) and return the written facts."""
+    paths = run_clean(spark, base_dir, scratch_path(spark, "clean"))
+    return read_version(spark, paths.facts).select(*FACT_COLUMNS)
 
 
 def duplicate_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,7 +224,12 @@ def rule_fire_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backfill_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    return diagnosis.backfill_reports(_model(spark, base_dir))
+    """Write every report table for the whole history; returns the diagnosis inputs and rule of every scope."""
+    facts = read_facts(spark, base_dir)
+    out = scratch_path(spark, "backfill")
+    run_backfill(facts, out)
+    written = read_version(spark, f"{out}/rule_inputs")
+    return diagnosis.backfill_reports(ReportModel(facts)) if written is None else written
 
 
 def rollup_sign_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -256,8 +266,16 @@ def mobile_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- store, refresh and persistence ----------------------------------------------------
+def _written_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts of the export, written once because merges read them several times."""
+    path = scratch_path(spark, "fresh_facts")
+    write_version(clean_facts(spark, base_dir), path, "day")
+    return read_version(spark, path)
+
+
 def merge_rider_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store.merge_facts(read_facts(spark, base_dir), clean_facts(spark, base_dir))
+    """Upsert the cleaned export into the stored facts, writing only the days it touches; returns the new store."""
+    return store.merge_into_store(read_facts(spark, base_dir), _written_facts(spark, base_dir), scratch_path(spark, "merged_facts"))
 
 
 def affected_report_dates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,18 +283,23 @@ def affected_report_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the freshly cleaned export into the stored facts and recompute the affected dates."""
-    ensure_checkpoint_dir(spark)
-    fresh = clean_facts(spark, base_dir).checkpoint()
-    return store.refresh_reports(read_facts(spark, base_dir), fresh)
+    """Merge the cleaned export into the stored facts, then recompute and write the report dates it affects."""
+    stored, fresh = read_facts(spark, base_dir), _written_facts(spark, base_dir)
+    dates = scratch_path(spark, "affected_dates")
+    write_version(store.affected_report_dates(stored, fresh), dates)
+    affected = read_version(spark, dates).select("report_date")
+    merged = store.merge_into_store(stored, fresh, scratch_path(spark, "merged_facts"))
+    reports = scratch_path(spark, "city_report")
+    write_version(store.refresh_reports(merged, affected), reports, "report_date", affected)
+    return read_version(spark, reports)
 
 
 def write_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the city report for every report date to a new location and read it back."""
     model = _model(spark, base_dir)
     path = scratch_path(spark, "write_report")
-    store.write_report_table(model.city_report, path, model.spine)
-    return store.read_report_table(spark, path, model.city_report.schema).select(*model.city_report.columns)
+    write_version(model.city_report, path, "report_date", model.spine)
+    return read_version(spark, path)
 
 
 def daily_report(spark: SparkSession, base_dir: str) -> DataFrame:

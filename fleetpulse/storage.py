@@ -4,13 +4,21 @@ Scratch data goes under the folder the cluster names in
 ``spark.checkpoint.dir`` (a shared, Hadoop-compatible path) or, where that is
 unset, under the session's warehouse; never in a machine-local temporary folder. Each run takes a new, uniquely named
 subfolder, so concurrent or repeated runs never touch each other's files.
+
+Lasting tables (facts, quarantine, reports) are written as versions: see
+:func:`write_version` and :func:`read_version`.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +40,79 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path (not yet created) for one run's scratch output."""
     return f"{checkpoint_root(spark)}/fleetpulse/{purpose}/{uuid.uuid4().hex}"
+
+
+# -- versioned tables -----------------------------------------------------------
+# A table is a folder of immutable versions and a log with one row per commit. The log names the dates a
+# version covers, and those of them that have rows; of every date the newest version counts.
+COMMIT_LOG = "_commits"
+COMMIT_SCHEMA = "version string, whole boolean, dates array<date>, filled array<date>, partition string, columns string"
+
+
+def _missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def write_version(rows: DataFrame, path: str, partition: str | None = None, dates: DataFrame | None = None) -> str:
+    """Commit ``rows`` as a new version of the table at ``path`` and return its name.
+
+    With ``dates`` (one column), exactly those dates of the date column ``partition`` are replaced; dates without
+    rows become empty and all others keep their rows. Without ``dates`` the new version is the whole table. Rows need
+    a non-null ``partition``.
+
+    Nothing is deleted or moved: a job that stops before its commit leaves the table as it was, and readers that began
+    on an older version can finish. Large dates are written by several tasks, small ones share a task.
+    """
+    spark = rows.sparkSession
+    version = f"v{time.time_ns() // 1000:017d}_{uuid.uuid4().hex[:8]}"
+    folder = f"{path.rstrip('/')}/version={version}"
+    covered, filled = [], []
+    if dates is not None:
+        covered = [row[0] for row in dates.distinct().collect()]
+        rows = rows.where(F.col(partition).isin(covered))
+    if partition is None:
+        rows.write.parquet(folder)
+    else:
+        rows.hint("rebalance", F.col(partition)).write.partitionBy(partition).parquet(folder)
+        written = spark.read.schema(rows.schema).parquet(folder)
+        filled = [row[0] for row in written.select(partition).distinct().collect()]
+    commit = (version, dates is None, covered or filled, filled, partition, rows.schema.json())
+    spark.createDataFrame([commit], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/{COMMIT_LOG}")
+    return version
+
+
+def committed_dates(spark: SparkSession, path: str) -> DataFrame | None:
+    """Per ``date`` of the table at ``path`` its newest ``version`` and whether that is ``filled``; None before the first commit."""
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).json(f"{path.rstrip('/')}/{COMMIT_LOG}")
+    except AnalysisException as error:
+        if _missing(error):
+            return None
+        raise
+    base = log.where("whole").agg(F.coalesce(F.max("version"), F.lit("")).alias("base"))
+    current = log.join(F.broadcast(base), F.col("version") >= F.col("base"))
+    dates = current.select("version", "filled", F.explode("dates").alias("date"))
+    newest = F.max(F.struct("version", F.array_contains("filled", F.col("date")).alias("filled"))).alias("newest")
+    return dates.groupBy("date").agg(newest).select("date", "newest.*")
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The committed rows of the table at ``path``, or None before the first commit.
+
+    Only the folders of current dates are listed and read. Their names pass through the driver: one per date.
+    """
+    path = path.rstrip("/")
+    dates = committed_dates(spark, path)
+    if dates is None:
+        return None
+    log = spark.read.schema(COMMIT_SCHEMA).json(f"{path}/{COMMIT_LOG}")
+    last = log.agg(F.max(F.struct("version", "partition", "columns")).alias("last")).first()["last"]
+    schema = StructType.fromJson(json.loads(last["columns"]))
+    if last["partition"] is None:
+        folders = [f"{path}/version={last['version']}"]
+    else:
+        current = dates.where("filled").orderBy("date").collect()
+        folders = [f"{path}/version={row['version']}/{last['partition']}={row['date']}" for row in current]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)

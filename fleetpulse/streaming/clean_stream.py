@@ -5,22 +5,21 @@ arrival order; ``yard_tabs`` is a static table (the tab catalog).
 
 Each micro-batch (``foreachBatch``):
 
-1. routes, parses and deduplicates the batch rows as the batch cleaner does,
-   and appends rows rejected at arrival to a quarantine table (one folder
-   per batch id, overwritten on replay);
-2. upserts the batch winners into the day-partitioned fact store: for every
-   touched day, the stored rows and the batch rows are folded with the same
-   ``min`` over the (workbook, tab, row) order key, so a late row that comes
-   first in that order replaces the stored one, copies change nothing, and
-   rows weeks late still count;
-3. optionally rewrites the daily KPI partitions of the touched days and the
-   city report partitions of every report date whose window (or previous
-   day) holds a touched day.
-
-The fact store itself is the state: no streaming state store grows with
-the number of keys, and every step is an idempotent function of (store,
-batch), so replaying a batch after a failure gives the same tables. Stream
-progress lives in the checkpoint folder; restarting from it continues with
+1. routes and parses its rows as the batch cleaner does, and appends the rows
+   rejected at arrival to the quarantine;
+2. appends every parsed row, with its cells and its place in the export, to
+   the day-partitioned parts of the fact store;
+3. optionally writes the daily KPIs of the touched days and the city report of
+   every report date whose window holds a touched day, as new versions.
+
+Facts are the first row per rider and timestamp in (workbook, tab, row) order
+over all parts, chosen when they are read: a late row that comes first replaces
+an earlier one, and rows delivered twice change nothing. No stored row is ever
+rewritten, so a batch may stop anywhere and run again. Rows that lost to another
+one are read back as duplicates of the quarantine.
+
+The parts are the state: no streaming state store grows with the number of keys.
+Stream progress lives in the checkpoint folder; restarting from it continues with
 the files not yet committed.
 """
 
@@ -38,19 +37,20 @@ from fleetpulse.functions.parsing import coerce_number, parse_date
 from fleetpulse.operators.cleaning import ORDER_KEY, first_rows
 from fleetpulse.operators.kpis import KPI_NAMES, scope_kpis_for_days
 from fleetpulse.operators.model import ReportModel
+from fleetpulse.operators.store import facts_for_dates
 from fleetpulse.operators.trends import CITY_REPORT_COLUMNS, WINDOW_DAYS
 from fleetpulse.sources.tables import FACT_COLUMNS, MEASURES
 from fleetpulse.sources.tabs import REPORT_FIELDS, cell_at, tab_catalog
-from fleetpulse.storage import scratch_path
+from fleetpulse.storage import read_version, write_version
 
 TAB_ROWS_SCHEMA = "tab_id bigint, row_ord bigint, cells array<string>, synced_at timestamp_ntz"
-STORE_COLUMNS = [*FACT_COLUMNS, *ORDER_KEY]
-STORE_SCHEMA = (
-    "ts timestamp_ntz, day date, city string, mobile string, gmv decimal(18,6), rides decimal(18,6), "
+PART_SCHEMA = (
+    "ts timestamp_ntz, city string, mobile string, gmv decimal(18,6), rides decimal(18,6), "
     "total_pings decimal(18,6), accepted_pings decimal(18,6), rider_busy_pings decimal(18,6), "
     "rider_rejected decimal(18,6), net_orders decimal(18,6), login_hrs decimal(18,6), "
-    "workbook_id bigint, tab_ord int, row_ord bigint, tab_id bigint"
+    "workbook_id bigint, tab_ord int, row_ord bigint, tab_id bigint, cells array<string>, day date"
 )
+QUARANTINE_SCHEMA = "tab_id bigint, row_ord bigint, reason string, cells array<string>"
 
 
 @dataclass
@@ -80,30 +80,34 @@ class StreamPaths:
         return f"{self.root}/_checkpoint"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (
-        df.repartition(column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The appended rows at ``path`` (none before the first batch)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The fact store with its lineage columns (empty before the first batch)."""
-    try:
-        return spark.read.schema(STORE_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], STORE_SCHEMA)
+def _facts(parts: DataFrame) -> DataFrame:
+    return first_rows(parts, ["city", *MEASURES], ["mobile", "ts", "day"])
 
 
 def read_stream_facts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current facts, with the columns of ``rider_days``."""
-    return read_store(spark, paths.facts).select(*FACT_COLUMNS)
+    return _facts(_read_parts(spark, paths.facts, PART_SCHEMA)).select(*FACT_COLUMNS)
+
 
+def read_stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every row that arrived and is not a fact, once, with the reason: rejected at arrival, or a duplicate."""
+    parts = _read_parts(spark, paths.facts, PART_SCHEMA)
+    key = ["tab_id", "row_ord"]
+    lost = parts.join(_facts(parts).select(*key), key, "left_anti").select(*key, F.lit("duplicate").alias("reason"), "cells")
+    return _read_parts(spark, paths.quarantine, QUARANTINE_SCHEMA).unionByName(lost).distinct()
 
-class FactUpserter:
+
+class BatchWriter:
     """The ``foreachBatch`` function of the streaming clean."""
 
     def __init__(self, yard_tabs: DataFrame, paths: StreamPaths, kpis: bool = False, city_report: bool = False,
@@ -126,62 +130,35 @@ class FactUpserter:
             .when(F.col("ts").isNull(), F.lit("bad_date"))
         )
         rows = rows.withColumn("reason", reason)
-        rejected = rows.where(F.col("reason").isNotNull()).select("tab_id", "row_ord", "reason", "cells").distinct()
-        quarantine_path = f"{self.paths.quarantine}/batch={batch_id}"
-        # The quarantine write is independent of the fact upsert: run it as a concurrent job.
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            pending = pool.submit(lambda: rejected.write.mode("overwrite").parquet(quarantine_path))
-            self._fold(spark, rows, batch_id)
-            pending.result()
-
-    def _fold(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        """Deduplicate the batch rows and upsert the winners into the store."""
-        candidates = rows.where(F.col("reason").isNull()).select(
-            "tab_id",
-            "row_ord",
-            "workbook_id",
-            "tab_ord",
-            "city",
+        rejected = rows.where(F.col("reason").isNotNull()).select("tab_id", "row_ord", "reason", "cells")
+        parsed = rows.where(F.col("reason").isNull()).select(
             "ts",
+            F.to_date("ts").alias("day"),
+            "city",
             cell_at("p_mobile").alias("mobile"),
             *[coerce_number(cell_at(f"p_{m}", missing_as_empty=False)).alias(m) for m in MEASURES],
+            *ORDER_KEY,
+            "cells",
         )
-        fresh = first_rows(candidates, ["city", *MEASURES]).select(
-            "ts", F.to_date("ts").alias("day"), "city", "mobile", *MEASURES, *ORDER_KEY
-        )
-        # Everything below reads the batch winners several times; a lost
-        # executor recomputes them from the batch's own input files.
-        fresh = fresh.persist()
-        try:
-            self._upsert(spark, fresh, batch_id)
-        finally:
-            fresh.unpersist()
-
-    def _upsert(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
-        touched = fresh.select("day").distinct()
-
-        stored = read_store(spark, self.paths.facts).join(touched, "day", "left_semi")
-        merged = first_rows(stored.unionByName(fresh), ["day", "city", *MEASURES]).select(*STORE_COLUMNS)
-        staged = scratch_path(spark, f"stream_merge_{batch_id}")
-        merged.write.partitionBy("day").parquet(staged)
-        _overwrite_partitions(spark.read.schema(STORE_SCHEMA).parquet(staged), self.paths.facts, "day")
-
+        # The two tables are independent: write them as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            pending = pool.submit(rejected.write.mode("append").parquet, self.paths.quarantine)
+            parsed.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(self.paths.facts)
+            pending.result()
         if self.kpis or self.city_report:
-            facts = read_store(spark, self.paths.facts).select(*FACT_COLUMNS)
-            if self.kpis:
-                day_facts = facts.join(touched, "day", "left_semi")
-                _overwrite_partitions(scope_kpis_for_days(day_facts, touched), self.paths.daily_kpis, "day")
-            if self.city_report:
-                n = self.window_days
-                dates = touched.select(
-                    F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), n))).alias("report_date")
-                ).distinct()
-                needed = dates.select(
-                    F.explode(F.sequence(F.date_sub("report_date", n), F.col("report_date"))).alias("day")
-                ).distinct()
-                model = ReportModel(facts.join(needed, "day", "left_semi"), n, report_dates=dates)
-                report = model.city_report.join(dates, "report_date", "left_semi")
-                _overwrite_partitions(report, self.paths.city_report, "report_date")
+            self._write_tables(spark, parsed.select("day").distinct())
+
+    def _write_tables(self, spark: SparkSession, touched: DataFrame) -> None:
+        """Write the KPIs and city reports that the ``touched`` days change."""
+        facts = read_stream_facts(spark, self.paths)
+        if self.kpis:
+            day_facts = facts.join(touched, "day", "left_semi")
+            write_version(scope_kpis_for_days(day_facts, touched), self.paths.daily_kpis, "day", touched)
+        if self.city_report:
+            n = self.window_days
+            dates = touched.select(F.explode(F.sequence("day", F.date_add("day", n - 1))).alias("report_date")).distinct()
+            model = ReportModel(facts_for_dates(facts, dates, n), n, report_dates=dates)
+            write_version(model.city_report, self.paths.city_report, "report_date", dates)
 
 
 def start_clean_stream(
@@ -207,7 +184,7 @@ def start_clean_stream(
         .parquet(landing_dir)
     )
     writer = (
-        source.writeStream.foreachBatch(FactUpserter(yard_tabs, paths, kpis, city_report))
+        source.writeStream.foreachBatch(BatchWriter(yard_tabs, paths, kpis, city_report))
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -216,7 +193,7 @@ def start_clean_stream(
 
 def read_stream_kpis(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The streamed daily KPIs, with zero fleet rows for span days that never received a row."""
-    table = spark.read.parquet(paths.daily_kpis).select("day", "scope", "is_total", *KPI_NAMES)
+    table = read_version(spark, paths.daily_kpis).select("day", "scope", "is_total", *KPI_NAMES)
     facts = read_stream_facts(spark, paths)
     spine = facts.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("day")
@@ -235,6 +212,6 @@ def read_stream_city_report(spark: SparkSession, paths: StreamPaths) -> DataFram
     """The streamed city report, for report dates within the span of the facts."""
     facts = read_stream_facts(spark, paths)
     bounds = facts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    table = spark.read.parquet(paths.city_report)
+    table = read_version(spark, paths.city_report)
     spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("report_date"))
     return table.join(spine, "report_date", "left_semi").select(*CITY_REPORT_COLUMNS)

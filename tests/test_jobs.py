@@ -6,43 +6,64 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import cleaning
 from fleetpulse.operators.model import ReportModel
-from fleetpulse.operators.store import read_facts_table, read_report_table
 from fleetpulse.plans.backfill import run_backfill
 from fleetpulse.plans.clean import run_clean
 from fleetpulse.plans.report import report_date_range, run_daily_report, run_report
-from fleetpulse.sources.tables import read_table
-from fleetpulse.storage import scratch_path
+from fleetpulse.sources.tables import FACT_COLUMNS, read_table
+from fleetpulse.storage import read_version, scratch_path
+from fleetpulse.streaming.clean_stream import TAB_ROWS_SCHEMA
+
+TAB_SCHEMA = "tab_id bigint, workbook_id bigint, tab_ord int, title string, header array<string>"
 
 
 def test_clean_job_outputs_match_operators(spark, odd_dir):
     yt, tr = read_table(spark, odd_dir, "yard_tabs"), read_table(spark, odd_dir, "tab_rows")
     paths = run_clean(spark, odd_dir, scratch_path(spark, "t_clean"))
-    assert sorted(read_facts_table(spark, paths.facts).collect()) == sorted(cleaning.clean_rider_days(yt, tr).collect())
-    quarantine = spark.read.parquet(paths.quarantine)
+    assert sorted(read_version(spark, paths.facts).select(*FACT_COLUMNS).collect()) == sorted(cleaning.clean_rider_days(yt, tr).collect())
+    quarantine = read_version(spark, paths.quarantine)
     assert sorted(quarantine.collect()) == sorted(cleaning.quarantine_bad_rows(yt, tr).collect())
-    audit = spark.read.parquet(paths.load_audit)
+    audit = read_version(spark, paths.load_audit)
     assert sorted(audit.collect(), key=repr) == sorted(cleaning.load_audit(yt, tr).collect(), key=repr)
-    checks = spark.read.parquet(paths.tab_checks)
+    checks = read_version(spark, paths.tab_checks)
     assert checks.count() == yt.count()
 
 
+def test_rerun_drops_facts_that_left_the_export(spark):
+    # Made-up export of one tab; between the runs one row gets another date.
+    export, out = scratch_path(spark, "t_export"), scratch_path(spark, "t_redated")
+
+    def clean(second_date):
+        folder = f"{export}/{second_date}"
+        tabs = [(1, 1, 1, "yard ops blr", ["DATE", "Mobile", "GMV"])]
+        rows = [(1, 1, ["2025-03-01", "r1", "5"], None), (1, 2, [second_date, "r2", "7"], None)]
+        spark.createDataFrame(tabs, TAB_SCHEMA).write.parquet(f"{folder}/yard_tabs.parquet")
+        spark.createDataFrame(rows, TAB_ROWS_SCHEMA).write.parquet(f"{folder}/tab_rows.parquet")
+        return run_clean(spark, folder, out)
+
+    clean("2025-03-02")
+    paths = clean("2025-03-03")
+    facts = read_version(spark, paths.facts)
+    assert sorted((str(r["day"]), r["mobile"]) for r in facts.collect()) == [("2025-03-01", "r1"), ("2025-03-03", "r2")]
+    assert {(r["rows_loaded"], r["rows_clean"]) for r in read_version(spark, paths.load_audit).collect()} == {(2, 2)}
+
+
 def test_daily_report_and_partial_rerun(spark, sample_dir):
     out = scratch_path(spark, "t_daily")
     fleet = run_daily_report(spark, sample_dir, out)
     yt, tr = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
     facts = cleaning.clean_rider_days(yt, tr)
     assert sorted(fleet.collect()) == sorted(ReportModel(facts).kpi_changes.collect())
-    before = read_report_table(spark, f"{out}/report/city_report").collect()
+    before = read_version(spark, f"{out}/report/city_report").collect()
     # Rerun two dates from facts without their last day: those dates change, others stay.
     last = facts.agg(F.max("day")).first()[0]
     start = (last - dt.timedelta(days=1)).isoformat()
     trimmed = facts.where(F.col("day") < F.lit(last))
     run_report(trimmed, f"{out}/report", report_date_range(spark, start, last.isoformat()))
-    after = read_report_table(spark, f"{out}/report/city_report")
+    after = read_version(spark, f"{out}/report/city_report")
     keep = [r for r in before if r["report_date"] < dt.date.fromisoformat(start)]
     assert sorted(after.where(F.col("report_date") < F.lit(start)).collect()) == sorted(keep)
     assert after.where(F.col("report_date") == F.lit(last)).count() == 0
-    kpis = read_report_table(spark, f"{out}/report/kpi_changes")
+    kpis = read_version(spark, f"{out}/report/kpi_changes")
     assert kpis.where(F.col("report_date") == F.lit(last)).first()["earnings"] == 0
 
 
@@ -51,7 +72,7 @@ def test_backfill_resumes(spark, golden):
     first = run_backfill(golden, out, chunk_days=3)
     assert len(first) == 3
     assert run_backfill(golden, out, chunk_days=3) == []
-    table = read_report_table(spark, f"{out}/city_report")
+    table = read_version(spark, f"{out}/city_report")
     assert sorted(table.select(*ReportModel(golden).city_report.columns).collect()) == sorted(
         ReportModel(golden).city_report.collect()
     )
@@ -64,9 +85,9 @@ def test_command_line_runs_one_date(spark, sample_dir):
 
     out = scratch_path(spark, "t_cli")
     assert main(["--export", sample_dir, "--out", out, "--date", "2025-3-7"], spark) == "2025-03-07"
-    kpis = read_report_table(spark, f"{out}/report/kpi_changes")
+    kpis = read_version(spark, f"{out}/report/kpi_changes")
     assert [r["report_date"] for r in kpis.collect()] == [dt.date(2025, 3, 7)]
-    cities = read_report_table(spark, f"{out}/report/city_report")
+    cities = read_version(spark, f"{out}/report/city_report")
     assert {r["report_date"] for r in cities.collect()} == {dt.date(2025, 3, 7)}
     with pytest.raises(ValueError):
         main(["--export", sample_dir, "--out", out, "--date", "07-03-2025"], spark)

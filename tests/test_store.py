@@ -3,12 +3,14 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetpulse.operators import store
 from fleetpulse.operators.model import ReportModel
 from fleetpulse.sources.tables import FACT_COLUMNS
-from fleetpulse.storage import scratch_path
+from fleetpulse.storage import read_version, scratch_path, write_version
 from tests.conftest import golden_facts
 
 
@@ -51,49 +53,68 @@ def test_affected_dates_brute_force(spark, golden):
 
 def test_refresh_equals_full_recompute(spark, golden):
     fresh = fresh_batch(spark)
-    refreshed = store.refresh_reports(golden, fresh)
-    dates = store.affected_report_dates(golden, fresh).select("report_date")
-    full = ReportModel(store.merge_facts(golden, fresh)).city_report.join(dates, "report_date", "left_semi")
+    merged = store.merge_facts(golden, fresh)
+    dates = store.affected_report_dates(golden, fresh)
+    refreshed = store.refresh_reports(merged, dates)
+    full = ReportModel(merged).city_report.join(dates, "report_date", "left_semi")
     assert sorted(refreshed.collect()) == sorted(full.collect())
     assert refreshed.count() > 0
 
 
+def files(spark, path):
+    return {r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(path).select("path").collect()}
+
+
 def test_report_table_rerun_replaces_exactly_its_dates(spark, golden):
     path = scratch_path(spark, "t_report")
     report = ReportModel(golden).city_report
-    all_dates = ReportModel(golden).spine
-    store.write_report_table(report, path, all_dates)
-    first = store.read_report_table(spark, path, report.schema)
-    assert sorted(first.select(*report.columns).collect()) == sorted(report.collect())
+    write_version(report, path, "report_date", ReportModel(golden).spine)
+    assert sorted(read_version(spark, path).collect()) == sorted(report.collect())
+    before = files(spark, path)
     # Rerun for 01-09 and 01-10 with facts of 01-10 removed: 01-10 is cleared, 01-09 rewritten.
     rerun_dates = spark.createDataFrame([(dt.date(2024, 1, 9),), (dt.date(2024, 1, 10),)], "report_date date")
     trimmed = ReportModel(golden.where(F.col("day") < "2024-01-10")).city_report
-    store.write_report_table(trimmed, path, rerun_dates)
-    second = store.read_report_table(spark, path, report.schema)
-    dates = {r["report_date"] for r in second.collect()}
-    assert dt.date(2024, 1, 10) not in dates and dt.date(2024, 1, 9) in dates
-    kept = report.where("report_date < DATE'2024-01-09'")
-    assert sorted(second.where("report_date < DATE'2024-01-09'").select(*report.columns).collect()) == sorted(kept.collect())
+    write_version(trimmed, path, "report_date", rerun_dates)
+    second = read_version(spark, path)
+    want = report.where("report_date < DATE'2024-01-09'").union(trimmed.where("report_date = DATE'2024-01-09'"))
+    assert sorted(second.collect()) == sorted(want.collect())
+    new = files(spark, path) - before
+    assert before < files(spark, path) and all("report_date=2024-01-09" in name for name in new)
     # Writing the same again gives the same table.
-    store.write_report_table(trimmed, path, rerun_dates)
-    third = store.read_report_table(spark, path, report.schema)
-    assert sorted(third.collect()) == sorted(second.collect())
+    write_version(trimmed, path, "report_date", rerun_dates)
+    assert sorted(read_version(spark, path).collect()) == sorted(second.collect())
+
+
+def test_write_stopped_before_its_commit_leaves_the_table(spark, golden, monkeypatch):
+    path = scratch_path(spark, "t_stopped")
+    write_version(golden, path, "day")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(StructType, "json", stop)  # called after the rows are written, before the commit
+        write_version(golden.limit(1), path, "day")
+    assert keyed(read_version(spark, path)) == keyed(golden)
+    write_version(golden.where("city = 'chennai'"), path, "day")
+    assert {r["city"] for r in read_version(spark, path).collect()} == {"chennai"}
+
+
+def test_tables_without_rows_keep_their_columns(spark, golden):
+    path = scratch_path(spark, "t_empty")
+    assert read_version(spark, path) is None
+    write_version(golden.where("false"), path, "day")
+    assert read_version(spark, path).schema == golden.schema
+    assert read_version(spark, path).count() == 0
 
 
-def test_merge_into_store_rewrites_only_touched_days(spark, golden):
+def test_merge_into_store_writes_only_touched_days(spark, golden):
     path = scratch_path(spark, "t_store")
-    store.write_facts(golden, path)
-    before = {r["day"]: r["n"] for r in spark.read.parquet(path).groupBy("day").agg(F.count("*").alias("n")).collect()}
     fresh = fresh_batch(spark)
-    store.merge_into_store(spark, path, fresh)
-    merged = store.read_facts_table(spark, path)
-    assert keyed(merged) == keyed(store.merge_facts(golden, fresh))
-    after = {r["day"]: r["n"] for r in merged.groupBy("day").agg(F.count("*").alias("n")).collect()}
-    assert after[dt.date(2024, 1, 3)] == before[dt.date(2024, 1, 3)] + 1
-    assert after[dt.date(2024, 1, 4)] == before[dt.date(2024, 1, 4)]
+    merged = store.merge_into_store(golden, fresh, path)
+    expected = keyed(store.merge_facts(golden, fresh))
+    assert keyed(merged) == expected
+    assert {r["day"] for r in read_version(spark, path).collect()} == {r["day"] for r in fresh.collect()}
     # A rerun after a failure changes nothing.
-    expected = keyed(merged)
-    store.merge_into_store(spark, path, fresh)
-    rerun = store.read_facts_table(spark, path)
-    assert keyed(rerun) == expected
-    assert rerun.where(F.col("mobile") == "r1").where(F.col("day") == "2024-01-10").first()["gmv"] == Decimal("1600")
+    assert keyed(store.merge_into_store(golden, fresh, path)) == expected
+    assert merged.where("mobile = 'r1' and day = '2024-01-10'").first()["gmv"] == Decimal("1600")

@@ -1,12 +1,13 @@
 """The streaming fold is order-independent and idempotent, batch by batch."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.cleaning import clean_rider_days
+from fleetpulse.operators.cleaning import clean_rider_days, quarantine_bad_rows
 from fleetpulse.operators.kpis import daily_scope_kpis
 from fleetpulse.sources.tables import read_table
 from fleetpulse.storage import scratch_path
-from fleetpulse.streaming.clean_stream import FactUpserter, StreamPaths, read_stream_facts, read_stream_kpis
+from fleetpulse.streaming.clean_stream import BatchWriter, StreamPaths, read_stream_facts, read_stream_kpis, read_stream_quarantine
 
 
 def test_batches_out_of_order_and_replayed(spark, odd_dir):
@@ -18,10 +19,30 @@ def test_batches_out_of_order_and_replayed(spark, odd_dir):
     middle = tr.where((F.col("synced_at") >= F.lit(cut1)) & (F.col("synced_at") < F.lit(cut2)))
     late = tr.where(F.col("synced_at") >= F.lit(cut2))
     paths = StreamPaths(scratch_path(spark, "t_batches"))
-    fold = FactUpserter(yt, paths, kpis=True)
+    fold = BatchWriter(yt, paths, kpis=True)
     # Late rows first, then the rest; the middle batch is delivered twice (a replay after a failure).
     for batch_id, batch in enumerate([late, middle, early, middle]):
         fold(batch, batch_id)
     facts = clean_rider_days(yt, tr)
     assert sorted(read_stream_facts(spark, paths).collect()) == sorted(facts.collect())
     assert sorted(read_stream_kpis(spark, paths).collect()) == sorted(daily_scope_kpis(facts).collect())
+    assert sorted(read_stream_quarantine(spark, paths).collect()) == sorted(quarantine_bad_rows(yt, tr).collect())
+
+
+def test_batch_stopped_midway_runs_again(spark, odd_dir, monkeypatch):
+    yt, tr = read_table(spark, odd_dir, "yard_tabs"), read_table(spark, odd_dir, "tab_rows")
+    paths = StreamPaths(scratch_path(spark, "t_stopped"))
+    write = BatchWriter(yt, paths, kpis=True)
+    write(tr.where("row_ord % 2 = 0"), 0)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # The rows are stored, the tables made from them are not.
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(BatchWriter, "_write_tables", stop)
+        write(tr.where("row_ord % 2 = 1"), 1)
+    BatchWriter(yt, paths, kpis=True)(tr.where("row_ord % 2 = 1"), 1)
+    facts = clean_rider_days(yt, tr)
+    assert sorted(read_stream_facts(spark, paths).collect()) == sorted(facts.collect())
+    assert sorted(read_stream_kpis(spark, paths).collect()) == sorted(daily_scope_kpis(facts).collect())
