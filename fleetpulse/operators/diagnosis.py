@@ -311,8 +311,8 @@ def with_actions(scopes: DataFrame) -> DataFrame:
             F.col("action") == "utilisation",
             F.concat(F.lit("Raise orders per active rider to unlock about "), amount_text, F.lit(".")),
         )
-        .when(F.col("action") == "demand", F.lit("Keep supply available at peak hours to capture the extra demand."))
-        .otherwise(F.concat(F.lit("Tune supply allocation across zones to unlock about "), amount_text, F.lit(".")))
+        .when(F.col("action") == "demand", F.lit("Orders are growing: get more riders online for the busiest hours."))
+        .otherwise(F.concat(F.lit("Move idle riders to zones with waiting orders; about "), amount_text, F.lit(" is at stake.")))
     )
     return out.withColumn("action_text", text)
 
@@ -376,15 +376,14 @@ def with_narrative(scopes: DataFrame) -> DataFrame:
         F.when(F.col("orders_up"), F.lit("up")).otherwise(F.lit("down")),
         F.lit(" by "),
         bold(grouped_int(F.col("orders_amount"))),
-        F.when(F.col("revenue_helped"), F.lit(", which helps revenue.")).otherwise(
-            F.lit(", which puts pressure on revenue.")
+        F.when(F.col("revenue_helped"), F.lit(" on a day with higher earnings.")).otherwise(
+            F.lit(" on a day without higher earnings.")
         ),
     )
     trend_text = F.concat(
+        F.lit("Seven-day earnings of "),
         label,
-        F.lit(" earnings are trending "),
-        F.when(F.col("trend_up"), F.lit("upward")).otherwise(F.lit("downward")),
-        F.lit(" over the last seven days."),
+        F.when(F.col("trend_up"), F.lit(" held or grew.")).otherwise(F.lit(" shrank.")),
     )
     return out.select(
         "*",

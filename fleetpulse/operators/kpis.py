@@ -34,7 +34,8 @@ def _m(name: str) -> Column:
 
 def rider_day_totals(facts: DataFrame, keys: Sequence[str] = ("day", "city", "mobile")) -> DataFrame:
     """One row per (day, city, mobile): measure sums, row count and whether gmv > 0 anywhere."""
-    return facts.groupBy(*keys).agg(
+    # Joins with a list of days need this filter; stated here, every branch has it and shares one shuffle.
+    return facts.where("day is not null").groupBy(*keys).agg(
         F.sum(_m("gmv")).alias("G"),
         F.sum(_m("accepted_pings")).alias("A"),
         F.sum(_m("net_orders")).alias("N"),

@@ -70,7 +70,7 @@ APPROX_RSD = 0.01
 
 
 def _approx_scope_totals(facts: DataFrame, rsd: float) -> DataFrame:
-    """Per (day, scope): exact sums and HyperLogLog++ estimates of T and V."""
+    """Per (day, scope): exact sums and HyperLogLog++ estimates of T and V, fleet and cities in one pass."""
     exprs = [
         F.sum(_m("gmv")).cast("decimal(28,6)").alias("G"),
         F.sum(_m("accepted_pings")).cast("decimal(28,6)").alias("A"),
@@ -78,14 +78,13 @@ def _approx_scope_totals(facts: DataFrame, rsd: float) -> DataFrame:
         F.approx_count_distinct("mobile", rsd).alias("T"),
         F.approx_count_distinct(F.when(F.col("gmv") > 0, F.col("mobile")), rsd).alias("V"),
     ]
-    fleet = day_spine(facts).join(facts.groupBy("day").agg(*exprs), "day", "left").fillna(
-        {"G": 0, "A": 0, "N": 0, "T": 0, "V": 0}
-    )
-    fleet = fleet.select("day", F.lit(FLEET_SCOPE).alias("scope"), F.lit(True).alias("is_total"), "G", "A", "N", "T", "V")
-    cities = facts.groupBy("day", "city").agg(*exprs).select(
-        "day", F.col("city").alias("scope"), F.lit(False).alias("is_total"), "G", "A", "N", "T", "V"
-    )
-    return fleet.unionByName(cities)
+    is_total = F.grouping("city") == 1
+    scopes = facts.groupingSets([["day"], ["day", "city"]], "day", "city").agg(*exprs, is_total.alias("is_total"))
+    scope = F.when(F.col("is_total"), F.lit(FLEET_SCOPE)).otherwise(F.col("city"))
+    totals = scopes.select("day", scope.alias("scope"), "is_total", "G", "A", "N", "T", "V")
+    empty_days = day_spine(facts).join(facts.select("day").distinct(), "day", "left_anti")
+    zeros = [F.lit(0).cast(totals.schema[c].dataType).alias(c) for c in ("G", "A", "N", "T", "V")]
+    return totals.unionByName(empty_days.select("day", F.lit(FLEET_SCOPE).alias("scope"), F.lit(True).alias("is_total"), *zeros))
 
 
 def approx_active_riders(facts: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:

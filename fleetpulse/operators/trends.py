@@ -42,7 +42,9 @@ def trend_from_city_totals(city_totals: DataFrame, spine: DataFrame, n: int = WI
 
 def earnings_trend(facts: DataFrame, n: int = WINDOW_DAYS) -> DataFrame:
     """GMV per (report date, day, city) over ``[D - n + 1, D]``, keeping only sums above 0."""
-    return trend_from_city_totals(city_day_totals(facts), day_spine(facts, "report_date"), n).select(
+    # Riders do not matter here: one sum per (day, city), combined before the shuffle.
+    totals = facts.groupBy("day", "city").agg(F.sum(F.coalesce("gmv", F.lit(0))).cast("decimal(28,6)").alias("G"))
+    return trend_from_city_totals(totals, day_spine(facts, "report_date"), n).select(
         "report_date", "day", "city", "earnings"
     )
 

@@ -109,11 +109,11 @@ def arrival_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- KPIs ---------------------------------------------------------------------
 def daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).daily_kpis
+    return kpis.daily_kpis(read_facts(spark, base_dir))
 
 
 def kpi_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).kpi_changes
+    return kpis.kpi_changes(read_facts(spark, base_dir))
 
 
 def city_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,11 +163,11 @@ def scope_slice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- trends and city report -------------------------------------------------------
 def earnings_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).earnings_trend
+    return trends.earnings_trend(read_facts(spark, base_dir))
 
 
 def trend_with_total(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).trend_with_total
+    return trends.trend_with_total(read_facts(spark, base_dir))
 
 
 def trend_context(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def trend_extrema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _chain(spark, base_dir).trend_series
+    return trends.trend_series(read_facts(spark, base_dir))
 
 
 def city_supply_earnings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -162,3 +162,17 @@ def test_arrival_delays_do_not_depend_on_the_time_zone(spark, sample_dir):
         assert sorted(map(tuple, cleaning.arrival_delay_profile(tabs, rows).collect())) == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_header_layouts_count_tabs_and_rows(spark):
+    # Made-up tabs: two share a layout, one of them is not routed to a city.
+    tabs = spark.createDataFrame(
+        [(1, 1, 1, "yard ops blr", [" DATE", "Mobile"]), (2, 1, 2, "notes", ["DATE", "Mobile "]), (3, 1, 3, "yard ops hyd", ["DATE", ""])],
+        "tab_id bigint, workbook_id bigint, tab_ord int, title string, header array<string>",
+    )
+    rows = spark.createDataFrame(
+        [(1, 1, ["a"], None), (1, 1, ["a"], None), (1, 2, ["b"], None), (2, 1, ["c"], None)],
+        "tab_id bigint, row_ord bigint, cells array<string>, synced_at timestamp_ntz",
+    )
+    got = {tuple(r["layout"]): (r["tabs"], r["routed_tabs"], r["rows"], r["has_required"]) for r in cleaning.header_layouts(tabs, rows).collect()}
+    assert got == {("DATE", "Mobile"): (2, 1, 3, False), ("DATE", "col_1"): (1, 1, 0, False)}

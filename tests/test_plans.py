@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetpulse.operators import cleaning, diagnosis, kpis, presentation, slices
+from fleetpulse.operators import cleaning, diagnosis, kpis, presentation, slices, trends
 from fleetpulse.operators.model import ReportModel
 from fleetpulse.sources.tables import read_facts, read_table
 
@@ -68,3 +68,17 @@ def test_plan_size_does_not_grow_with_dates(spark, golden):
         short_plan, long_plan = plan_of(build(golden)), plan_of(build(longer))
         assert short_plan.count("Exchange") == long_plan.count("Exchange")
         assert short_plan.count("Window") == long_plan.count("Window")
+
+
+def test_trends_do_not_read_riders(spark, sample_dir):
+    assert "mobile" not in plan_of(trends.trend_series(read_facts(spark, sample_dir)))
+
+
+def test_scope_kpis_shuffle_the_facts_once(spark, sample_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows which shuffles are shared
+    try:
+        plan = plan_of(kpis.daily_scope_kpis(read_facts(spark, sample_dir)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    by_rider = [line for line in plan.splitlines() if "Exchange hashpartitioning(day" in line and "city" in line and "mobile" in line]
+    assert len([line for line in by_rider if "ReusedExchange" not in line]) == 1

@@ -108,3 +108,14 @@ def test_slices(facts):
     assert window.columns == ["report_date", *FACT_COLUMNS]
     assert window.where("day > report_date OR day < date_sub(report_date, 6)").count() == 0
     assert lo <= window.agg({"report_date": "min"}).first()[0]
+
+
+def test_approximate_kpis_have_exact_sums(facts):
+    df, _ = facts
+    exact = {(r["day"], r["scope"], r["is_total"]): r for r in kpis.daily_scope_kpis(df).collect()}
+    rows = quality.approx_daily_kpis(df).collect()
+    assert len(rows) == len(exact)
+    for r in rows:
+        e = exact[r["day"], r["scope"], r["is_total"]]
+        assert all(r[c] == e[c] for c in ("earnings", "completion", "orders", "missed"))
+        assert abs(r["active_riders"] - e["active_riders"]) <= max(1, 0.05 * e["active_riders"])
