@@ -4,12 +4,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fleetpulse.operators import cleaning
+from fleetpulse.operators import cleaning, diagnosis, store
 from fleetpulse.operators.model import ReportModel
+from fleetpulse.plans import jobs
 from fleetpulse.plans.backfill import run_backfill
-from fleetpulse.plans.clean import run_clean
+from fleetpulse.plans.clean import clean_facts, run_clean
 from fleetpulse.plans.report import report_date_range, run_daily_report, run_report
-from fleetpulse.sources.tables import FACT_COLUMNS, read_table
+from fleetpulse.sources.tables import FACT_COLUMNS, read_facts, read_table
 from fleetpulse.storage import read_version, scratch_path
 from fleetpulse.streaming.clean_stream import TAB_ROWS_SCHEMA
 
@@ -91,3 +92,30 @@ def test_command_line_runs_one_date(spark, sample_dir):
     assert {r["report_date"] for r in cities.collect()} == {dt.date(2025, 3, 7)}
     with pytest.raises(ValueError):
         main(["--export", sample_dir, "--out", out, "--date", "07-03-2025"], spark)
+
+
+def test_merge_and_refresh_jobs_equal_full_recomputation(spark, odd_dir):
+    stored, fresh = read_facts(spark, odd_dir), clean_facts(spark, odd_dir).cache()
+    merged = store.merge_facts(stored, fresh).cache()
+    assert sorted(jobs.merge_rider_days(spark, odd_dir).collect(), key=repr) == sorted(merged.collect(), key=repr)
+    dates = store.affected_report_dates(stored, fresh).select("report_date")
+    want = ReportModel(merged).city_report.join(dates, "report_date", "left_semi")
+    refreshed = jobs.refresh_reports(spark, odd_dir)
+    assert refreshed.columns == want.columns
+    assert sorted(refreshed.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_backfill_job_equals_the_diagnoses_of_all_dates(spark, sample_dir):
+    want = diagnosis.backfill_reports(ReportModel(read_facts(spark, sample_dir)))
+    got = jobs.backfill_reports(spark, sample_dir)
+    assert got.columns == want.columns
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_cleaning_jobs_return_what_they_wrote(spark, sample_dir):
+    export = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
+    for job in ("clean_rider_days", "quarantine_bad_rows", "validate_tab_headers"):
+        got, want = getattr(jobs, job)(spark, sample_dir), getattr(cleaning, job)(*export)
+        assert got.columns == want.columns
+        assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+        assert any("/version=" in name for name in got.inputFiles())
