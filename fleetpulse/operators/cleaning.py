@@ -19,21 +19,30 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.parsing import coerce_number, parse_date
 from fleetpulse.sources.tables import MEASURES
-from fleetpulse.sources.tabs import REPORT_FIELDS, REQUIRED_FIELDS, cell_at, loadable_rows, tab_catalog
+from fleetpulse.sources.tabs import REQUIRED_FIELDS, cell_at, loadable_rows, tab_catalog
 
 ORDER_KEY = ["workbook_id", "tab_ord", "row_ord", "tab_id"]
-RAW_FIELDS = [c for c, _ in REPORT_FIELDS]
+# What deduplication needs besides a row's key and date.
+DEDUP_FIELDS = ["mobile", "workbook_id", "tab_ord"]
 
 
-def parsed_rows(yard_tabs: DataFrame, tab_rows: DataFrame, distinct: bool = True, keep_bad_dates: bool = False) -> DataFrame:
+def parsed_rows(
+    yard_tabs: DataFrame,
+    tab_rows: DataFrame,
+    distinct: bool = True,
+    keep_bad_dates: bool = False,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Loadable rows with ``ts`` and ``day`` parsed from DATE; rows that do not parse are dropped.
 
     ``keep_bad_dates`` keeps them with a null ``ts``. A filter on the parsed
     value is pushed below the projection by the optimizer and would evaluate
     the parser twice per row, so the clean path keeps bad dates through its
     aggregation and drops the one null-``ts`` group per rider afterwards.
+    ``columns`` limits the result to these, the row's key and its date.
     """
-    rows = loadable_rows(yard_tabs, tab_rows, distinct).withColumn("ts", parse_date(F.col("date_text")))
+    fields = None if columns is None else ["date_text", *columns]
+    rows = loadable_rows(yard_tabs, tab_rows, distinct, columns=fields).withColumn("ts", parse_date(F.col("date_text")))
     if not keep_bad_dates:
         rows = rows.where(F.col("ts").isNotNull())
     return rows.withColumn("day", F.to_date("ts"))
@@ -41,20 +50,18 @@ def parsed_rows(yard_tabs: DataFrame, tab_rows: DataFrame, distinct: bool = True
 
 def parse_dates(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """DATE of every loadable row as ``ts`` and ``day``; rows that do not parse are dropped."""
-    return parsed_rows(yard_tabs, tab_rows).select("tab_id", "row_ord", "date_text", "ts", "day")
+    return parsed_rows(yard_tabs, tab_rows, columns=[]).select("tab_id", "row_ord", "date_text", "ts", "day")
 
 
 def coerce_measures(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """The eight measures of every loadable row as ``decimal(18,6)``; unreadable or absent is 0."""
-    rows = loadable_rows(yard_tabs, tab_rows)
+    rows = loadable_rows(yard_tabs, tab_rows, columns=MEASURES)
     return rows.select("tab_id", "row_ord", *[coerce_number(F.col(m)).alias(m) for m in MEASURES])
 
 
 def project_columns(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """Allow-listed report fields of every loadable row, as raw text (null when the tab lacks one)."""
-    return loadable_rows(yard_tabs, tab_rows).select(
-        "tab_id", "row_ord", "date_text", "city", "mobile", *MEASURES
-    )
+    return loadable_rows(yard_tabs, tab_rows, columns=["date_text", "city", "mobile", *MEASURES])
 
 
 def first_rows(rows: DataFrame, payload: list[str], keys: Sequence[str] = ("mobile", "ts")) -> DataFrame:
@@ -70,7 +77,7 @@ def first_rows(rows: DataFrame, payload: list[str], keys: Sequence[str] = ("mobi
 
 def dedup_rider_day(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """One row per (mobile, ts): the first by workbook, tab and row order, and how many rows shared it."""
-    return first_rows(parsed_rows(yard_tabs, tab_rows), []).select("tab_id", "row_ord", "mobile", "ts", "copies")
+    return first_rows(parsed_rows(yard_tabs, tab_rows, columns=DEDUP_FIELDS), []).select("tab_id", "row_ord", "mobile", "ts", "copies")
 
 
 def facts_from_rows(rows: DataFrame) -> DataFrame:
@@ -151,7 +158,7 @@ def quarantine_bad_rows(yard_tabs: DataFrame, tab_rows: DataFrame, winners: Data
 
 def duplicate_conflicts(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """Every (mobile, ts) entered more than once: the kept row, copies, cities and whether values differ."""
-    rows = parsed_rows(yard_tabs, tab_rows).select(
+    rows = parsed_rows(yard_tabs, tab_rows, columns=[*DEDUP_FIELDS, "city", *MEASURES]).select(
         "mobile", "ts", "city", *ORDER_KEY, *[coerce_number(F.col(m)).alias(m) for m in MEASURES]
     )
     differs = None
@@ -182,7 +189,7 @@ def load_audit(yard_tabs: DataFrame, tab_rows: DataFrame, winners: DataFrame | N
     with lineage) saves recomputing the deduplication.
     """
     tabs = tab_catalog(yard_tabs).where("loadable").select("tab_id", "title", "city")
-    parsed = parsed_rows(yard_tabs, tab_rows)
+    parsed = parsed_rows(yard_tabs, tab_rows, columns=DEDUP_FIELDS)
     loaded = parsed.groupBy("tab_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     # Without given winners, take them from the same distinct rows as
     # ``loaded``: both branches then share one scan and shuffle.
@@ -213,7 +220,7 @@ def load_audit(yard_tabs: DataFrame, tab_rows: DataFrame, winners: DataFrame | N
 
 def arrival_delay_profile(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """How late rows reach the export, per activity day and city."""
-    rows = parsed_rows(yard_tabs, tab_rows).select("day", "city", "synced_at")
+    rows = parsed_rows(yard_tabs, tab_rows, columns=["city", "synced_at"])
     day_end = F.date_add("day", 1).cast("timestamp_ntz")
     # Both are local times: their plain difference does not depend on the session's time zone.
     delay = F.col("synced_at").cast("timestamp_ntz") - day_end

@@ -15,11 +15,12 @@ from fleetpulse.functions.rounding import pct_change
 from fleetpulse.operators.cleaning import first_rows
 from fleetpulse.operators.kpis import CHANGED_KPIS, KPI_NAMES, kpi_columns
 from fleetpulse.operators.trends import WINDOW_DAYS
-from fleetpulse.sources.tables import MEASURES
 
 # A run date: 4-digit year, 1- or 2-digit month and day, nothing else.
 RUN_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 MANUAL_MODE = "manual"
+# Measures behind the fleet KPIs.
+REPLAYED = ["gmv", "accepted_pings", "net_orders"]
 
 
 def parse_run_date(text: Column) -> Column:
@@ -87,35 +88,31 @@ def stale_report_runs(report_runs: DataFrame, rows: DataFrame, n: int = WINDOW_D
     """Per resolved run: rows of its window, and those that reached the export after it started.
 
     ``rows`` holds one row per usable parsed tab row with ``day`` and
-    ``synced_at``. Window totals come from per-day counts. Late rows need the
-    row-level arrival time: the run-days table (runs x window days, bounded by
-    the size of the run log, not by the data) is broadcast, and each row is
-    counted against the runs whose window holds its day with a partial
-    aggregation right after the join, so nothing fact-sized is shuffled.
+    ``synced_at``. Rows are counted per day and by how many of the day's runs
+    had started before they arrived; only these counts are joined with the
+    runs, so no row is copied or shuffled.
     """
+
+    def runs_before(time: str) -> Column:
+        return F.size(F.filter("starts", lambda start: start < F.col(time)))
+
     runs = resolved_runs(report_runs, n)
     run_days = run_window_days(report_runs, n)
-    per_day = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    in_window = run_days.join(per_day, "day").groupBy("run_id").agg(F.sum("n").alias("rows_in_window"))
-    late = (
-        rows.select("day", "synced_at")
-        .join(F.broadcast(run_days.select("day", "run_id", "requested_at")), "day")
-        .where(F.col("synced_at") > F.col("requested_at"))
+    starts = run_days.groupBy("day").agg(F.collect_set("requested_at").alias("starts"))
+    arrivals = rows.join(starts, "day").groupBy("day", runs_before("synced_at").alias("arrival")).agg(F.count(F.lit(1)).alias("n"))
+    late = F.col("requested_at").isNotNull() & (F.col("arrival") > F.col("start"))
+    counts = (
+        run_days.join(starts, "day")
+        .select("run_id", "requested_at", "day", runs_before("requested_at").alias("start"))
+        .join(arrivals, "day")
         .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("rows_late"))
+        .agg(F.sum("n").alias("rows_in_window"), F.sum(F.when(late, F.col("n"))).alias("rows_late"))
     )
     return (
         runs.select("run_id", "report_date")
-        .join(in_window, "run_id", "left")
-        .join(late, "run_id", "left")
+        .join(counts, "run_id", "left")
         .fillna({"rows_in_window": 0, "rows_late": 0})
-        .select(
-            "run_id",
-            "report_date",
-            F.col("rows_in_window").cast("bigint").alias("rows_in_window"),
-            F.col("rows_late").cast("bigint").alias("rows_late"),
-            (F.col("rows_late") > 0).alias("stale"),
-        )
+        .select("run_id", "report_date", "rows_in_window", "rows_late", (F.col("rows_late") > 0).alias("stale"))
     )
 
 
@@ -124,21 +121,21 @@ def replay_report_runs(report_runs: DataFrame, rows: DataFrame) -> DataFrame:
 
     ``rows`` are usable parsed tab rows (``parsed_rows``). A run's record
     needs only the days D and D-1, so each row is tagged with the runs for
-    which its day is D or D-1 and it had arrived (broadcast of the bounded
-    run table), then deduplicated per (run, mobile, ts) and aggregated per
-    (run, day) with the fleet formulas.
+    which its day is D or D-1 and it had arrived, then deduplicated per (run,
+    mobile, ts), which drops export copies too, and aggregated per (run, day)
+    with the fleet formulas.
     """
     runs = resolved_runs(report_runs).select("run_id", "report_date", "requested_at")
     run_days = runs.select(
         "run_id", "report_date", "requested_at", F.explode(F.array("report_date", F.date_sub("report_date", 1))).alias("day")
     )
-    seen = rows.join(F.broadcast(run_days), "day").where(F.col("synced_at") <= F.col("requested_at"))
-    firsts = first_rows(seen, ["city", *MEASURES], keys=["run_id", "mobile", "ts"])
+    seen = rows.join(run_days, "day").where(F.col("synced_at") <= F.col("requested_at"))
+    firsts = first_rows(seen, REPLAYED, keys=["run_id", "mobile", "ts"])
     facts = firsts.select(
         "run_id",
         "mobile",
         F.to_date("ts").alias("day"),
-        *[coerce_number(F.col(m)).alias(m) for m in MEASURES],
+        *[coerce_number(F.col(m)).alias(m) for m in REPLAYED],
     )
     per_rider = facts.groupBy("run_id", "day", "mobile").agg(
         F.sum("gmv").alias("G"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import cleaning, diagnosis, kpis, presentation, quality, runs, slices, store, trends
+from fleetpulse.operators import cleaning, diagnosis, kpis, presentation, quality, retention, runs, slices, store, trends
 from fleetpulse.operators.model import ReportModel
 from fleetpulse.plans.backfill import run_backfill
 from fleetpulse.plans.clean import clean_facts, run_clean, run_tab_checks
@@ -148,6 +148,10 @@ def approx_daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.approx_daily_kpis(read_facts(spark, base_dir))
 
 
+def rider_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return retention.rider_retention(read_facts(spark, base_dir))
+
+
 # -- slices -------------------------------------------------------------------
 def trailing_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return slices.trailing_window(read_facts(spark, base_dir))
@@ -317,11 +321,12 @@ def report_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stale_report_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = cleaning.parsed_rows(*_export(spark, base_dir)).select("day", "synced_at")
+    parsed = cleaning.parsed_rows(*_export(spark, base_dir), columns=["synced_at"])
     return runs.stale_report_runs(read_table(spark, base_dir, REPORT_RUNS), parsed)
 
 
 def replay_report_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = cleaning.parsed_rows(*_export(spark, base_dir))
+    # The replay keeps one row per rider and time, so copies need not go first.
+    parsed = cleaning.parsed_rows(*_export(spark, base_dir), distinct=False)
     return runs.replay_report_runs(read_table(spark, base_dir, REPORT_RUNS), parsed)
 

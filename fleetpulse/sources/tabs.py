@@ -177,7 +177,11 @@ def cell_at(pos_col: str, cells: str = "cells", missing_as_empty: bool = True) -
 
 
 def loadable_rows(
-    yard_tabs: DataFrame, tab_rows: DataFrame, distinct: bool = True, keep_cells: bool = False
+    yard_tabs: DataFrame,
+    tab_rows: DataFrame,
+    distinct: bool = True,
+    keep_cells: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows of routed tabs that have DATE and Mobile, with lineage and their report cells.
 
@@ -186,7 +190,8 @@ def loadable_rows(
     (``cells`` can hold remarks of thousands of characters); ``keep_cells``
     keeps the full row. ``distinct`` drops export copies (equal ``tab_id``,
     ``row_ord``, identical in every column). The clean job can skip it: its
-    ``min`` keeps one of the copies anyway.
+    ``min`` keeps one of the copies anyway. ``columns`` are the only ones kept
+    besides these two, so that no others are shuffled to find the copies.
     """
     cat = tab_catalog(yard_tabs).where("loadable")
     rows = tab_rows.select("tab_id", "row_ord", "cells", "synced_at")
@@ -197,6 +202,8 @@ def loadable_rows(
     fields = [cell_at(f"p_{c}").alias(c) for c, _ in REPORT_FIELDS]
     extra = ["cells"] if keep_cells else []
     out = joined.select("tab_id", "workbook_id", "tab_ord", "row_ord", "title", "city", "synced_at", *extra, *fields)
+    if columns is not None:
+        out = out.select("tab_id", "row_ord", *columns)
     # Export copies are identical in every column, so a plain distinct drops
     # them; unlike dropDuplicates on a key subset it is a hash aggregate whose
     # shape does not depend on which columns a consumer reads, so branches of

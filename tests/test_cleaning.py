@@ -129,9 +129,9 @@ def test_project_columns_and_union(export):
     for r in proj[:500]:
         assert r["date_text"] == use[(r["tab_id"], r["row_ord"])]["date_text"]
         assert r["mobile"] == use[(r["tab_id"], r["row_ord"])]["mobile"]
-    union = cleaning.union_tabs(yt, tr)
-    assert union.count() == len(use)
-    assert union.where(F.col("fields")["DATE"].isNull()).count() == 0
+    names = {tab: t["names"] for tab, t in bf.catalog(t_rows).items()}
+    union = {(r["tab_id"], r["row_ord"]): r["fields"] for r in cleaning.union_tabs(yt, tr).collect()}
+    assert union == {key: {name: bf.cell(r, names[key[0]], name) or "" for name in names[key[0]]} for key, r in use.items()}
 
 
 def test_cell_rules_from_examples(spark):
