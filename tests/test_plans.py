@@ -82,3 +82,9 @@ def test_scope_kpis_shuffle_the_facts_once(spark, sample_dir):
         spark.conf.unset("spark.sql.adaptive.enabled")
     by_rider = [line for line in plan.splitlines() if "Exchange hashpartitioning(day" in line and "city" in line and "mobile" in line]
     assert len([line for line in by_rider if "ReusedExchange" not in line]) == 1
+
+
+def test_copies_are_dropped_on_needed_columns_only(spark, sample_dir):
+    plan = plan_of(cleaning.parse_dates(read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")))
+    (shuffle,) = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "date_text" in shuffle and "gmv" not in shuffle and "title" not in shuffle
