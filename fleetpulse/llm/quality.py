@@ -17,7 +17,7 @@ MAX_REPEAT_PERCENT = 30
 # The estimate rests on this share of each group, its most central documents.
 CENTRAL_SHARE = 0.75
 CONCENTRATION_STEPS = 3
-# Groups with fewer documents give no estimate; their documents pass.
+# Groups with fewer documents take the estimate of their language, and such languages that of all documents.
 MIN_GROUP = 10
 # A statistic that hardly varies within a group still gets this standard deviation.
 LEAST_DEVIATION = {"length": 0.08, "symbols": 0.06, "repeats": 0.15}
@@ -78,6 +78,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 GROUP = ["lang", "source"]
+# The groups that estimates are made for, narrowest first.
+LEVELS = [GROUP, ["lang"], []]
 VECTOR = [*LEAST_DEVIATION]
 PAIRS = [(a, b) for k, a in enumerate(VECTOR) for b in VECTOR[k:]]
 
@@ -88,10 +90,17 @@ def _distance() -> Column:
     return sum(parts[1:], parts[0])
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
+def _joined(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Rows with the figures of their group. Those of languages are few and go to every task, so that a common language's rows need not meet in one."""
+    if keys == GROUP:
+        return rows.join(groups, keys, how)
+    return rows.join(F.broadcast(groups), keys or F.lit(True), how)
+
+
+def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Centre and inverse covariance of each group's rows."""
     moments = [F.avg(a).alias(f"centre_{a}") for a in VECTOR] + [F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in PAIRS]
-    groups = rows.groupBy(*GROUP).agg(*moments)
+    groups = rows.groupBy(*keys).agg(*moments)
     a, b, c = VECTOR
     m = {(x, y): F.col(f"{x}_{y}") + (LEAST_DEVIATION[x] ** 2 if x == y else 0) for x, y in PAIRS}
     minors = {
@@ -104,34 +113,37 @@ def _estimate(rows: DataFrame) -> DataFrame:
     }
     determinant = m[a, a] * minors[a, a] + m[a, b] * minors[a, b] + m[a, c] * minors[a, c]
     centres = [f"centre_{x}" for x in VECTOR]
-    return groups.select(*GROUP, *centres, *((minors[x] / determinant).alias(f"inverse_{x[0]}_{x[1]}") for x in PAIRS))
+    return groups.select(*keys, *centres, *((minors[x] / determinant).alias(f"inverse_{x[0]}_{x[1]}") for x in PAIRS))
 
 
-def _with_vectors(statistics: DataFrame) -> DataFrame:
-    """Transformed statistics: word length against the group's median, and the shares of symbols and repeated words."""
-    rows = statistics.withColumn("log_length", F.log(F.try_divide(F.col("word_chars"), F.col("n_words"))))
-    usual = rows.filter("not base_failed").groupBy(*GROUP).agg(F.percentile_approx("log_length", 0.5).alias("usual"), F.count("*").alias("n_group"))
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    """Transformed statistics: word length against the group's median (``usual``), and the shares of symbols and repeated words."""
     own = F.sqrt(F.col("n_words") / (F.col("n_words") + STEADY_WORDS))
     vector = {
         "length": (F.col("log_length") - F.col("usual")) * own,
         "symbols": F.sqrt(F.try_divide(F.col("n_symbols"), F.col("word_chars"))),
         "repeats": F.sqrt(F.try_divide(F.col("n_repeat_words"), F.col("n_words"))),
     }
-    return rows.join(usual, GROUP, "left").withColumns(vector)
+    return rows.withColumns(vector)
 
 
-def _central_estimate(rows: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimate per group, with the factor that makes its distances comparable."""
+def _central_estimate(statistics: DataFrame, keys: list[str]) -> DataFrame:
+    """Minimum-covariance-determinant estimate per group, with its usual word length and the factor that makes its distances comparable."""
+    usual = statistics.groupBy(*keys).agg(F.percentile_approx("log_length", 0.5).alias("usual"), F.count("*").alias("n_group"))
+    if keys:
+        usual = usual.filter(F.col("n_group") >= MIN_GROUP)
+    usual = written(usual.drop("n_group"), "groups")
+    rows = _with_vectors(_joined(statistics, usual, keys)).select(*keys, *VECTOR)
     medians = [F.percentile_approx(name, 0.5).alias(f"centre_{name}") for name in VECTOR]
     spheres = [F.lit(LEAST_DEVIATION[a] ** -2 if a == b else 0.0).alias(f"inverse_{a}_{b}") for a, b in PAIRS]
-    estimate = rows.groupBy(*GROUP).agg(*medians).select("*", *spheres)
+    estimate = rows.groupBy(*keys).agg(*medians).select("*", *spheres)
     for _ in range(CONCENTRATION_STEPS):
-        measured = rows.join(estimate, GROUP).select(*GROUP, *VECTOR, _distance().alias("distance"))
-        limits = measured.groupBy(*GROUP).agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit"))
-        estimate = written(_estimate(measured.join(limits, GROUP).filter("distance <= limit")), "estimates")
+        measured = _joined(rows, estimate, keys).select(*keys, *VECTOR, _distance().alias("distance"))
+        limits = measured.groupBy(*keys).agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit"))
+        estimate = written(_estimate(_joined(measured, limits, keys).filter("distance <= limit"), keys), "estimates")
     median = F.percentile_approx(_distance(), 0.5)
-    factors = rows.join(estimate, GROUP).groupBy(*GROUP).agg(F.greatest(F.lit(1.0), median / MEDIAN_DISTANCE).alias("factor"))
-    return estimate.join(factors, GROUP)
+    factors = _joined(rows, estimate, keys).groupBy(*keys).agg(F.greatest(F.lit(1.0), median / MEDIAN_DISTANCE).alias("factor"))
+    return _joined(_joined(estimate, factors, keys), usual, keys)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -141,18 +153,24 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     are described by a vector of transformed statistics. For each language and source the minimum-covariance-
     determinant estimate is approached by concentration steps: centre and covariance are taken from the 75 % of
     documents nearest to the last estimate. A document far from its group's centre by Mahalanobis distance is
-    rejected.
+    rejected. Groups of fewer than ten documents past the base rules are too small for an estimate: their documents
+    are measured against their language over all sources or, where that is as small, against all documents.
 
-    Returns ``doc_id``, ``n_words``, the statistics, ``base_failed``, ``distance`` (squared; null where there is no
-    estimate) and ``kept``. A null language or source counts as an empty one. Repeated rows each get a result;
+    Returns ``doc_id``, ``n_words``, the statistics, ``base_failed``, ``distance`` (squared; null where the base
+    rules fail) and ``kept``. A null language or source counts as an empty one. Repeated rows each get a result;
     other columns are ignored.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     names = {name: F.coalesce(name, F.lit("")) for name in GROUP}
-    rows = _with_vectors(written(text_statistics(docs).withColumns({"base_failed": failed, **names}), "statistics"))
-    estimate = _central_estimate(rows.filter((~F.col("base_failed")) & (F.col("n_group") >= MIN_GROUP)).select(*GROUP, *VECTOR))
-    distance = F.when(~F.col("base_failed"), _distance() / F.col("factor"))
-    return rows.join(estimate, GROUP, "left").select(
+    log_length = F.log(F.try_divide(F.col("word_chars"), F.col("n_words")))
+    rows = written(text_statistics(docs).withColumns({"base_failed": failed, "log_length": log_length, **names}), "statistics")
+    passed = rows.filter(~F.col("base_failed"))
+    measured = rows
+    for k, keys in enumerate(LEVELS):
+        level = _with_vectors(_joined(measured, _central_estimate(passed, keys), keys, "left"))
+        measured = level.select(*measured.columns, (_distance() / F.col("factor")).alias(f"distance_{k}"))
+    distance = F.when(~F.col("base_failed"), F.coalesce(*(f"distance_{k}" for k in range(len(LEVELS)))))
+    return measured.select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -178,6 +178,15 @@ def test_quality_statistics_and_outliers(spark, docs):
     assert (got[7].n_words, got[7].word_chars, got[7].base_failed) == (0, 0, True)
 
 
+def test_small_groups_are_measured_against_wider_ones(spark):
+    # Every source holds one text, and one language only two: one that is usual and one full of symbols.
+    rows = [(k, prose(k, 150), "en", f"s{k}", "") for k in range(40)]
+    rows += [(40, prose(40, 150).replace(" ", "### "), "en", "s40", ""), (41, prose(41, 150), "fr", "s", ""), (42, prose(42, 150).replace(" ", "### "), "fr", "s", "")]
+    got = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(r.distance is not None for r in got.values())
+    assert [k for k, r in sorted(got.items()) if not r.kept] == [40, 42]
+
+
 def test_toxicity_learns_from_labels(spark, docs):
     # Made-up insults mark the toxic texts.
     texts = [(k, f"{prose(k, 60)} {'you zork, vile grub' if k % 4 == 0 else 'thanks'} {prose(-k, 20)}") for k in range(1, 241)]
