@@ -33,7 +33,9 @@ class Lines:
         full = before[0] < before[1]
         self.starts, self.stops = starts[full], stops[full]
         self.words = (before[1] - before[0])[full]
-        self._hashes = TextHashes(codes)
+        # Without the carriage return of its end, a line equals its copy in a text with other line ends.
+        ends = self.stops - (codes[self.stops - 1] == 13)
+        self._hashes = TextHashes(TextHashes(codes).of(self.starts, ends))
         self._total = np.concatenate([[0], np.cumsum(self.words)])
 
     def _ends(self, least: int) -> np.ndarray:
@@ -47,7 +49,7 @@ class Lines:
         begins = np.searchsorted(self._total, self._total[1:] - GRAM_WORDS, side="right") - 1
         ahead, back = ends < len(lines), begins >= 0
         first, last = np.concatenate([lines[ahead], begins[back]]), np.concatenate([ends[ahead], lines[back]])
-        return first, last, self._hashes.of(self.starts[first], self.stops[last]).view(np.int64)
+        return first, last, self._hashes.of(first, last + 1).view(np.int64)
 
     def fingerprints(self) -> np.ndarray:
         """The smallest gram hash in every window of lines that has ``RUN_WORDS`` words."""

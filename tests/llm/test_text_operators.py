@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from fleetpulse.llm.chunk_dedup import dedup_chunks
 from fleetpulse.llm.decontamination import contamination_report
-from fleetpulse.llm.line_dedup import dedup_lines
+from fleetpulse.llm.line_dedup import cut_lines, dedup_lines
 from fleetpulse.llm.main_text import extract_main_text, main_text
 from fleetpulse.llm.near_duplicates import near_duplicate_groups
 from fleetpulse.llm.preferences import TURNS, format_preferences
@@ -135,6 +135,15 @@ def test_later_repeats_go_and_other_texts_stay(docs, dedup, least):
     assert before[6].text.split("\n")[0][:300] in after[6].text
 
 
+@pytest.mark.parametrize("end", ["\r\n", "\n\n", "\n  \n"])
+def test_line_ends_and_empty_lines_do_not_hide_a_repeat(end):
+    lines = [prose(k, 10) for k in range(7)]
+    text = "\n".join([*lines, prose(8, 30), ""])
+    left, removed = cut_lines((text + end.join([*lines, ""])).encode(), np.array([], np.int64))
+    assert left.decode().split() == text.split()
+    assert removed == 70
+
+
 def test_main_text_leaves_surroundings_out():
     page = """<html><head><title>t</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">Accept</div><article><h1>Title &amp; more</h1><p><b>First<br>line<p>Second  one</p><script>x("</p>")</script>
