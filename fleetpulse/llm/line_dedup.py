@@ -1,7 +1,8 @@
-"""Removal of repeated runs of lines, found by winnowing over line hashes."""
+"""Removal of repeated passages to the word, found by winnowing over word hashes."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,108 +14,109 @@ from fleetpulse.llm.repeats import first_holders, long_runs, parts_seen_before,
 from fleetpulse.llm.text import TextHashes, byte_codes, texts_of, word_ranges, written
 from fleetpulse.sources.tables import read_table
 
-# A repeated run of lines with this many words is always found, and only such runs are removed.
+# A repeated passage with this many words is always found, and only such passages are removed.
 RUN_WORDS = 50
-# Words in the runs of lines that are hashed; shorter matches are noise.
+# Words in the short runs that are hashed ("grams"); shorter matches are noise.
 GRAM_WORDS = 25
+# Grams in a passage of RUN_WORDS words.
+WINDOW = RUN_WORDS - GRAM_WORDS + 1
 
-_NEWLINE = np.zeros(256, bool)
-_NEWLINE[10] = True
-
-
-class Lines:
-    """The lines of a text that have words, and the hashes of short runs of them ("grams")."""
-
-    def __init__(self, text: bytes | None):
-        codes = byte_codes(text)
-        words, _ = word_ranges(codes)
-        starts, stops = word_ranges(codes, _NEWLINE)
-        before = np.searchsorted(words, np.stack([starts, stops]))
-        full = before[0] < before[1]
-        self.starts, self.stops = starts[full], stops[full]
-        self.words = (before[1] - before[0])[full]
-        # Without the carriage return of its end, a line equals its copy in a text with other line ends.
-        ends = self.stops - (codes[self.stops - 1] == 13)
-        self._hashes = TextHashes(TextHashes(codes).of(self.starts, ends))
-        self._total = np.concatenate([[0], np.cumsum(self.words)])
-
-    def _ends(self, least: int) -> np.ndarray:
-        """For each line the last line of the shortest run from it on that has ``least`` words; the number of lines if none has."""
-        return np.searchsorted(self._total, self._total[:-1] + least) - 1
-
-    def grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First line, last line and hash of the shortest run of enough words that starts, and that ends, at each line."""
-        lines = np.arange(len(self.words))
-        ends = self._ends(GRAM_WORDS)
-        begins = np.searchsorted(self._total, self._total[1:] - GRAM_WORDS, side="right") - 1
-        ahead, back = ends < len(lines), begins >= 0
-        first, last = np.concatenate([lines[ahead], begins[back]]), np.concatenate([ends[ahead], lines[back]])
-        return first, last, self._hashes.of(first, last + 1).view(np.int64)
-
-    def fingerprints(self) -> np.ndarray:
-        """The smallest gram hash in every window of lines that has ``RUN_WORDS`` words."""
-        first, last, hashes = self.grams()
-        if not len(first):
-            return hashes
-        ends = self._ends(RUN_WORDS)
-        windows = np.flatnonzero(ends < len(self.words))
-        chosen = set()
-        order = np.argsort(first, kind="stable")
-        first, last, hashes = first[order], last[order], hashes[order]
-        for start, low, high in zip(windows, np.searchsorted(first, windows), np.searchsorted(first, ends[windows], side="right"), strict=True):
-            chosen.add(hashes[low:high][last[low:high] <= ends[start]].min())
-        return np.array(sorted(chosen), np.int64)
-
-
-def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_LINE_REST = re.compile(rb"[ \t\x0b\x0c\r]*\n?")
+_SPACES = re.compile(rb"[ \t\x0b\x0c]*")
+
+
+def _grams(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hash of the gram that starts at each word, whatever white space lies between its words."""
+    first = np.arange(max(0, len(starts) - GRAM_WORDS + 1))
+    return TextHashes(TextHashes(codes).of(starts, stops)).of(first, first + GRAM_WORDS).view(np.int64)
+
+
+def text_grams(text: bytes | None) -> np.ndarray:
+    codes = byte_codes(text)
+    return _grams(codes, *word_ranges(codes))
+
+
+def fingerprints(grams: np.ndarray) -> np.ndarray:
+    """The smallest gram hash of every passage of ``RUN_WORDS`` words."""
+    if len(grams) < WINDOW:
+        return grams[:0]
+    least, width = grams, 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return np.unique(least)
+
+
+def grams_near(grams: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The grams that can lie in one repeated passage with a shared fingerprint: no passage goes on for a window without one."""
+    near = np.zeros(len(grams) + 1, np.int64)
+    at = np.flatnonzero(np.isin(grams, shared))
+    np.add.at(near, np.maximum(at - WINDOW + 1, 0), 1)
+    np.add.at(near, np.minimum(at + WINDOW, len(grams)), -1)
+    return np.unique(grams[np.cumsum(near[:-1]) > 0])
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [fingerprints(text_grams(text.as_py())) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "parts"])
+
+
+def _grams_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(lines.fingerprints(), np.unique(lines.grams()[2])) for lines in map(Lines, batch.column("text").to_pylist())]
-        hashes = [pa.array([row[k] for row in found], pa.list_(pa.int64())) for k in range(2)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *hashes], ["doc_id", "fingerprints", "grams"])
+        pairs = zip(batch.column("text"), batch.column("shared"), strict=True)
+        found = [grams_near(text_grams(text.as_py()), shared.values.to_numpy()) for text, shared in pairs]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "parts"])
 
 
 def cut_lines(text: bytes, seen: np.ndarray) -> tuple[bytes, int]:
-    """The text without runs of lines that were seen before, in earlier documents or further up in this one."""
-    lines = Lines(text)
-    first, last, hashes = lines.grams()
+    """The text without passages that were seen before, in earlier documents or further up in this one."""
+    codes = byte_codes(text)
+    starts, stops = word_ranges(codes)
+    grams = _grams(codes, starts, stops)
     # Where a gram occurs again in this text, its later occurrences are repeats too.
-    order = np.lexsort((first, hashes))
-    again = np.zeros(len(hashes), bool)
-    again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (first[order[1:]] != first[order[:-1]])
-    repeated = np.zeros(len(lines.words) + 1, np.int64)
-    old = again | np.isin(hashes, seen)
-    np.add.at(repeated, first[old], 1)
-    np.add.at(repeated, last[old] + 1, -1)
-    gone = long_runs(np.cumsum(repeated[:-1]) > 0, lines.words, RUN_WORDS)
-    if not gone.any():
+    old = np.ones(len(grams), bool)
+    old[np.unique(grams, return_index=True)[1]] = False
+    old |= np.isin(grams, seen)
+    if not old.any():
         return text, 0
+    edges = np.zeros(len(starts) + 1, np.int64)
+    edges[: len(grams)] += old
+    edges[GRAM_WORDS : GRAM_WORDS + len(grams)] -= old
+    gone = long_runs(np.cumsum(edges[:-1]) > 0, np.ones(len(starts), np.int64), RUN_WORDS)
+    borders = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
     left, at = [], 0
-    for start, stop in zip(lines.starts[gone], lines.stops[gone], strict=True):
-        left.append(text[at:start])
-        at = min(stop + 1, len(text))
+    for first, end in zip(borders[::2], borders[1::2], strict=True):
+        start, stop = int(starts[first]), int(stops[end - 1])
+        line = text.rfind(b"\n", 0, start) + 1
+        # Whole lines go with their line end; a line of which the beginning stays keeps it.
+        whole = line >= at and (first == 0 or stops[first - 1] <= line)
+        left.append(text[at : line if whole else start])
+        at = (_LINE_REST if whole else _SPACES).match(text, stop).end()
     left.append(text[at:])
-    return b"".join(left), int(lines.words[gone].sum())
+    return b"".join(left), int(gone.sum())
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """Delete every run of lines, of 50 words or more, that an earlier document (by doc_id) or earlier text of its own holds.
+    """Delete every passage of 50 words or more that an earlier document (by doc_id) or earlier text of its own holds.
 
-    Each window of lines with that many words keeps the smallest of its gram hashes as fingerprint, so two documents
-    that share such a run share a fingerprint. Documents with a shared fingerprint are then compared on all their
-    grams: a match grows both ways from the fingerprint, line by line, as far as the neighbouring grams were seen
-    before too. Lines compare without regard to the case of A-Z; empty lines and line ends do not count.
+    A passage may span lines, or start and end within them. Each run of 50 words keeps the smallest of its gram hashes
+    as fingerprint, so two documents that share such a run share a fingerprint. Around shared fingerprints, documents
+    are then compared on the grams of all words, which gives the ends of a repeated passage to the word. Words compare
+    without regard to the case of A-Z; white space, empty lines and line ends do not count.
 
     Returns ``docs`` with the remaining texts, ``removed_words`` and ``repeats_of`` (documents that hold the removed
-    runs first). Null and empty texts stay as they are. Rows without doc_id are cleared of their own repeats only;
+    passages first). Null and empty texts stay as they are. Rows without doc_id are cleared of their own repeats only;
     rows that share a doc_id count as one document.
     """
-    hashes = written(texts_of(docs).filter("doc_id is not null").mapInArrow(_line_hashes, "doc_id long, fingerprints array<long>, grams array<long>"), "lines")
-    fingerprints = hashes.select("doc_id", F.explode("fingerprints").alias("part"))
-    matched = written(fingerprints.join(first_holders(fingerprints), "part").select("doc_id").distinct(), "matches")
-    grams = hashes.join(matched, "doc_id", "left_semi").select("doc_id", F.explode("grams").alias("part"))
-    return without_repeats(docs, parts_seen_before(grams), cut_lines)
+    texts = texts_of(docs).filter("doc_id is not null")
+    schema = "doc_id long, parts array<long>"
+    prints = written(texts.mapInArrow(_fingerprints, schema), "fingerprints").select("doc_id", F.explode("parts").alias("part"))
+    shared = prints.join(first_holders(prints), "part").groupBy("doc_id").agg(F.collect_set("part").alias("shared"))
+    grams = written(texts.join(shared, "doc_id").mapInArrow(_grams_near, schema), "grams")
+    return without_repeats(docs, parts_seen_before(grams.select("doc_id", F.explode("parts").alias("part"))), cut_lines)
 
 
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents without runs of lines that repeat earlier text."""
+    """All documents without passages that repeat earlier text."""
     return dedup_lines(read_table(spark, base_dir, "documents"))

@@ -144,6 +144,17 @@ def test_line_ends_and_empty_lines_do_not_hide_a_repeat(end):
     assert removed == 70
 
 
+def test_repeats_that_start_and_end_within_lines_go(spark):
+    passage, broken = prose(20, 52), prose(20, 52).replace(" ", "\n", 30)
+    texts = [f"{prose(21, 40)} {passage} {prose(22, 40)}", f"{prose(23, 9)} {passage} {prose(24, 9)}\nend", f"{prose(25, 9)} {broken}\nend", prose(20, 49)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.text, r.removed_words, r.repeats_of) for r in dedup_lines(rows).orderBy("doc_id").collect()]
+    assert got[0] == (texts[0], 0, [])
+    assert got[1] == (f"{prose(23, 9)} {prose(24, 9)}\nend", 52, [0])
+    assert got[2] == (f"{prose(25, 9)} \nend", 52, [0])
+    assert got[3][:2] == (texts[3], 0)
+
+
 def test_main_text_leaves_surroundings_out():
     page = """<html><head><title>t</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">Accept</div><article><h1>Title &amp; more</h1><p><b>First<br>line<p>Second  one</p><script>x("</p>")</script>
