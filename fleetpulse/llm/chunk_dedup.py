@@ -15,28 +15,46 @@ from fleetpulse.sources.tables import read_table
 
 # Mean distance of chunk borders. A repeated passage of 50 words holds about seven of them.
 CHUNK_BYTES = 40
-# Repeated chunks are removed in unbroken runs of at least this size.
+# Every run of this many words has a border.
+BORDER_WORDS = 8
+# Repeated chunks are removed in unbroken runs of at least one of these sizes. Borders within a repeated passage of 50
+# words agree once 32 bytes (at most 16 words) have passed, so at least 18 words lie between the outermost ones.
 RUN_BYTES = 64
+RUN_WORDS = 18
 
 _GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
+def _smallest(hashes: np.ndarray) -> np.ndarray:
+    """Whether each item is the smallest of some ``BORDER_WORDS`` consecutive ones."""
+    chosen = np.zeros(len(hashes), bool)
+    if len(hashes) >= BORDER_WORDS:
+        windows = np.lib.stride_tricks.sliding_window_view(hashes, BORDER_WORDS)
+        # The last of equal ones, as seen from the reversed window.
+        chosen[np.arange(len(windows)) + BORDER_WORDS - 1 - windows[:, ::-1].argmin(axis=1)] = True
+    return chosen
+
+
 def chunk_borders(codes: np.ndarray) -> np.ndarray:
     """Borders of the chunks of a text, its start and end included.
 
-    A gear hash rolls over the last 32 bytes; where it falls below a threshold, the chunk ends with the word. Borders
-    depend on nearby text only, so text inserted earlier does not move them.
+    A gear hash rolls over the last 32 bytes; where it falls below a threshold, the chunk ends with the word. Of eight
+    words without such a place, the one with the smallest hash ends a chunk. Borders depend on nearby text only, so
+    text inserted earlier does not move them.
     """
     rolling = _GEAR[codes]
     for step in (1, 2, 4, 8, 16):
         moved = rolling.copy()
         moved[step:] += rolling[:-step] << np.uint32(step)
         rolling = moved
-    hit = np.flatnonzero(rolling < 2**32 // CHUNK_BYTES)
     spaces = np.flatnonzero(SPACES[codes]) + 1
-    after = np.searchsorted(spaces, hit, side="right")
-    borders = spaces[after[after < len(spaces)]]
-    return np.unique(np.concatenate([[0], borders, [len(codes)]]))
+    if not len(spaces):
+        return np.unique([0, len(codes)])
+    starts = np.concatenate([[0], spaces[:-1]])
+    least = np.minimum.reduceat(rolling[: spaces[-1]], starts)
+    word = spaces - starts > 1
+    borders = [spaces[least < 2**32 // CHUNK_BYTES], spaces[word][_smallest(least[word])]]
+    return np.unique(np.concatenate([[0], *borders, [len(codes)]]))
 
 
 def chunk_digests(codes: np.ndarray, borders: np.ndarray) -> np.ndarray:
@@ -59,7 +77,8 @@ def cut_chunks(text: bytes, seen: np.ndarray) -> tuple[bytes, int]:
     _, first = np.unique(digests, return_index=True)
     again = np.ones(len(digests), bool)
     again[first] = False
-    gone = long_runs(repeated | again, np.diff(borders), RUN_BYTES)
+    words = np.diff(np.searchsorted(word_ranges(codes)[0], borders))
+    gone = long_runs(repeated | again, np.diff(borders), RUN_BYTES) | long_runs(repeated | again, words, RUN_WORDS)
     if not gone.any():
         return text, 0
     parts = [(text[a:b], x) for a, b, x in zip(borders[:-1], borders[1:], gone, strict=True)]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.chunk_dedup import dedup_chunks
+from fleetpulse.llm.chunk_dedup import chunk_borders, chunk_digests, cut_chunks, dedup_chunks
 from fleetpulse.llm.decontamination import contamination_report
 from fleetpulse.llm.line_dedup import cut_lines, dedup_lines
 from fleetpulse.llm.main_text import extract_main_text, main_text
@@ -155,6 +155,14 @@ def test_repeats_that_start_and_end_within_lines_go(spark):
     assert got[3][:2] == (texts[3], 0)
 
 
+def test_every_repeated_passage_of_fifty_words_shares_chunks():
+    for k in range(600):
+        passage = prose(k, 50) if k % 2 else " ".join(word[0] for word in prose(k, 50).split())
+        first, second = (f"{prose(f'{k} {side}', 40)} {passage} {prose(f'{side} {k}', 40)}".encode() for side in "ab")
+        codes = np.frombuffer(first, np.uint8)
+        assert cut_chunks(second, chunk_digests(codes, chunk_borders(codes)))[1] >= 10
+
+
 def test_main_text_leaves_surroundings_out():
     page = """<html><head><title>t</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">Accept</div><article><h1>Title &amp; more</h1><p><b>First<br>line<p>Second  one</p><script>x("</p>")</script>
