@@ -14,7 +14,9 @@ from fleetpulse.sources.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that never hold article text.
-DROPPED = {"aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script", "select", "style", "svg", "template", "textarea"}
+UNREAD = {"button", "canvas", "head", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea"}
+# Elements that surround an article, unless the page has its article in them.
+ASIDE = {"aside", "dialog", "footer", "form", "menu", "nav"}
 # Names in class, id or role that mark what surrounds an article.
 SURROUNDING = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|nav\w*|menu\w*|breadcrumbs?"
@@ -33,12 +35,24 @@ CONTAINERS = {"article", "blockquote", "body", "div", "dl", "main", "ol", "secti
 class Node:
     """An element with the figures of its subtree: characters, tags, and both again for links."""
 
-    __slots__ = ("children", "density", "dropped", "link_chars", "link_tags", "parent", "sum", "tag", "tags", "text_chars")
+    __slots__ = ("articles", "children", "density", "dropped", "link_chars", "link_tags", "parent", "plain_chars", "sum", "tag", "tags", "text_chars", "unread")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, unread: bool = False):
+        self.tag, self.parent, self.dropped, self.unread = tag, parent, dropped or unread, unread
         self.children: list[Node | str] = []
 
+    def survey(self) -> None:
+        """Count the characters outside links and the article elements, those of surroundings included; children first."""
+        self.plain_chars, self.articles = 0, int(self.tag in {"article", "main"})
+        for child in self.children:
+            if isinstance(child, str):
+                self.plain_chars += len(child.strip())
+            elif not child.unread:
+                self.plain_chars += child.plain_chars
+                self.articles += child.articles
+        if self.tag == "a":
+            self.plain_chars = 0
+
     def measure(self) -> None:
         """Fill in the figures, children first. A link's characters do not count towards density."""
         self.text_chars = self.link_chars = self.link_tags = 0
@@ -85,8 +99,8 @@ class PageTree(HTMLParser):
         names = " ".join(value or "" for name, value in attributes if name in {"class", "id", "role"})
         hidden = any(name == "hidden" for name, _ in attributes)
         within_article = any(node.tag in {"article", "main"} for node in self._open())
-        dropped = tag in DROPPED or hidden or (tag == "header" and not within_article) or (tag not in {"article", "main"} and bool(SURROUNDING.search(names)))
-        node = Node(tag, self.node, dropped)
+        dropped = tag in ASIDE or (tag == "header" and not within_article) or (tag not in {"article", "main"} and bool(SURROUNDING.search(names)))
+        node = Node(tag, self.node, dropped, tag in UNREAD or hidden)
         self.node.children.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -106,6 +120,36 @@ class PageTree(HTMLParser):
         self.node.children.append(data)
 
 
+def _keep_wrappers(root: Node) -> None:
+    """Keep elements that look like surroundings but hold the article: page-wide forms, or wrappers named after a sidebar.
+
+    As long as what is left has neither an article element nor half of the page's text outside links (a tenth, if the
+    main heading is there), the largest dropped element with an article element, or with most of that text, is taken back.
+    """
+    rest, share, marked, stack = 0, 2, [], [root]
+    while True:
+        while stack:
+            node = stack.pop()
+            if node.tag in {"article", "main"} and node.plain_chars:
+                return
+            if node.tag == "h1":
+                share = 10
+            for child in node.children:
+                if isinstance(child, str):
+                    rest += len(child.strip())
+                elif child.dropped:
+                    marked += [] if child.unread else [child]
+                elif child.tag != "a":
+                    stack.append(child)
+        holders = [node for node in marked if node.articles or 2 * node.plain_chars > root.plain_chars]
+        if not holders or share * rest >= root.plain_chars:
+            return
+        wrapper = max(holders, key=lambda node: node.plain_chars)
+        wrapper.dropped = False
+        marked.remove(wrapper)
+        stack.append(wrapper)
+
+
 def _chosen(root: Node) -> set[int]:
     """The subtree with the largest sum of child densities, and what lies beside its path at no less than the path's density.
 
@@ -132,6 +176,9 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html or "")
     tree.close()
+    for node in reversed(tree.order):
+        node.survey()
+    _keep_wrappers(tree.root)
     for node in reversed(tree.order):
         node.measure()
     chosen = _chosen(tree.root)
@@ -164,7 +211,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of every page and its length ``n_chars``.
 
-    Surroundings that name themselves (navigation, footers, forms, adverts, comments ...) are left out; among the
+    Surroundings that name themselves (navigation, footers, forms, adverts, comments ...) are left out, unless the page
+    has its article in them; among the
     rest the subtree with the largest sum of child text densities is the article, a density being the characters
     outside links per tag. Null and empty pages, and pages without text, give an empty text. Broken markup is
     read as browsers do. Repeated rows each get a result; other columns are ignored.

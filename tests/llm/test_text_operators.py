@@ -173,6 +173,20 @@ def test_main_text_leaves_surroundings_out():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class='has-sidebar'", "div class='layout-sidebar-right'", "div id='no-comments'", "form><div class='has-sidebar'"])
+@pytest.mark.parametrize("body", ["article", "div"])
+def test_wrappers_of_the_whole_page_do_not_hide_the_article(wrapper, body):
+    text = prose(1, 80)
+    page = f"<body><div><a href='/'>Home</a></div><{wrapper}><nav>Menu</nav><{body}><p>{text}</p></{body}><div class='comments'>{prose(2, 20)}</div></div></form>"
+    assert main_text(page) == text
+    assert text in main_text(page.replace("<body>", "<body><h1>Site</h1>"))
+
+
+def test_long_comments_stay_out():
+    page = f"<div><h1>Title</h1><p>{prose(1, 40)}</p></div><div class='comments'><article>{prose(2, 200)}</article></div>"
+    assert main_text(page) == f"Title\n\n{prose(1, 40)}"
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None, None, 5), (1, "u", "<p>é x</p>", 5), (None, "u", "", 5)], "page_id long, url string, html string, text int")
     assert sorted(map(tuple, extract_main_text(pages).collect()), key=str) == sorted([(1, None, "", 0), (1, "u", "é x", 3), (None, "u", "", 0)], key=str)
