@@ -1,8 +1,8 @@
-"""Byte-level BPE for a whole corpus: each distinct word is merged once, by replaying all merges in rank order.
+"""Byte-level BPE for many texts at once, by replaying all merges in rank order over their distinct words.
 
-Texts become sequences of word numbers, one numbering per chunk of text. The distinct words of all chunks are merged
-together: an inverted index leads from each token pair to the word positions that hold it. Their tokens then go back
-to the chunks, where each document looks up its words.
+A task reads its share of the corpus chunk by chunk. Texts become sequences of word numbers; the distinct words are
+merged together: an inverted index leads from each token pair to the word positions that hold it, so every merge
+touches only these and their neighbours. Each document then looks up the tokens of its words. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -18,24 +18,22 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.text import texts_of, written
+from fleetpulse.llm.text import texts_of
 from fleetpulse.llm.tokenization import split_pieces
 from fleetpulse.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-# Text whose words share one numbering, and word bytes that are merged together. A longer text is a chunk of its own.
-CHUNK_BYTES = 8_000_000
-REPLAY_BYTES = 8_000_000
+# Text whose words are merged together. A longer text is a chunk of its own.
+CHUNK_BYTES = 12_000_000
 # Longer texts are split into words part by part.
 PART_CHARS = 1_000_000
 # A space between two words always starts a new one.
 _WORD_START = re.compile(r"(?<=[^\W\d_]) (?=[A-Za-z])")
 
-CHUNKS = "chunk long, doc_ids array<long>, sizes array<int>, numbers binary, words array<binary>"
 ENCODED = "doc_id long, token_ids binary, decoded binary"
 
 
@@ -191,70 +189,33 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | None
         yield rows
 
 
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    task = TaskContext.get().partitionId()
-    for k, rows in enumerate(_chunks(batches)):
-        numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        texts = []
-        for _, text in rows:
-            parts = (split_pieces(part) for part in _parts((text or b"").decode("utf-8", "replace")))
-            texts.append(np.concatenate([np.fromiter(map(numbers.__getitem__, part), np.uint32, len(part)) for part in parts]))
-        row = {
-            "chunk": [task << 32 | k],
-            "doc_ids": pa.array([[doc_id for doc_id, _ in rows]], pa.list_(pa.int64())),
-            "sizes": pa.array([[len(text) for text in texts]], pa.list_(pa.int32())),
-            "numbers": [np.concatenate(texts).tobytes()],
-            "words": pa.array([[word.encode() for word in numbers]], pa.list_(pa.binary())),
-        }
-        yield pa.RecordBatch.from_pydict(row)
-
-
 @cache
 def _vocabulary(name: str) -> MergeReplay:
     with open(SparkFiles.get(name), "rb") as file:
         return MergeReplay.from_lines(file.read())
 
 
-def _merge_words(name: str):
+def _encode(name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, size = [], 0
-        for batch in batches:
-            for word in batch.column("word").to_pylist():
-                words.append(word)
-                size += len(word)
-                if size >= REPLAY_BYTES:
-                    yield merged(words)
-                    words, size = [], 0
-        yield merged(words)
-
-    def merged(words: list[bytes]) -> pa.RecordBatch:
-        tokens = [ids.astype("<u4").tobytes() for ids in _vocabulary(name).merge(words)] if words else []
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(tokens, pa.binary())], ["word", "ids"])
-
-    return run
-
-
-def _look_up(name: str):
-    def run(chunks: pa.Table, words: pa.Table) -> pa.Table:
         vocabulary = _vocabulary(name)
-        order = np.argsort(words.column("number").to_numpy())
-        tokens = words.column("ids").take(pa.array(order)).to_pylist()
-        ids, sizes = np.frombuffer(b"".join(tokens), "<u4"), np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
-        starts = np.cumsum(sizes) - sizes
-        doc_ids, encoded, decoded = [], [], []
-        for row in chunks.to_pylist():
-            numbers, at = np.frombuffer(row["numbers"], np.uint32), 0
-            for doc_id, size in zip(row["doc_ids"], row["sizes"], strict=True):
-                own = numbers[at : at + size]
-                at += size
-                lengths = sizes[own]
-                shift = starts[own] - np.cumsum(lengths) + lengths
+        for rows in _chunks(batches):
+            numbers: defaultdict[str, int] = defaultdict(count().__next__)
+            texts = []
+            for _, text in rows:
+                parts = (split_pieces(part) for part in _parts((text or b"").decode("utf-8", "replace")))
+                texts.append(np.concatenate([np.fromiter(map(numbers.__getitem__, part), np.uint32, len(part)) for part in parts]))
+            tokens = vocabulary.merge([word.encode() for word in numbers]) if numbers else [np.zeros(0, np.int64)]
+            ids, sizes = np.concatenate(tokens).astype("<u4"), np.fromiter(map(len, tokens), np.int64, len(tokens))
+            starts = np.cumsum(sizes) - sizes
+            encoded, decoded = [], []
+            for words in texts:
+                lengths = sizes[words]
+                shift = starts[words] - np.cumsum(lengths) + lengths
                 text = ids[np.repeat(shift, lengths) + np.arange(lengths.sum())]
-                doc_ids.append(doc_id)
                 encoded.append(text.tobytes())
                 decoded.append(vocabulary.decode(text))
-        columns = [pa.array(doc_ids, pa.int64()), pa.array(encoded, pa.binary()), pa.array(decoded, pa.binary())]
-        return pa.Table.from_arrays(columns, ["doc_id", "token_ids", "decoded"])
+            columns = [pa.array([doc_id for doc_id, _ in rows], pa.int64()), pa.array(encoded, pa.binary()), pa.array(decoded, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"])
 
     return run
 
@@ -264,20 +225,11 @@ def encode_corpus(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     Returns ``doc_id``, ``token_ids`` (little-endian unsigned 32-bit integers) and ``decoded`` (the bytes that the
     ids stand for). Each word that the split pattern finds is encoded by itself; there are no special tokens. Null and
-    empty texts have no tokens. Repeated rows each get a result; other columns are ignored.
-
-    However often a word occurs, and in however many documents, its merges are computed once. Chunks, their words and
-    the merged words are tables of bounded rows, so no task depends on how common a word is. A text needs memory in
+    empty texts have no tokens. Repeated rows each get a result; other columns are ignored. A text needs memory in
     proportion to its length.
     """
     docs.sparkSession.sparkContext.addFile(ranks_path)
-    name = os.path.basename(ranks_path)
-    chunks = written(texts_of(docs).mapInArrow(_number_words, CHUNKS), "word_numbers")
-    words = chunks.select(F.explode("words").alias("word")).distinct()
-    merged = written(words.mapInArrow(_merge_words(name), "word binary, ids binary"), "word_tokens")
-    uses = chunks.select(F.col("chunk").alias("used_in"), F.posexplode("words").alias("number", "word")).join(merged, "word")
-    texts = chunks.select("chunk", "doc_ids", "sizes", "numbers").groupBy("chunk")
-    return texts.cogroup(uses.select("used_in", "number", "ids").groupBy("used_in")).applyInArrow(_look_up(name), ENCODED)
+    return texts_of(docs).mapInArrow(_encode(os.path.basename(ranks_path)), ENCODED)
 
 
 def corpus_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Corpus-wide BPE: equal to the library that defines the rank files, and an exact round trip."""
+"""BPE by merge replay: equal to the library that defines the rank files, and an exact round trip."""
 
 import os
 import random
