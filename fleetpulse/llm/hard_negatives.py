@@ -101,8 +101,10 @@ class Search:
         for slot in range(low.shape[1]):
             chosen = np.flatnonzero((scores >= low[k, slot]) & (scores <= self.high[k, slot]))
             if len(chosen):
-                if len(chosen) > self.count:  # ties with the last one stay in
-                    chosen = chosen[scores[chosen] >= np.partition(scores[chosen], -self.count)[-self.count]]
+                if len(chosen) > self.count:
+                    least = np.partition(scores[chosen], -self.count)[-self.count]
+                    above, tied = chosen[scores[chosen] > least], chosen[scores[chosen] == least]
+                    chosen = np.concatenate([above, tied[np.argsort(ids[tied])[: self.count - len(above)]]])
                 rows = sorted([*best.get((k, slot), []), *zip((-scores[chosen]).tolist(), ids[chosen].tolist(), strict=True)])[: self.count]
                 best[k, slot] = rows
                 if len(rows) == self.count:
