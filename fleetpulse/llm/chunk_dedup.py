@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.repeats import long_runs, parts_seen_before, without_repeats
+from fleetpulse.llm.repeats import parts_seen_before, without_repeats
 from fleetpulse.llm.text import SPACES, TextHashes, mixed, texts_of, word_ranges, written
 from fleetpulse.sources.tables import read_table
 
@@ -17,10 +17,10 @@ from fleetpulse.sources.tables import read_table
 CHUNK_BYTES = 40
 # Every run of this many words has a border.
 BORDER_WORDS = 8
-# Repeated chunks are removed in unbroken runs of at least one of these sizes. Borders within a repeated passage of 50
-# words agree once 32 bytes (at most 16 words) have passed, so at least 18 words lie between the outermost ones.
-RUN_BYTES = 64
-RUN_WORDS = 18
+# Repeated chunks are removed in unbroken runs of at least this many words, together with the words in the bytes before
+# that a border depends on: so many does a repeated passage of 50 words have between its outermost borders.
+RUN_WORDS = 50 - 2 * BORDER_WORDS
+GEAR_BYTES = 32
 
 _GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
@@ -73,16 +73,23 @@ def cut_chunks(text: bytes, seen: np.ndarray) -> tuple[bytes, int]:
     codes = np.frombuffer(text, np.uint8)
     borders = chunk_borders(codes)
     digests = chunk_digests(codes, borders)
-    repeated = np.isin(digests, seen)
-    _, first = np.unique(digests, return_index=True)
-    again = np.ones(len(digests), bool)
-    again[first] = False
-    words = np.diff(np.searchsorted(word_ranges(codes)[0], borders))
-    gone = long_runs(repeated | again, np.diff(borders), RUN_BYTES) | long_runs(repeated | again, words, RUN_WORDS)
-    if not gone.any():
-        return text, 0
-    parts = [(text[a:b], x) for a, b, x in zip(borders[:-1], borders[1:], gone, strict=True)]
-    return b"".join(part for part, x in parts if not x), sum(len(word_ranges(np.frombuffer(part, np.uint8))[0]) for part, x in parts if x)
+    repeated = np.ones(len(digests), bool)
+    repeated[np.unique(digests, return_index=True)[1]] = False
+    repeated |= np.isin(digests, seen)
+    words = word_ranges(codes)[0]
+    left, at, removed = [], 0, 0
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]])))
+    for start, stop in zip(borders[edges[::2]].tolist(), borders[edges[1::2]].tolist(), strict=True):
+        before, first, last = np.searchsorted(words, [start - GEAR_BYTES, start, stop])
+        if last - before >= RUN_WORDS:
+            left.append(text[at:start])
+            at, removed = stop, removed + int(last - first)
+    return b"".join([*left, text[at:]]), removed
+
+
+def _cut(text: bytes, found: pa.StructScalar) -> tuple[bytes, int, list[int]]:
+    seen = found.as_py() or {"parts": [], "sources": []}
+    return *cut_chunks(text, np.array(seen["parts"], np.int64)), seen["sources"]
 
 
 def dedup_chunks(docs: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def dedup_chunks(docs: DataFrame) -> DataFrame:
     """
     texts = texts_of(docs).filter("doc_id is not null")
     chunks = written(texts.mapInArrow(_digests, "doc_id long, chunks array<long>"), "chunks")
-    return without_repeats(docs, parts_seen_before(chunks.select("doc_id", F.explode("chunks").alias("part"))), cut_chunks)
+    return without_repeats(docs, parts_seen_before(chunks.select("doc_id", F.explode("chunks").alias("part"))), _cut)
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,92 +1,159 @@
-"""Removal of repeated passages to the word, found by winnowing over word hashes."""
+"""Removal of repeated passages: winnowed line hashes find where two texts meet, and the match is followed word by word.
+
+Copies break their lines in other places, so texts are cut into lines anew where their content says so: after a
+sentence, and before certain words for the sake of texts without sentences. White space, empty lines and the case of
+A-Z never count.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.repeats import first_holders, long_runs, parts_seen_before, without_repeats
-from fleetpulse.llm.text import TextHashes, byte_codes, texts_of, word_ranges, written
+from fleetpulse.llm.repeats import without_repeats
+from fleetpulse.llm.text import JoinedTexts, TextHashes, text_groups, texts_of, written
 from fleetpulse.sources.tables import read_table
 
-# A repeated passage with this many words is always found, and only such passages are removed.
+# Only repeated passages of at least this many words are removed.
 RUN_WORDS = 50
-# Words in the short runs that are hashed ("grams"); shorter matches are noise.
-GRAM_WORDS = 25
-# Grams in a passage of RUN_WORDS words.
-WINDOW = RUN_WORDS - GRAM_WORDS + 1
+# A line has at least this many words, and begins at the latest after so many without a border: a passage of 50 words
+# is sure to hold a whole line.
+LINE_WORDS = 16
+SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
+# One word in so many begins a line wherever it stands.
+WORD_BORDERS = 4
+# Words of the other text that are sent along past the outermost lines that two texts share.
+REACH = 250
 
 _LINE_REST = re.compile(rb"[ \t\x0b\x0c\r]*\n?")
 _SPACES = re.compile(rb"[ \t\x0b\x0c]*")
 
 
-def _grams(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The hash of the gram that starts at each word, whatever white space lies between its words."""
-    first = np.arange(max(0, len(starts) - GRAM_WORDS + 1))
-    return TextHashes(TextHashes(codes).of(starts, stops)).of(first, first + GRAM_WORDS).view(np.int64)
-
-
-def text_grams(text: bytes | None) -> np.ndarray:
-    codes = byte_codes(text)
-    return _grams(codes, *word_ranges(codes))
-
+def line_hashes(codes: np.ndarray, stops: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and hash of every line. A new one begins at each border, so lines overlap."""
+    border = words % np.uint64(WORD_BORDERS) == 0
+    border[1:] |= SENTENCE_ENDS[codes[stops[:-1] - 1]]
+    so_far = np.cumsum(border)
+    late = np.zeros(len(words), bool)
+    late[LINE_WORDS:] = so_far[LINE_WORDS - 1 : -1] == np.append(0, so_far[: -LINE_WORDS - 1])
+    late &= ~border
+    borders = np.flatnonzero(border | late)
+    next_border = np.searchsorted(borders, borders + LINE_WORDS)
+    begins, ends = borders[next_border < len(borders)], borders[next_border[next_border < len(borders)]]
+    # Whether a late border is one may depend on words before a passage, so the lines of others come first.
+    return begins, ends, TextHashes(words).of(begins, ends) >> np.uint64(1) | late[begins].astype(np.uint64) << np.uint64(63)
 
-def fingerprints(grams: np.ndarray) -> np.ndarray:
-    """The smallest gram hash of every passage of ``RUN_WORDS`` words."""
-    if len(grams) < WINDOW:
-        return grams[:0]
-    least, width = grams, 1
-    while width < WINDOW:
-        step = min(width, WINDOW - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    return np.unique(least)
 
+def fingerprints(begins: np.ndarray, ends: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which lines have the smallest hash of all lines within some passage of ``RUN_WORDS`` words, its outermost words aside.
 
-def grams_near(grams: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """The grams that can lie in one repeated passage with a shared fingerprint: no passage goes on for a window without one."""
-    near = np.zeros(len(grams) + 1, np.int64)
-    at = np.flatnonzero(np.isin(grams, shared))
-    np.add.at(near, np.maximum(at - WINDOW + 1, 0), 1)
-    np.add.at(near, np.minimum(at + WINDOW, len(grams)), -1)
-    return np.unique(grams[np.cumsum(near[:-1]) > 0])
-
-
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A passage lies within one text; ``bounds`` has the first word of each text and the end of the last.
+    """
+    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    passages = np.concatenate([bounds[:-1], begins, ends - RUN_WORDS + 1])
+    passages = passages[(passages >= 0) & (passages <= len(text_of) - RUN_WORDS)]
+    passages = passages[text_of[passages] == text_of[passages + RUN_WORDS - 1]]
+    first, last = np.searchsorted(begins, passages + 1), np.searchsorted(ends, passages + RUN_WORDS - 1, side="right")
+    first, last = first[last > first], last[last > first]
+    chosen = np.zeros(len(hashes), bool)
+    # The smallest of 1, 2, 4 ... lines from each one on; two of these make up any passage.
+    least, level, width = np.arange(len(hashes)), np.log2(last - first).astype(int), 1
+    for k in range(level.max(initial=-1) + 1):
+        if k:
+            one, other = least[:-width], least[width:]
+            least, width = np.where(hashes[one] <= hashes[other], one, other), 2 * width
+        at = level == k
+        one, other = least[first[at]], least[last[at] - width]
+        chosen[np.where(hashes[one] <= hashes[other], one, other)] = True
+    return chosen
+
+
+def text_prints(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """The lines that stand for some texts, as their hashes, first words and number per text; and every text's word codes."""
+    joined = JoinedTexts(texts)
+    begins, ends, hashes = line_hashes(joined.codes, joined.stops, joined.hashes)
+    chosen = fingerprints(begins, ends, hashes, joined.bounds)
+    begins, hashes, short = begins[chosen], hashes[chosen], word_codes(joined.hashes)
+    edges = np.searchsorted(begins, joined.bounds)
+    at = begins - np.repeat(joined.bounds[:-1], np.diff(edges))
+    return hashes.view(np.int64), at, np.diff(edges), [short[a:b].tobytes() for a, b in pairwise(joined.bounds)]
+
+
+def word_codes(hashes: np.ndarray) -> np.ndarray:
+    """Words as 16-bit numbers, enough to tell where two matching texts part."""
+    return hashes.astype("<u2")
+
+
+def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [fingerprints(text_grams(text.as_py())) for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "parts"])
-
+        row = 0
+        for texts in text_groups(batch.column("text")):
+            hashes, at, sizes, codes = text_prints(texts)
+            lines = pa.StructArray.from_arrays([pa.array(hashes), pa.array(at.astype(np.int32))], ["line", "at"])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), lines)
+            columns = [batch.column("doc_id").slice(row, len(texts)), lists, pa.array(codes, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lines", "codes"])
+            row += len(texts)
+
+
+def _equal_items(one: np.ndarray, other: np.ndarray) -> int:
+    """How many items agree before the first that differ."""
+    size, at, step = min(len(one), len(other)), 0, 64
+    while at < size:
+        end = min(at + step, size)
+        differ = one[at:end] != other[at:end]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = end, 2 * step
+    return size
+
+
+def matching_runs(words: np.ndarray, other: np.ndarray, meets: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Passages of ``words`` with at least ``RUN_WORDS`` words in a row that ``other`` holds.
+
+    ``meets`` gives the places where both have the same line, in order. Each is followed in both directions, unless it
+    lies in a passage found before and cannot make that any longer.
+    """
 
-def _grams_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(batch.column("text"), batch.column("shared"), strict=True)
-        found = [grams_near(text_grams(text.as_py()), shared.values.to_numpy()) for text, shared in pairs]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "parts"])
-
-
-def cut_lines(text: bytes, seen: np.ndarray) -> tuple[bytes, int]:
-    """The text without passages that were seen before, in earlier documents or further up in this one."""
-    codes = byte_codes(text)
-    starts, stops = word_ranges(codes)
-    grams = _grams(codes, starts, stops)
-    # Where a gram occurs again in this text, its later occurrences are repeats too.
-    old = np.ones(len(grams), bool)
-    old[np.unique(grams, return_index=True)[1]] = False
-    old |= np.isin(grams, seen)
-    if not old.any():
-        return text, 0
-    edges = np.zeros(len(starts) + 1, np.int64)
-    edges[: len(grams)] += old
-    edges[GRAM_WORDS : GRAM_WORDS + len(grams)] -= old
-    gone = long_runs(np.cumsum(edges[:-1]) > 0, np.ones(len(starts), np.int64), RUN_WORDS)
-    borders = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
+    def equal(k: int, shift: int) -> bool:
+        return 0 <= k < len(words) and 0 <= k - shift < len(other) and words[k] == other[k - shift]
+
+    runs: list[tuple[int, int]] = []
+    left = right = 0
+    for at, there in meets:
+        if left <= at < right and not equal(left - 1, at - there) and not equal(right, at - there):
+            continue
+        start = at - _equal_items(words[:at][::-1], other[:there][::-1])
+        end = at + _equal_items(words[at:], other[there:])
+        if end - start >= RUN_WORDS:
+            runs.append((start, end))
+            left, right = (min(left, start), max(right, end)) if start <= right and left <= end else (start, end)
+    return runs
+
+
+def cut_runs(text: bytes, found: pa.ListScalar) -> tuple[bytes, int, list[int]]:
+    """The text without the passages that it repeats, the number of words removed, and where these passages came from."""
+    if not found.is_valid:
+        return text, 0, []
+    joined, matches = JoinedTexts([text]), found.values
+    starts, stops, short = joined.starts, joined.stops, word_codes(joined.hashes)
+    gone, sources = np.zeros(len(short) + 2, bool), []
+    for k, source in enumerate(matches.field("source").to_pylist()):
+        other, begin = np.frombuffer(matches.field("codes")[k].as_py(), "<u2"), matches.field("begin")[k].as_py()
+        at, there = (matches.field(name)[k].values.to_numpy() for name in ("at", "there"))
+        if runs := matching_runs(short, other, zip(at.tolist(), (there - begin).tolist(), strict=True)):
+            sources.append(source)
+            for start, end in runs:
+                gone[start + 1 : end + 1] = True
+    edges = np.flatnonzero(gone[1:] != gone[:-1])
     left, at = [], 0
-    for first, end in zip(borders[::2], borders[1::2], strict=True):
+    for first, end in zip(edges[::2], edges[1::2], strict=True):
         start, stop = int(starts[first]), int(stops[end - 1])
         line = text.rfind(b"\n", 0, start) + 1
         # Whole lines go with their line end; a line of which the beginning stays keeps it.
@@ -94,27 +161,41 @@ def cut_lines(text: bytes, seen: np.ndarray) -> tuple[bytes, int]:
         left.append(text[at : line if whole else start])
         at = (_LINE_REST if whole else _SPACES).match(text, stop).end()
     left.append(text[at:])
-    return b"".join(left), int(gone.sum())
+    return b"".join(left), int(gone.sum()), sources
+
+
+def shared_lines(prints: DataFrame) -> DataFrame:
+    """Where a document (``doc_id``) has lines that an earlier document, or earlier text of its own, holds first.
+
+    Per document and ``source``: the words where these lines begin in the one (``at``) and in the other (``there``).
+    """
+    places = prints.select("doc_id", F.explode("lines").alias("line")).select("line.line", F.struct("doc_id", "line.at").alias("place"))
+    first = places.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    later = places.join(written(first.select("line", "first"), "first_lines"), "line").where("first < place")
+    meets = F.array_sort(F.collect_list(F.struct("place.at", F.col("first.at").alias("there"))))
+    pairs = later.groupBy(F.col("place.doc_id").alias("doc_id"), F.col("first.doc_id").alias("source")).agg(meets.alias("meets"))
+    return written(pairs.select("doc_id", "source", F.col("meets.at").alias("at"), F.col("meets.there").alias("there")), "shared_lines")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """Delete every passage of 50 words or more that an earlier document (by doc_id) or earlier text of its own holds.
 
-    A passage may span lines, or start and end within them. Each run of 50 words keeps the smallest of its gram hashes
-    as fingerprint, so two documents that share such a run share a fingerprint. Around shared fingerprints, documents
-    are then compared on the grams of all words, which gives the ends of a repeated passage to the word. Words compare
-    without regard to the case of A-Z; white space, empty lines and line ends do not count.
+    Of the lines within any 50 words, the one with the smallest hash is a fingerprint, so texts that share a passage
+    share a fingerprint. It leads to the document that has it first; from there the match is followed word by word in
+    both directions, and removed if this one document holds 50 words of it in a row. A passage may start and end anywhere.
 
     Returns ``docs`` with the remaining texts, ``removed_words`` and ``repeats_of`` (documents that hold the removed
-    passages first). Null and empty texts stay as they are. Rows without doc_id are cleared of their own repeats only;
-    rows that share a doc_id count as one document.
+    passages). Null and empty texts and rows without doc_id stay as they are; rows that share a doc_id count as one
+    document. Columns of ``docs`` with the names of new ones are replaced, all others pass through.
     """
-    texts = texts_of(docs).filter("doc_id is not null")
-    schema = "doc_id long, parts array<long>"
-    prints = written(texts.mapInArrow(_fingerprints, schema), "fingerprints").select("doc_id", F.explode("parts").alias("part"))
-    shared = prints.join(first_holders(prints), "part").groupBy("doc_id").agg(F.collect_set("part").alias("shared"))
-    grams = written(texts.join(shared, "doc_id").mapInArrow(_grams_near, schema), "grams")
-    return without_repeats(docs, parts_seen_before(grams.select("doc_id", F.explode("parts").alias("part"))), cut_lines)
+    texts = texts_of(docs).where("doc_id is not null")
+    begin = F.greatest(F.array_min("there") - REACH, F.lit(0))
+    prints = written(texts.mapInArrow(_prints, "doc_id long, lines array<struct<line:long,at:int>>, codes binary"), "lines")
+    pairs = shared_lines(prints).select("*", begin.alias("begin"), (F.array_max("there") + REACH).alias("end"))
+    joined = pairs.join(prints.select(F.col("doc_id").alias("source"), "codes"), "source")
+    part = F.expr("substring(codes, 2 * begin + 1, 2 * (end - begin))").alias("codes")
+    found = joined.select("doc_id", F.struct("source", "begin", part, "at", "there").alias("match"))
+    return without_repeats(docs, found.groupBy("doc_id").agg(F.collect_list("match").alias("found")), cut_runs)
 
 
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +22,17 @@ def first_holders(parts: DataFrame) -> DataFrame:
 
 
 def parts_seen_before(parts: DataFrame) -> DataFrame:
-    """Per document the parts that a document with a smaller id holds (``parts``) and the first of those documents (``sources``)."""
+    """What was ``found`` per document: the parts that a document with a smaller id holds, and the first of those (``sources``)."""
     later = parts.join(first_holders(parts), "part").filter("first < doc_id")
-    return later.groupBy("doc_id").agg(F.collect_list("part").alias("parts"), F.collect_set("first").alias("sources"))
+    return later.groupBy("doc_id").agg(F.struct(F.collect_list("part").alias("parts"), F.collect_set("first").alias("sources")).alias("found"))
 
 
-def without_repeats(docs: DataFrame, seen: DataFrame, cut: Callable[[bytes, np.ndarray], tuple[bytes, int]]) -> DataFrame:
+def without_repeats(docs: DataFrame, seen: DataFrame, cut: Callable[[bytes, pa.Scalar], tuple[bytes, int, list[int]]]) -> DataFrame:
     """``docs`` with shortened texts, and the columns ``removed_words`` and ``repeats_of`` (sorted doc_ids).
 
-    ``cut`` takes a text and the hashes of its parts seen before, and returns what is left and how many words went.
-    Columns of ``docs`` that have these names are replaced; all others pass through.
+    ``seen`` holds what was ``found`` for a ``doc_id``. ``cut`` takes a text and this value (or null), and returns what is
+    left of the text, how many words went and which documents hold them.
+    Columns of ``docs`` that have the new names are replaced; all others pass through.
     """
     added = {"removed_words": "long", "repeats_of": "array<long>"}
     others = [name for name in docs.columns if name not in {"text", *added}]
@@ -40,27 +40,18 @@ def without_repeats(docs: DataFrame, seen: DataFrame, cut: Callable[[bytes, np.n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = [], []
-            for text, parts in zip(batch.column("text").to_pylist(), batch.column("parts").to_pylist(), strict=True):
-                left, words = cut(text, np.array(parts or [], np.int64)) if text else (text, 0)
+            texts, removed, sources = [], [], []
+            for text, found in zip(batch.column("text"), batch.column("found"), strict=True):
+                left, words, holders = cut(text.as_py(), found) if text.is_valid else (None, 0, [])
                 texts.append(left)
                 removed.append(words)
-            columns = [batch.column("row"), pa.array(texts, pa.binary()), pa.array(removed, pa.int64()), batch.column("repeats_of")]
+                sources.append(sorted(set(holders)))
+            columns = [batch.column("row"), pa.array(texts, pa.binary()), pa.array(removed, pa.int64()), pa.array(sources, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["row", "text", "removed_words", "repeats_of"])
 
-    joined = rows.join(seen, "doc_id", "left").select("row", "text", "parts", F.array_sort("sources").alias("repeats_of"))
+    joined = rows.join(seen, "doc_id", "left").select("row", "text", "found")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text binary, removed_words long, repeats_of array<long>"
     cleaned = joined.mapInArrow(run, schema).withColumn("text", F.col("text").cast("string"))
-    none = F.expr("cast(array() as array<long>)")
-    columns = {name: F.col("row")[name] for name in others} | {"text": F.col("text"), "removed_words": F.col("removed_words"), "repeats_of": F.coalesce("repeats_of", none)}
+    columns = {name: F.col("row")[name] for name in others} | {"text": F.col("text"), "removed_words": F.col("removed_words"), "repeats_of": F.col("repeats_of")}
     order = [name for name in docs.columns if name not in added] + [*added]
     return cleaned.select(*(columns[name].alias(name) for name in order))
-
-
-def long_runs(repeated: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
-    """Of the parts marked as repeated, those in unbroken runs whose sizes add up to ``least`` or more."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]])))
-    chosen = np.zeros(len(repeated), bool)
-    for start, stop in zip(edges[::2], edges[1::2], strict=True):
-        chosen[start:stop] = sizes[start:stop].sum() >= least
-    return chosen

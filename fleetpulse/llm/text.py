@@ -6,7 +6,10 @@ and are read as arrays of byte values: no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,9 @@ SPACES[[32, *range(9, 14)]] = True
 PUNCTUATION = np.ones(256, bool)
 PUNCTUATION[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
+# Text that is hashed at once; this takes about 50 times as much memory.
+PIECE_BYTES = 1_000_000
+
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` as a table in the shared scratch folder: computed once, with a short lineage that survives lost executors."""
@@ -90,7 +96,46 @@ def word_ranges(codes: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.
     return edges[::2], edges[1::2]
 
 
+def range_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hash of every range, for ranges in order that do not overlap; long texts are hashed piece by piece."""
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = starts[at]
+        end = max(at + 1, int(np.searchsorted(stops, first + PIECE_BYTES, side="right")))
+        hashes[at:end] = TextHashes(codes[first : stops[end - 1]]).of(starts[at:end] - first, stops[at:end] - first)
+        at = end
+    return hashes
+
+
 def word_hashes(text: bytes | None, separators: np.ndarray = SPACES) -> np.ndarray:
     """One hash per word of the text, in order, regardless of the case of A-Z."""
     codes = byte_codes(text)
-    return TextHashes(codes).of(*word_ranges(codes, separators))
+    return range_hashes(codes, *word_ranges(codes, separators))
+
+
+class JoinedTexts:
+    """The words of several texts, read together: ``codes`` of all bytes, and ``starts``, ``stops`` and ``hashes`` of all words.
+
+    The words of text k are those from ``bounds[k]`` up to ``bounds[k + 1]``.
+    """
+
+    def __init__(self, texts: list[bytes | None]):
+        self.codes = byte_codes(b"\n".join(text or b"" for text in texts))
+        self.starts, self.stops = word_ranges(self.codes)
+        self.hashes = range_hashes(self.codes, self.starts, self.stops)
+        offsets = np.cumsum([0, *(len(text or b"") + 1 for text in texts)])
+        self.bounds = np.searchsorted(self.starts, offsets)
+
+
+def text_groups(column: pa.Array) -> Iterator[list[bytes | None]]:
+    """The texts of a column in groups of bounded size; a longer text is a group of its own."""
+    group, size = [], 0
+    for text in column:
+        text = text.as_py()
+        if group and size + len(text or b"") > PIECE_BYTES:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text or b"")
+    if group:
+        yield group

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from fleetpulse.llm.chunk_dedup import chunk_borders, chunk_digests, cut_chunks, dedup_chunks
 from fleetpulse.llm.decontamination import contamination_report
-from fleetpulse.llm.line_dedup import cut_lines, dedup_lines
+from fleetpulse.llm.line_dedup import RUN_WORDS, dedup_lines, text_prints
 from fleetpulse.llm.main_text import extract_main_text, main_text
 from fleetpulse.llm.near_duplicates import near_duplicate_groups
 from fleetpulse.llm.preferences import TURNS, format_preferences
@@ -123,7 +123,7 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs):
 
 
 # Chunks that reach across an end of the repeated passage (70 words) stay.
-@pytest.mark.parametrize(("dedup", "least"), [(dedup_lines, 70), (dedup_chunks, 30)])
+@pytest.mark.parametrize(("dedup", "least"), [(dedup_lines, 70), (dedup_chunks, 40)])
 def test_later_repeats_go_and_other_texts_stay(docs, dedup, least):
     before = {row.doc_id: row for row in docs.collect()}
     result = dedup(docs)
@@ -135,13 +135,62 @@ def test_later_repeats_go_and_other_texts_stay(docs, dedup, least):
     assert before[6].text.split("\n")[0][:300] in after[6].text
 
 
-@pytest.mark.parametrize("end", ["\r\n", "\n\n", "\n  \n"])
-def test_line_ends_and_empty_lines_do_not_hide_a_repeat(end):
+def test_line_ends_and_empty_lines_do_not_hide_a_repeat(spark):
     lines = [prose(k, 10) for k in range(7)]
     text = "\n".join([*lines, prose(8, 30), ""])
-    left, removed = cut_lines((text + end.join([*lines, ""])).encode(), np.array([], np.int64))
-    assert left.decode().split() == text.split()
-    assert removed == 70
+    rows = [(k, text + end.join([*lines, ""])) for k, end in enumerate(["\r\n", "\n\n", "\n  \n"])]
+    for row in rows:  # alone, each text repeats its own beginning
+        (got,) = dedup_lines(spark.createDataFrame([row], "doc_id long, text string")).collect()
+        assert got.text.split() == text.split()
+        assert (got.removed_words, got.repeats_of) == (70, [row[0]])
+
+
+def repeated_words(texts):
+    """By brute force: the words of each text that lie in 50 words in a row of an earlier text, or of earlier words of its own."""
+    split, result = [words(text) for text in texts], []
+    for k, own in enumerate(split):
+        gone = set()
+        for other in range(k + 1):
+            places = {}
+            for j in range(len(split[other]) - RUN_WORDS, -1, -1):
+                places[tuple(split[other][j : j + RUN_WORDS])] = j
+            for at in range(len(own) - RUN_WORDS + 1):
+                found = places.get(tuple(own[at : at + RUN_WORDS]))
+                if found is not None and (other < k or found < at):
+                    gone.update(range(at, at + RUN_WORDS))
+        result.append(len(gone))
+    return result
+
+
+def test_repeats_are_those_of_a_full_search(spark):
+    rng = random.Random(30)
+    passages = [prose(f"passage {k}", rng.randint(20, 120)) for k in range(30)]
+    texts = []
+    for k in range(150):
+        parts = [rng.choice([prose(f"{k} {j}", rng.randint(1, 40)), rng.choice(passages)]) for j in range(rng.randint(1, 7))]
+        texts.append(rng.choice([" ", "\n", ". "]).join(parts))
+    texts += ["la " * 300, "la " * 200, "one two three\n" * 90]
+    got = dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    expected = repeated_words(texts)
+    # A line's first holder may have less of a passage than another earlier text: such a repeat can stay.
+    assert all(row.removed_words <= n for row, n in zip(got, expected, strict=True))
+    assert sum(row.removed_words for row in got) >= 0.97 * sum(expected) > 5000
+
+
+def test_every_repeated_passage_of_fifty_words_shares_a_line():
+    for k in range(600):
+        passage = (prose(k, 50), "la " * 50, "no la la " * 17)[k % 3]
+        first, second = (set(text_prints([f"{prose(f'{k} {side}', 40)} {passage} {prose(f'{side} {k}', 40)}".encode()])[0]) for side in "ab")
+        assert first & second
+
+
+def test_pieces_of_two_texts_do_not_add_up(spark):
+    a, b = prose(40, 200).split(), prose(41, 200).split()
+    texts = [" ".join(a), " ".join(b)] + [" ".join([*a[k : k + 34], *b[k : k + 34]]) for k in range(0, 160, 4)]
+    got = dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert all(row.removed_words == 0 for row in got.where("doc_id < 3").collect())
+    alone = [dedup_lines(spark.createDataFrame([(0, texts[0]), (1, texts[1]), (2, text)], "doc_id long, text string")) for text in texts[3:6]]
+    assert all(row.removed_words == 0 for result in alone for row in result.collect())
 
 
 def test_repeats_that_start_and_end_within_lines_go(spark):
