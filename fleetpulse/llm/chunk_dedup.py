@@ -68,8 +68,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.list_(pa.int64()))], ["doc_id", "chunks"])
 
 
-def cut_chunks(text: bytes, seen: np.ndarray) -> tuple[bytes, int]:
-    """The text without runs of chunks that were seen before, in earlier documents or further up in this one."""
+def cut_chunks(text: bytes, seen: np.ndarray) -> tuple[bytes, int, int]:
+    """The text without runs of chunks that were seen before, in earlier documents or further up in this one.
+
+    Also returns the words removed and those of all chunks seen before.
+    """
     codes = np.frombuffer(text, np.uint8)
     borders = chunk_borders(codes)
     digests = chunk_digests(codes, borders)
@@ -77,17 +80,18 @@ def cut_chunks(text: bytes, seen: np.ndarray) -> tuple[bytes, int]:
     repeated[np.unique(digests, return_index=True)[1]] = False
     repeated |= np.isin(digests, seen)
     words = word_ranges(codes)[0]
-    left, at, removed = [], 0, 0
+    left, at, removed, shared = [], 0, 0, 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]])))
     for start, stop in zip(borders[edges[::2]].tolist(), borders[edges[1::2]].tolist(), strict=True):
         before, first, last = np.searchsorted(words, [start - GEAR_BYTES, start, stop])
+        shared += int(last - first)
         if last - before >= RUN_WORDS:
             left.append(text[at:start])
             at, removed = stop, removed + int(last - first)
-    return b"".join([*left, text[at:]]), removed
+    return b"".join([*left, text[at:]]), removed, shared
 
 
-def _cut(text: bytes, found: pa.StructScalar) -> tuple[bytes, int, list[int]]:
+def _cut(text: bytes, found: pa.StructScalar) -> tuple[bytes, int, int, list[int]]:
     seen = found.as_py() or {"parts": [], "sources": []}
     return *cut_chunks(text, np.array(seen["parts"], np.int64)), seen["sources"]
 
@@ -98,8 +102,8 @@ def dedup_chunks(docs: DataFrame) -> DataFrame:
     Texts are cut into chunks at borders that their content defines, and chunks are compared by digest: the first
     holder keeps a chunk, later runs of such chunks go. Words stay whole.
 
-    Returns ``docs`` with the remaining texts, ``removed_words`` and ``repeats_of`` (documents that hold removed
-    chunks first). Null and empty texts stay as they are. Rows without doc_id are cleared of their own repeats only;
+    Returns ``docs`` with the remaining texts, ``removed_words``, ``shared_words`` (in repeated chunks, short runs
+    included) and ``repeats_of`` (documents that hold repeated chunks first). Null and empty texts stay as they are. Rows without doc_id are cleared of their own repeats only;
     rows that share a doc_id count as one document.
     """
     texts = texts_of(docs).filter("doc_id is not null")

@@ -115,7 +115,7 @@ def _equal_items(one: np.ndarray, other: np.ndarray) -> int:
 
 
 def matching_runs(words: np.ndarray, other: np.ndarray, meets: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Passages of ``words`` with at least ``RUN_WORDS`` words in a row that ``other`` holds.
+    """Passages of ``words`` that ``other`` holds too.
 
     ``meets`` gives the places where both have the same line, in order. Each is followed in both directions, unless it
     lies in a passage found before and cannot make that any longer.
@@ -131,26 +131,31 @@ def matching_runs(words: np.ndarray, other: np.ndarray, meets: Iterator[tuple[in
             continue
         start = at - _equal_items(words[:at][::-1], other[:there][::-1])
         end = at + _equal_items(words[at:], other[there:])
+        runs.append((start, end))
         if end - start >= RUN_WORDS:
-            runs.append((start, end))
             left, right = (min(left, start), max(right, end)) if start <= right and left <= end else (start, end)
     return runs
 
 
-def cut_runs(text: bytes, found: pa.ListScalar) -> tuple[bytes, int, list[int]]:
-    """The text without the passages that it repeats, the number of words removed, and where these passages came from."""
+def cut_runs(text: bytes, found: pa.ListScalar) -> tuple[bytes, int, int, list[int]]:
+    """The text without the passages that it repeats.
+
+    Also returns the number of words removed, those in all matches of a line or more, and the sources of what was removed.
+    """
     if not found.is_valid:
-        return text, 0, []
+        return text, 0, 0, []
     joined, matches = JoinedTexts([text]), found.values
     starts, stops, short = joined.starts, joined.stops, word_codes(joined.hashes)
     gone, sources = np.zeros(len(short) + 2, bool), []
+    shared = gone.copy()
     for k, source in enumerate(matches.field("source").to_pylist()):
         other, begin = np.frombuffer(matches.field("codes")[k].as_py(), "<u2"), matches.field("begin")[k].as_py()
         at, there = (matches.field(name)[k].values.to_numpy() for name in ("at", "there"))
-        if runs := matching_runs(short, other, zip(at.tolist(), (there - begin).tolist(), strict=True)):
-            sources.append(source)
-            for start, end in runs:
+        for start, end in matching_runs(short, other, zip(at.tolist(), (there - begin).tolist(), strict=True)):
+            shared[start + 1 : end + 1] = True
+            if end - start >= RUN_WORDS:
                 gone[start + 1 : end + 1] = True
+                sources.append(source)
     edges = np.flatnonzero(gone[1:] != gone[:-1])
     left, at = [], 0
     for first, end in zip(edges[::2], edges[1::2], strict=True):
@@ -161,7 +166,7 @@ def cut_runs(text: bytes, found: pa.ListScalar) -> tuple[bytes, int, list[int]]:
         left.append(text[at : line if whole else start])
         at = (_LINE_REST if whole else _SPACES).match(text, stop).end()
     left.append(text[at:])
-    return b"".join(left), int(gone.sum()), sources
+    return b"".join(left), int(gone.sum()), int(shared.sum()), sources
 
 
 def shared_lines(prints: DataFrame) -> DataFrame:
@@ -184,8 +189,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     share a fingerprint. It leads to the document that has it first; from there the match is followed word by word in
     both directions, and removed if this one document holds 50 words of it in a row. A passage may start and end anywhere.
 
-    Returns ``docs`` with the remaining texts, ``removed_words`` and ``repeats_of`` (documents that hold the removed
-    passages). Null and empty texts and rows without doc_id stay as they are; rows that share a doc_id count as one
+    Returns ``docs`` with the remaining texts, ``removed_words``, ``shared_words`` (in matches of 16 words or more, those
+    removed included) and ``repeats_of`` (documents that hold the removed passages). Null and empty texts and rows without doc_id stay as they are; rows that share a doc_id count as one
     document. Columns of ``docs`` with the names of new ones are replaced, all others pass through.
     """
     texts = texts_of(docs).where("doc_id is not null")

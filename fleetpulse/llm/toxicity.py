@@ -15,11 +15,13 @@ from fleetpulse.sources.tables import read_table
 
 # The model is fitted to at most this many labelled documents, chosen by a hash of their id.
 MAX_LABELLED = 20_000
-# Terms that the model knows: those most associated with toxic labels.
-MODEL_TERMS = 1024
-# Term occurrences (documents) below which an association is left to chance.
+# The model knows every term that is found in toxic documents more often than chance explains: in at least this many of
+# them, and this many standard deviations above its share. More labels bring more terms.
 MIN_TOXIC_DOCS = 3
+MIN_DEVIATIONS = 3
 FACTORS = 4
+# Steps of an epoch, so that few labels are learnt from as thoroughly as many.
+FEWEST_BATCHES = 16
 # The first bytes of longer words are terms too, so that inflected and compound forms share evidence; a stem
 # that several different words of a text begin with counts as a further term for each of these numbers of words.
 STEM_BYTES = (5, 7)
@@ -66,7 +68,9 @@ class FactorizationMachine:
         first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
         step = 0
         for _ in range(epochs):
-            for chosen in np.array_split(random.permutation(len(rows)), max(1, len(rows) // batch)):
+            for chosen in np.array_split(random.permutation(len(rows)), max(FEWEST_BATCHES, len(rows) // batch)):
+                if not len(chosen):
+                    continue
                 x = np.zeros((len(chosen), len(self.terms)))
                 for k, row in enumerate(chosen):
                     x[k, rows[row]] = 1
@@ -96,6 +100,15 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(terms, pa.list_(pa.int64()))], ["toxic", "terms"])
 
 
+def _present(model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            present = [model.value.present(terms.values.to_numpy()) for terms in batch.column("terms")]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(present, pa.list_(pa.int64()))], ["toxic", "present"])
+
+    return run
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """Fit the model to labelled documents (``labels``: doc_id and toxic 0 or 1).
 
@@ -108,17 +121,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
 
     n_docs, n_toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     counts = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
-    lift = F.col("t") - F.col("n") * n_toxic / F.lit(max(n_docs, 1))
-    best = counts.filter((F.col("t") >= MIN_TOXIC_DOCS) & (lift > 0)).orderBy((lift * lift / F.col("n")).desc(), "term").limit(MODEL_TERMS)
-    terms = np.sort(np.array([row.term for row in best.select("term").collect()], np.int64))
+    chance = n_toxic / max(n_docs, 1)
+    deviations = (F.col("t") - F.col("n") * chance) / F.sqrt(F.col("n") * max(chance * (1 - chance), 1e-9))
+    telling = counts.filter((F.col("t") >= MIN_TOXIC_DOCS) & (deviations >= MIN_DEVIATIONS))
+    terms = np.sort(np.array([row.term for row in telling.select("term").collect()], np.int64))
 
     share = (n_toxic + 0.01) / (n_docs + 1)
     random = np.random.default_rng(3)
     model = FactorizationMachine(terms, float(np.log(share / (1 - share))), np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), FACTORS)))
     if len(terms):
-        chosen = F.array_intersect("terms", F.array(*map(F.lit, terms.tolist())))
-        training = rows.select("toxic", chosen.alias("terms")).collect()
-        model.fit([np.searchsorted(terms, row.terms) for row in training], np.array([row.toxic for row in training], float))
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        training = rows.mapInArrow(_present(shared), "toxic int, present array<long>").collect()
+        model.fit([np.array(row.present, int) for row in training], np.array([row.toxic for row in training], float))
     return model
 
 

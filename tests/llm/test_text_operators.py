@@ -142,7 +142,7 @@ def test_line_ends_and_empty_lines_do_not_hide_a_repeat(spark):
     for row in rows:  # alone, each text repeats its own beginning
         (got,) = dedup_lines(spark.createDataFrame([row], "doc_id long, text string")).collect()
         assert got.text.split() == text.split()
-        assert (got.removed_words, got.repeats_of) == (70, [row[0]])
+        assert (got.removed_words, got.shared_words, got.repeats_of) == (70, 70, [row[0]])
 
 
 def repeated_words(texts):
@@ -289,8 +289,21 @@ def test_toxicity_learns_from_labels(spark, docs):
     assert len(none) == docs.count() and all(0 <= r.score < 0.3 or r.score == 0.01 for r in none)
 
 
+def test_toxicity_learns_terms_that_only_insult_together(spark):
+    # A made-up insult and a made-up group: each is harmless in most texts, both together are toxic.
+    def text(k):
+        return f"{prose(k, 40)} {'zork' if k % 3 == 0 else ''} {prose(-k, 20)} {'glimmerfolk' if k % 5 < 2 else ''}"
+
+    toxic = {k: k % 3 == 0 and k % 5 < 2 for k in range(1, 901)}
+    rows = spark.createDataFrame([(k, text(k)) for k in toxic], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(toxic[k])) for k in range(1, 601)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity_scores(rows, fit_toxicity(rows, labels)).collect()}
+    assert all((scores[k] >= 0.3) == toxic[k] for k in range(601, 901))
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
-    items = spark.createDataFrame([], "item_id long, text string")
-    for result in (near_duplicate_groups(empty), contamination_report(docs, items), dedup_lines(empty), dedup_chunks(empty), quality_verdicts(empty), shuffled_shards(empty)):
+    items, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    for result in (near_duplicate_groups(empty), contamination_report(docs, items), dedup_lines(empty), dedup_chunks(empty), quality_verdicts(empty), shuffled_shards(empty), toxicity_scores(empty, fit_toxicity(empty, labels)), encode_documents(empty, vocabulary)):
         assert result.count() in {0, docs.count()}
