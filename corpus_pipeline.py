@@ -3,6 +3,9 @@
 Each stage takes what the one before it kept and returns documents in the same columns; the last one returns
 tokens. A stage's result is written to the shared scratch folder and read back as the next one's input, so a
 lost executor costs at most one stage.
+
+Every stage needs ``doc_id`` and ``text`` and passes other columns on. Documents without text stay. Stages that drop
+documents name them by ``doc_id``: rows without one stay, and rows that share one go together.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from fleetpulse.llm.tokenization import VOCABULARY_FILE, encode_documents
 from fleetpulse.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_scores
 from fleetpulse.sources.tables import read_table
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with a toxicity score below the threshold."""
@@ -29,10 +34,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without runs of lines that repeat earlier text; those of which nothing is left go."""
-    cleaned = dedup_lines(docs).filter((F.col("removed_words") == 0) | F.col("text").rlike(r"\S"))
-    changed = F.col("removed_words") > 0
-    return cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    """Documents without the passages that repeat earlier text.
+
+    A document that would be cut goes as a whole if it shares most of its words with earlier text: what is left of a near
+    copy would be scraps that no longer resemble the original. A column ``n_chars`` follows the text.
+    """
+    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct(docs.columns).alias("row")))
+    n_words = F.regexp_count("text", F.lit(WORD)) + F.col("removed_words")
+    kept = cleaned.where(F.when(F.col("removed_words") > 0, 2 * F.col("shared_words") <= n_words).otherwise(True))
+    length = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("row")["n_chars"] if "n_chars" in docs.columns else None)
+    changed = {"text": F.col("text"), "n_chars": length}
+    return kept.select(*(changed.get(name, F.col("row")[name]).cast(docs.schema[name].dataType).alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
