@@ -64,15 +64,20 @@ def parse_date(cell: Column) -> Column:
     return let(strip_ws(cell), from_text)
 
 
+def read_number(cell: Column) -> Column:
+    """A measure cell as a decimal; null where it holds no number, or one that is too large."""
+
+    def from_text(text: Column) -> Column:
+        value = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,6)"))
+        return let(value, lambda v: F.when(F.abs(v) < F.lit(NUMBER_LIMIT), v))
+
+    return let(strip_ws(cell), from_text)
+
+
 def coerce_number(cell: Column) -> Column:
     """Read a measure cell as ``decimal(18,6)``; anything unreadable is 0.
 
     The value is rounded to 6 decimals, halves away from zero, and kept only
     when its size is below 10^12. A null cell (absent field) is 0 too.
     """
-
-    def from_text(text: Column) -> Column:
-        value = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,6)"))
-        return let(value, lambda v: F.when(F.abs(v) < F.lit(NUMBER_LIMIT), v))
-
-    return F.coalesce(let(strip_ws(cell), from_text), F.lit(0)).cast("decimal(18,6)")
+    return F.coalesce(read_number(cell), F.lit(0)).cast("decimal(18,6)")

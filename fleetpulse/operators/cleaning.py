@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.parsing import coerce_number, parse_date
+from fleetpulse.functions.parsing import coerce_number, parse_date, read_number
+from fleetpulse.functions.text import strip_ws
 from fleetpulse.sources.tables import MEASURES
 from fleetpulse.sources.tabs import REQUIRED_FIELDS, cell_at, loadable_rows, tab_catalog
 
@@ -235,6 +236,47 @@ def arrival_delay_profile(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFram
     )
 
 
+def unreadable_measures(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
+    """Per loadable tab and measure in its header: cells with text, and those of them that silently count as 0.
+
+    A written zero is readable; ``-``, ``nan`` and ``1,200`` are not. ``first_row_ord`` leads to the first cell to correct.
+    Tabs without rows and measures without faults are listed too.
+    """
+    bits = {m: F.lit(1 << k) for k, m in enumerate(MEASURES)}
+
+    def flags(fault) -> Column:
+        """The measures with this fault, as the bits of one number."""
+        return sum((F.when(fault(F.col(m)), bit).otherwise(0) for m, bit in bits.items()), F.lit(0))
+
+    def filled(cell: Column) -> Column:
+        return F.coalesce(strip_ws(cell), F.lit("")) != ""
+
+    cells = loadable_rows(yard_tabs, tab_rows, distinct=False, columns=MEASURES)
+    # Rows delivered twice are found on two numbers instead of all their cells.
+    rows = cells.select("tab_id", "row_ord", flags(filled).alias("filled"), flags(lambda c: filled(c) & read_number(c).isNull()).alias("unreadable")).distinct()
+    has = {m: {name: F.col(name).bitwiseAND(bit) != 0 for name in ("filled", "unreadable")} for m, bit in bits.items()}
+    counts = rows.groupBy("tab_id").agg(
+        *(
+            F.struct(
+                F.count(F.when(has[m]["filled"], 1)).alias("filled"),
+                F.count(F.when(has[m]["unreadable"], 1)).alias("unreadable"),
+                F.min(F.when(has[m]["unreadable"], F.col("row_ord"))).alias("first_row_ord"),
+            ).alias(m)
+            for m in MEASURES
+        )
+    )
+    tabs = tab_catalog(yard_tabs).where("loadable").join(counts, "tab_id", "left")
+    listed = F.array(*(F.struct(F.lit(m).alias("measure"), (F.col(f"p_{m}") > 0).alias("present"), F.col(m).alias("found")) for m in MEASURES))
+    return tabs.select("tab_id", "title", F.inline(listed)).where("present").select(
+        "tab_id",
+        "title",
+        "measure",
+        F.coalesce("found.filled", F.lit(0)).cast("bigint").alias("filled"),
+        F.coalesce("found.unreadable", F.lit(0)).cast("bigint").alias("unreadable"),
+        "found.first_row_ord",
+    )
+
+
 def header_layouts(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     """Distinct repaired header layouts with their tab, routed-tab and row counts."""
     cat = tab_catalog(yard_tabs).where(F.size("names") > 0).select("tab_id", "names", "city")

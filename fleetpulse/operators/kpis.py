@@ -98,6 +98,12 @@ def scope_day_totals(facts: DataFrame) -> DataFrame:
     return fleet.unionByName(cities)
 
 
+def _active_pct() -> Column:
+    """Share of active riders in percent; 0 without riders, as on days whose rows all lack a phone number."""
+    share = r0_long(F.col("V").cast("double") / F.col("T") * 100.0)
+    return F.when(F.col("T") == 0, F.lit(0).cast("bigint")).otherwise(share).alias("active_pct")
+
+
 def kpi_columns() -> list[Column]:
     """The eight report KPIs from G, A, N, T, V (fleet formulas)."""
     d = F.greatest(F.col("V"), F.lit(1))
@@ -110,9 +116,7 @@ def kpi_columns() -> list[Column]:
         r0_long(n / d).alias("avg_orders"),
         F.greatest(trunc_long(F.col("A") - F.col("N")), F.lit(0).cast("bigint")).alias("missed"),
         F.col("V").cast("bigint").alias("active_riders"),
-        F.when(F.col("T") == 0, F.lit(0).cast("bigint"))
-        .otherwise(r0_long(F.col("V").cast("double") / F.col("T") * 100.0))
-        .alias("active_pct"),
+        _active_pct(),
     ]
 
 
@@ -198,6 +202,14 @@ def scope_week_over_week(facts: DataFrame) -> DataFrame:
     return with_offset_changes(daily_scope_kpis(facts), ["scope", "is_total"], 7, "week_ago", "wow")
 
 
+def city_week_over_week(facts: DataFrame) -> DataFrame:
+    """Each city's KPIs beside those of the same weekday a week earlier; zeros where it had no rows on that day.
+
+    Separates weekly seasonality from real drops. A row depends on its city's facts of these two days only.
+    """
+    return with_offset_changes(with_kpis(city_day_totals(facts), ["day", "city"]), ["city"], 7, "last_week", "change")
+
+
 def city_kpi_changes(facts: DataFrame) -> DataFrame:
     """Per (report date, city with rows): fleet formulas on the city's rows, with changes."""
     city_kpis = with_kpis(city_day_totals(facts), ["day", "city"])
@@ -223,7 +235,7 @@ def rider_counts_from_totals(city_totals: DataFrame) -> DataFrame:
         "city",
         F.col("T").alias("total_riders"),
         F.col("V").alias("active_riders"),
-        r0_long(F.col("V").cast("double") / F.col("T") * 100.0).alias("active_pct"),
+        _active_pct(),
     )
 
 
@@ -240,7 +252,7 @@ def city_metrics_from_totals(totals: DataFrame) -> DataFrame:
         (F.col("L") / F.col("rows")).cast("double").alias("login_hrs_mean"),
         F.col("T").alias("total_riders"),
         F.col("V").alias("active_riders"),
-        r0_long(F.col("V").cast("double") / F.col("T") * 100.0).alias("active_pct"),
+        _active_pct(),
         r0_long(g / d).alias("avg_earnings"),
         r0_long(n / d).alias("avg_trips"),
         F.greatest(trunc_long(F.col("A") - F.col("N")), F.lit(0).cast("bigint")).alias("missed_orders"),

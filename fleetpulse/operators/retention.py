@@ -12,7 +12,7 @@ def rider_retention(facts: DataFrame, n: int = WINDOW_DAYS) -> DataFrame:
     """Per report date and city: active riders of the ``n``-day window, of the one before, and of both.
 
     A rider is active on days with positive ``gmv``. Dates without an active rider in either window are left out,
-    and ``retention_pct`` is null if the earlier window had none.
+    and ``retention_pct`` is 0 if the earlier window had none.
 
     Facts are never copied to report dates. Each active day counts its rider in from that day, and out again on the
     next active day or when the day leaves the window; running sums of these steps give the riders of a window.
@@ -44,7 +44,7 @@ def rider_retention(facts: DataFrame, n: int = WINDOW_DAYS) -> DataFrame:
     )
     counts = counts.withColumn("previous_riders", F.lag("active_riders", n, 0).over(by_day)).where("either > 0")
     retained = F.col("active_riders") + F.col("previous_riders") - F.col("either")
-    share = F.when(F.col("previous_riders") > 0, F.col("retained_riders") * 100.0 / F.col("previous_riders"))
+    share = F.when(F.col("previous_riders") > 0, F.col("retained_riders") * 100.0 / F.col("previous_riders")).otherwise(0.0)
     return counts.withColumn("retained_riders", retained).select(
         F.col("day").alias("report_date"),
         "city",
@@ -71,5 +71,5 @@ counts AS (
            COUNT(*) FILTER (now AND before) AS retained_riders
     FROM seen GROUP BY report_date, city
 )
-SELECT *, CASE WHEN previous_riders > 0 THEN retained_riders * 100.0::DOUBLE / previous_riders END AS retention_pct FROM counts
+SELECT *, CASE WHEN previous_riders > 0 THEN retained_riders * 100.0::DOUBLE / previous_riders ELSE 0 END AS retention_pct FROM counts
 """

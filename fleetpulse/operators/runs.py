@@ -116,6 +116,27 @@ def stale_report_runs(report_runs: DataFrame, rows: DataFrame, n: int = WINDOW_D
     )
 
 
+def report_corrections(report_runs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Published fleet figures that later arrivals have made wrong, with their corrected values.
+
+    Compares, for the current run of every report date, what it could see with what the same report shows once every
+    row has arrived: one row per differing ``metric``, previous-day values aside. Reports that are still right give none.
+    """
+    current = report_run_history(report_runs).select(F.col("current_run_id").alias("run_id"))
+    runs = resolved_runs(report_runs).join(current, "run_id", "left_semi")
+    versions = F.array(
+        F.struct(F.struct("run_id", F.lit("published").alias("version")).alias("run_id"), "requested_at"),
+        F.struct(F.struct("run_id", F.lit("corrected").alias("version")).alias("run_id"), F.lit(None).cast(runs.schema["requested_at"].dataType).alias("requested_at")),
+    )
+    figures = _replay(runs.select("report_date", F.inline(versions)), rows)
+    metrics = [name for name in figures.columns if name not in {"run_id", "report_date"} and not name.endswith("_yday")]
+    each = F.array(*(F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("value")) for name in metrics))
+    values = figures.select("report_date", "run_id.*", F.inline(each)).groupBy("report_date", "run_id", "metric").agg(
+        *(F.max(F.when(F.col("version") == version, F.col("value"))).alias(version) for version in ("published", "corrected"))
+    )
+    return values.where("published != corrected")
+
+
 def replay_report_runs(report_runs: DataFrame, rows: DataFrame) -> DataFrame:
     """The fleet KPI record each run could have produced from the rows that had arrived when it started.
 
@@ -125,11 +146,15 @@ def replay_report_runs(report_runs: DataFrame, rows: DataFrame) -> DataFrame:
     mobile, ts), which drops export copies too, and aggregated per (run, day)
     with the fleet formulas.
     """
-    runs = resolved_runs(report_runs).select("run_id", "report_date", "requested_at")
+    return _replay(resolved_runs(report_runs).select("run_id", "report_date", "requested_at"), rows)
+
+
+def _replay(runs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replay ``runs`` (``run_id``, ``report_date``, ``requested_at``); one without a start sees every row."""
     run_days = runs.select(
         "run_id", "report_date", "requested_at", F.explode(F.array("report_date", F.date_sub("report_date", 1))).alias("day")
     )
-    seen = rows.join(run_days, "day").where(F.col("synced_at") <= F.col("requested_at"))
+    seen = rows.join(run_days, "day").where(F.coalesce(F.col("synced_at") <= F.col("requested_at"), F.lit(True)))
     firsts = first_rows(seen, REPLAYED, keys=["run_id", "mobile", "ts"])
     facts = firsts.select(
         "run_id",

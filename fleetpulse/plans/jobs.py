@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import cleaning, diagnosis, kpis, presentation, quality, retention, runs, slices, store, trends
+from fleetpulse.operators import anomalies, cleaning, diagnosis, kpis, presentation, quality, retention, riders, runs, slices, store, trends
 from fleetpulse.operators.model import ReportModel
 from fleetpulse.plans.backfill import run_backfill
 from fleetpulse.plans.clean import clean_facts, run_clean, run_tab_checks
@@ -107,6 +107,10 @@ def arrival_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.arrival_delay_profile(*_export(spark, base_dir))
 
 
+def unreadable_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.unreadable_measures(*_export(spark, base_dir))
+
+
 # -- KPIs ---------------------------------------------------------------------
 def daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.daily_kpis(read_facts(spark, base_dir))
@@ -152,6 +156,43 @@ def rider_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return retention.rider_retention(read_facts(spark, base_dir))
 
 
+def city_week_over_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.city_week_over_week(read_facts(spark, base_dir))
+
+
+# -- riders -------------------------------------------------------------------
+def earnings_change_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    return riders.earnings_change_sources(read_facts(spark, base_dir))
+
+
+def missed_order_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return riders.missed_order_riders(read_facts(spark, base_dir))
+
+
+def rider_stop_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return riders.rider_stop_risk(read_facts(spark, base_dir))
+
+
+def window_active_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a record of the active riders per day and city, and answer every window from these records."""
+    path = scratch_path(spark, "rider_records")
+    riders.add_rider_records(read_facts(spark, base_dir), path)
+    return riders.window_active_riders(spark.read.parquet(path))
+
+
+def shared_rider_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return riders.shared_rider_accounts(read_facts(spark, base_dir))
+
+
+# -- anomalies and outcomes -----------------------------------------------------
+def earnings_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return anomalies.earnings_anomalies(read_facts(spark, base_dir))
+
+
+def advice_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return anomalies.advice_outcomes(_model(spark, base_dir), read_facts(spark, base_dir))
+
+
 # -- slices -------------------------------------------------------------------
 def trailing_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return slices.trailing_window(read_facts(spark, base_dir))
@@ -252,6 +293,10 @@ def report_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return presentation.report_json(_model(spark, base_dir))
 
 
+def report_page_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    return presentation.report_page_cards(_model(spark, base_dir))
+
+
 # -- data quality -------------------------------------------------------------
 def capped_completion_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.capped_completion_days(read_facts(spark, base_dir))
@@ -330,3 +375,7 @@ def replay_report_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = cleaning.parsed_rows(*_export(spark, base_dir), distinct=False)
     return runs.replay_report_runs(read_table(spark, base_dir, REPORT_RUNS), parsed)
 
+
+def report_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    parsed = cleaning.parsed_rows(*_export(spark, base_dir), distinct=False)
+    return runs.report_corrections(read_table(spark, base_dir, REPORT_RUNS), parsed)

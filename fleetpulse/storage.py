@@ -42,6 +42,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/fleetpulse/{purpose}/{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a table in the scratch folder: computed once, and not again after a lost executor."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # -- versioned tables -----------------------------------------------------------
 # A table is a folder of immutable versions and a log with one row per commit. The log names the dates a
 # version covers, and those of them that have rows; of every date the newest version counts.
