@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +18,40 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 UNREAD = {"button", "canvas", "head", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea"}
 # Elements that surround an article, unless the page has its article in them.
 ASIDE = {"aside", "dialog", "footer", "form", "menu", "nav"}
-# Names in class, id or role that mark what surrounds an article.
-SURROUNDING = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|nav\w*|menu\w*|breadcrumbs?"
-    r"|sidebar|side|footer|masthead|comments?|disqus|replies|related|share|sharing|social|widgets?|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Words in class, id or role that mark what surrounds an article ...
+SURROUNDING = set(
+    "ad ads adsense advert adverts advertisement advertising sponsor sponsored sponsors promo promos promotion banner banners cookie cookies consent"
+    " gdpr notice notices popup modal newsletter subscribe subscription signup nav navbar navigation menu menus breadcrumb breadcrumbs sidebar side footer"
+    " masthead comment comments disqus replies related share sharing social widget widgets complementary contentinfo search".split()
 )
+# ... and words that do not change what such a name says. In other company, as in "side-effects", a word means something else.
+NEUTRAL = set("area bar block bottom box button buttons container form global group inner item items left link links list main page post posts primary right secondary section site slot top unit wrap wrapper".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that lay out a text without parting it; they do not make it less dense.
+ITEMS = {"dd", "dl", "dt", "li", "ol", "ul"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp",
     "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+UNPARTED = INLINE | ITEMS
 # A new element of these kinds ends an open one of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"article", "blockquote", "body", "div", "dl", "main", "ol", "section", "table", "td", "th", "ul"}
 
 
+def _surrounds(names: str) -> bool:
+    """Whether one of these names, taken as a whole, marks surroundings."""
+    for name in names.lower().split():
+        words = {word for word in re.split(r"[-_\d]+", name) if word}
+        if words & SURROUNDING and words <= SURROUNDING | NEUTRAL:
+            return True
+    return False
+
+
 class Node:
     """An element with the figures of its subtree: characters, tags, and both again for links."""
 
-    __slots__ = ("articles", "children", "density", "dropped", "link_chars", "link_tags", "parent", "plain_chars", "sum", "tag", "tags", "text_chars", "unread")
+    __slots__ = ("articles", "children", "density", "dropped", "headed", "link_chars", "link_tags", "parent", "plain_chars", "sum", "tag", "tags", "text_chars", "unread")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool, unread: bool = False):
         self.tag, self.parent, self.dropped, self.unread = tag, parent, dropped or unread, unread
@@ -56,7 +72,7 @@ class Node:
     def measure(self) -> None:
         """Fill in the figures, children first. A link's characters do not count towards density."""
         self.text_chars = self.link_chars = self.link_tags = 0
-        self.tags, self.sum = 1, 0.0
+        self.tags, self.sum, self.headed = int(self.tag not in UNPARTED), 0.0, self.tag in HEADINGS
         for child in self.children:
             if isinstance(child, str):
                 self.text_chars += len(child.strip())
@@ -66,6 +82,7 @@ class Node:
                 self.tags += child.tags
                 self.link_tags += child.link_tags
                 self.sum += child.density
+                self.headed |= child.headed
         if self.tag == "a":
             self.link_chars, self.link_tags = self.text_chars, self.tags
         self.density = (self.text_chars - self.link_chars) / max(1, self.tags - self.link_tags)
@@ -99,7 +116,7 @@ class PageTree(HTMLParser):
         names = " ".join(value or "" for name, value in attributes if name in {"class", "id", "role"})
         hidden = any(name == "hidden" for name, _ in attributes)
         within_article = any(node.tag in {"article", "main"} for node in self._open())
-        dropped = tag in ASIDE or (tag == "header" and not within_article) or (tag not in {"article", "main"} and bool(SURROUNDING.search(names)))
+        dropped = tag in ASIDE or (tag == "header" and not within_article) or (tag not in {"article", "main"} and _surrounds(names))
         node = Node(tag, self.node, dropped, tag in UNREAD or hidden)
         self.node.children.append(node)
         self.order.append(node)
@@ -153,7 +170,8 @@ def _keep_wrappers(root: Node) -> None:
 def _chosen(root: Node) -> set[int]:
     """The subtree with the largest sum of child densities, and what lies beside its path at no less than the path's density.
 
-    An article element on the path is taken as a whole.
+    Headings beside the path belong to the text too, and later sections with a heading that are not mostly links. An
+    article element on the path is taken as a whole.
     """
     best, stack = root, [root]
     while stack:
@@ -166,8 +184,14 @@ def _chosen(root: Node) -> set[int]:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
     chosen = {id(best)}
-    for above in path[1:]:
-        chosen |= {id(x) for x in above.children if isinstance(x, Node) and not x.dropped and x.density >= max(threshold, 1)}
+    for below, above in pairwise(path):
+        later = False
+        for x in above.children:
+            if isinstance(x, Node) and not x.dropped:
+                section = later and x.headed and 2 * x.link_chars < x.text_chars
+                if x.density >= (1 if section or x.tag in HEADINGS else max(threshold, 1)):
+                    chosen.add(id(x))
+                later |= x is below
     return chosen | {id(node) for node in path if node.tag in {"article", "main"}}
 
 
@@ -212,8 +236,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of every page and its length ``n_chars``.
 
     Surroundings that name themselves (navigation, footers, forms, adverts, comments ...) are left out, unless the page
-    has its article in them; among the
-    rest the subtree with the largest sum of child text densities is the article, a density being the characters
+    has its article in them; among the rest the subtree with the largest sum of child text densities is the article, a density being the characters
     outside links per tag. Null and empty pages, and pages without text, give an empty text. Broken markup is
     read as browsers do. Repeated rows each get a result; other columns are ignored.
     """

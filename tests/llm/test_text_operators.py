@@ -231,6 +231,21 @@ def test_wrappers_of_the_whole_page_do_not_hide_the_article(wrapper, body):
     assert text in main_text(page.replace("<body>", "<body><h1>Site</h1>"))
 
 
+def test_titles_and_lesser_sections_belong_to_the_text():
+    body = f"<p>{prose(1, 60)}</p><p>{prose(2, 50)}</p>"
+    menu = "<nav><a href='/'>Home</a></nav><ul><li><a href='/a'>All</a></li><li><a href='/b'>News</a></li></ul>"
+    assert main_text(f"<body>{menu}<h1>Short title</h1><div>{body}</div></body>") == f"Short title\n\n{prose(1, 60)}\n\n{prose(2, 50)}"
+    items = "".join(f"<li>{prose(k, 4)}</li>" for k in range(4))
+    page = f"<body>{menu}<section>{body}</section><section><h2>Steps</h2><p>{prose(3, 12)}</p><ul>{items}</ul></section></body>"
+    assert main_text(page).split("\n\n") == [prose(1, 60), prose(2, 50), "Steps", prose(3, 12), *(prose(k, 4) for k in range(4))]
+
+
+@pytest.mark.parametrize("name", ["class='side-effects'", "class='notice-period x'", "id='search-results-analysis'"])
+def test_names_count_as_a_whole(name):
+    page = f"<article><p>{prose(1, 50)}</p><div {name}><p>{prose(2, 9)}</p></div><div class='ad'>Buy</div><div id='ad-slot-2'>Now</div><div class='related-posts'>More</div></article>"
+    assert main_text(page) == f"{prose(1, 50)}\n\n{prose(2, 9)}"
+
+
 def test_long_comments_stay_out():
     page = f"<div><h1>Title</h1><p>{prose(1, 40)}</p></div><div class='comments'><article>{prose(2, 200)}</article></div>"
     assert main_text(page) == f"Title\n\n{prose(1, 40)}"
