@@ -29,7 +29,7 @@ def _done_chunks(spark, out_dir: str) -> set[str]:
         return set()
 
 
-def run_backfill(facts: DataFrame, out_dir: str, chunk_days: int = 31) -> list[str]:
+def run_backfill(facts: DataFrame, out_dir: str, chunk_days: int = 366) -> list[str]:
     """Write every report table for every report date of ``facts``; returns the chunks written now."""
     spark = facts.sparkSession
     out_dir = out_dir.rstrip("/")

@@ -5,8 +5,8 @@ Scratch data goes under the folder the cluster names in
 unset, under the session's warehouse; never in a machine-local temporary folder. Each run takes a new, uniquely named
 subfolder, so concurrent or repeated runs never touch each other's files.
 
-Lasting tables (facts, quarantine, reports) are written as versions: see
-:func:`write_version` and :func:`read_version`.
+Lasting tables (facts, quarantine, reports) are written by :func:`write_version`
+and read by :func:`read_version`.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,77 +49,63 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# -- versioned tables -----------------------------------------------------------
-# A table is a folder of immutable versions and a log with one row per commit. The log names the dates a
-# version covers, and those of them that have rows; of every date the newest version counts.
-COMMIT_LOG = "_commits"
-COMMIT_SCHEMA = "version string, whole boolean, dates array<date>, filled array<date>, partition string, columns string"
-
-
-def _missing(error: AnalysisException) -> bool:
-    return error.getCondition() == "PATH_NOT_FOUND"
+# -- tables that are written again ------------------------------------------------
+# ``rows`` holds ordinary Parquet rows with a ``version`` column; ``versions`` is a small table of the dates that each
+# version covers. The newest version of a date counts.
+LOG_COLUMNS = "date date, whole boolean, partition string, columns string, version string"
 
 
 def write_version(rows: DataFrame, path: str, partition: str | None = None, dates: DataFrame | None = None) -> str:
-    """Commit ``rows`` as a new version of the table at ``path`` and return its name.
+    """Write ``rows`` to the table at ``path`` in place of what it held, and return the name of this version.
 
     With ``dates`` (one column), exactly those dates of the date column ``partition`` are replaced; dates without
-    rows become empty and all others keep their rows. Without ``dates`` the new version is the whole table. Rows need
-    a non-null ``partition``.
+    rows become empty and all others keep their rows. Without ``dates`` the whole table is. Rows need a non-null
+    ``partition``.
 
-    Nothing is deleted or moved: a job that stops before its commit leaves the table as it was, and readers that began
-    on an older version can finish. Large dates are written by several tasks, small ones share a task.
+    Nothing is deleted or moved: rows count once their version is listed, so a job that stops halfway leaves the table
+    as it was. Large dates are written by several tasks, small ones share a task.
     """
-    spark = rows.sparkSession
+    spark, path = rows.sparkSession, path.rstrip("/")
     version = f"v{time.time_ns() // 1000:017d}_{uuid.uuid4().hex[:8]}"
-    folder = f"{path.rstrip('/')}/version={version}"
-    covered, filled = [], []
-    if dates is not None:
-        covered = [row[0] for row in dates.distinct().collect()]
-        rows = rows.where(F.col(partition).isin(covered))
+    folder = f"{path}/rows/version={version}"
+    listed = spark.range(1).select(F.lit(None).cast("date").alias("date"))
     if partition is None:
         rows.write.parquet(folder)
     else:
-        rows.hint("rebalance", F.col(partition)).write.partitionBy(partition).parquet(folder)
-        written = spark.read.schema(rows.schema).parquet(folder)
-        filled = [row[0] for row in written.select(partition).distinct().collect()]
-    commit = (version, dates is None, covered or filled, filled, partition, rows.schema.json())
-    spark.createDataFrame([commit], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/{COMMIT_LOG}")
+        kept = rows if dates is None else rows.join(dates.toDF(partition), partition, "left_semi")
+        kept.select(rows.columns).hint("rebalance", F.col(partition)).write.partitionBy(partition).parquet(folder)
+        listed = listed.union((spark.read.schema(rows.schema).parquet(folder).select(partition) if dates is None else dates).distinct())
+    about = {"whole": F.lit(dates is None), "partition": F.lit(partition).cast("string"), "columns": F.lit(rows.schema.json())}
+    listed.withColumns(about).coalesce(1).write.parquet(f"{path}/versions/version={version}")
     return version
 
 
-def committed_dates(spark: SparkSession, path: str) -> DataFrame | None:
-    """Per ``date`` of the table at ``path`` its newest ``version`` and whether that is ``filled``; None before the first commit."""
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(f"{path.rstrip('/')}/{COMMIT_LOG}")
+        return spark.read.schema(LOG_COLUMNS).parquet(f"{path.rstrip('/')}/versions")
     except AnalysisException as error:
-        if _missing(error):
-            return None
-        raise
-    base = log.where("whole").agg(F.coalesce(F.max("version"), F.lit("")).alias("base"))
-    current = log.join(F.broadcast(base), F.col("version") >= F.col("base"))
-    dates = current.select("version", "filled", F.explode("dates").alias("date"))
-    newest = F.max(F.struct("version", F.array_contains("filled", F.col("date")).alias("filled"))).alias("newest")
-    return dates.groupBy("date").agg(newest).select("date", "newest.*")
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
-def read_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The committed rows of the table at ``path``, or None before the first commit.
+def committed_dates(spark: SparkSession, path: str) -> DataFrame | None:
+    """Per ``date`` that the table at ``path`` covers its newest ``version``; None before the first one."""
+    versions = _versions(spark, path)
+    return versions and versions.where("date is not null").groupBy("date").agg(F.max("version").alias("version"))
 
-    Only the folders of current dates are listed and read. Their names pass through the driver: one per date.
-    """
-    path = path.rstrip("/")
-    dates = committed_dates(spark, path)
-    if dates is None:
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows of the table at ``path``, or None before it was first written."""
+    versions = _versions(spark, path)
+    if versions is None:
         return None
-    log = spark.read.schema(COMMIT_SCHEMA).json(f"{path}/{COMMIT_LOG}")
-    last = log.agg(F.max(F.struct("version", "partition", "columns")).alias("last")).first()["last"]
-    schema = StructType.fromJson(json.loads(last["columns"]))
-    if last["partition"] is None:
-        folders = [f"{path}/version={last['version']}"]
-    else:
-        current = dates.where("filled").orderBy("date").collect()
-        folders = [f"{path}/version={row['version']}/{last['partition']}={row['date']}" for row in current]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+    whole = F.max(F.when(F.col("whole"), F.col("version")))
+    last = versions.agg(F.coalesce(whole, F.lit("")).alias("base"), F.max(F.struct("version", "partition", "columns")).alias("newest")).first()
+    schema = StructType.fromJson(json.loads(last["newest"]["columns"]))
+    rows = spark.read.schema(StructType([*schema, StructField("version", StringType())])).parquet(f"{path.rstrip('/')}/rows")
+    rows = rows.where(F.col("version") >= last["base"])
+    if (partition := last["newest"]["partition"]) is not None:
+        current = committed_dates(spark, path).withColumnRenamed("date", partition)
+        rows = rows.join(current, [partition, "version"], "left_semi")
+    return rows.select(*schema.names)

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.parsing import coerce_number, parse_date
 from fleetpulse.operators.cleaning import ORDER_KEY, first_rows
-from fleetpulse.operators.kpis import KPI_NAMES, scope_kpis_for_days
+from fleetpulse.operators.kpis import KPI_NAMES, daily_scope_kpis, scope_kpis_for_days
 from fleetpulse.operators.model import ReportModel
 from fleetpulse.operators.store import facts_for_dates
 from fleetpulse.operators.trends import CITY_REPORT_COLUMNS, WINDOW_DAYS
@@ -193,8 +193,11 @@ def start_clean_stream(
 
 def read_stream_kpis(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The streamed daily KPIs, with zero fleet rows for span days that never received a row."""
-    table = read_version(spark, paths.daily_kpis).select("day", "scope", "is_total", *KPI_NAMES)
     facts = read_stream_facts(spark, paths)
+    table = read_version(spark, paths.daily_kpis)
+    if table is None:
+        return daily_scope_kpis(facts)
+    table = table.select("day", "scope", "is_total", *KPI_NAMES)
     spine = facts.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("day")
     )
@@ -213,5 +216,7 @@ def read_stream_city_report(spark: SparkSession, paths: StreamPaths) -> DataFram
     facts = read_stream_facts(spark, paths)
     bounds = facts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     table = read_version(spark, paths.city_report)
+    if table is None:
+        return ReportModel(facts).city_report
     spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("report_date"))
     return table.join(spine, "report_date", "left_semi").select(*CITY_REPORT_COLUMNS)

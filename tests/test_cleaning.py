@@ -176,3 +176,32 @@ def test_header_layouts_count_tabs_and_rows(spark):
     )
     got = {tuple(r["layout"]): (r["tabs"], r["routed_tabs"], r["rows"], r["has_required"]) for r in cleaning.header_layouts(tabs, rows).collect()}
     assert got == {("DATE", "Mobile"): (2, 1, 3, False), ("DATE", "col_1"): (1, 1, 0, False)}
+
+
+def test_unreadable_measures(export):
+    yt, tr, (t_rows, r_rows) = export
+    names_of, want = {t["tab_id"]: bf.repair(t["header"]) for t in t_rows}, {}
+    for t in t_rows:
+        names = names_of[t["tab_id"]]
+        if bf.route(t["title"])[1] is None or not {"DATE", "Mobile"} <= set(names):
+            continue
+        rows = bf.distinct_rows([r for r in r_rows if r["tab_id"] == t["tab_id"]])
+        for measure, field in bf.MEASURES.items():
+            if field in names:
+                cells = {r["row_ord"]: (bf.cell(r, names, field) or "").strip() for r in rows}
+                bad = [k for k, text in cells.items() if text and not readable(text)]
+                want[t["tab_id"], measure] = (t["title"], sum(map(bool, cells.values())), len(bad), min(bad, default=None))
+    got = {(r["tab_id"], r["measure"]): (r["title"], r["filled"], r["unreadable"], r["first_row_ord"]) for r in cleaning.unreadable_measures(yt, tr).collect()}
+    assert got == want
+
+
+def readable(text):
+    return bool(bf.NUM.match(text)) and abs(Decimal(text)) < 10**12
+
+
+def test_written_zeros_are_readable_and_copies_count_once(spark):
+    tabs_df = spark.createDataFrame([(1, 1, "w", "yard ops blr", 0, ["DATE", "Mobile", "GMV", "GMV", "LoginHrs"])], "tab_id long, workbook_id long, workbook string, title string, tab_ord int, header array<string>")
+    cells = ["0", "0.0", "-", "nan", "1,200", " ", "", "1e30", "7", "#N/A"]
+    rows = [(1, k, ["TBD", "r", text, "?"]) for k, text in enumerate(cells)]
+    got = cleaning.unreadable_measures(tabs_df, spark.createDataFrame([*rows, *rows], "tab_id long, row_ord long, cells array<string>").withColumn("synced_at", F.lit(None).cast("timestamp_ntz")))
+    assert {(r.measure, r.filled, r.unreadable, r.first_row_ord) for r in got.collect()} == {("gmv", 8, 5, 2), ("login_hrs", 0, 0, None)}

@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import cleaning, runs
+from fleetpulse.operators.cleaning import clean_rider_days, parsed_rows
+from fleetpulse.operators.kpis import kpi_changes
 from fleetpulse.operators.model import ReportModel
 from fleetpulse.sources.tables import read_table
+from tests.conftest import DATA_ROOT
 
 RUNS_SCHEMA = "run_id bigint, requested_at timestamp_ntz, mode string, cli_date string, manual_date string"
 
@@ -91,3 +95,28 @@ def test_runs_match_reference_sql(spark, sample_dir, odd_dir):
             want = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in cur.fetchall()), key=repr)
             got = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect()), key=repr)
             assert got == want
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_corrections_are_the_differences_from_the_complete_figures(spark, name):
+    folder = f"{DATA_ROOT}/{name}"
+    log, tabs, rows = (read_table(spark, folder, table) for table in ("report_runs", "yard_tabs", "tab_rows"))
+    parsed = parsed_rows(tabs, rows, distinct=False)
+    current = {r.report_date: r.current_run_id for r in runs.report_run_history(log).collect()}
+    complete = {r.report_date: r.asDict() for r in kpi_changes(clean_rider_days(tabs, rows)).collect()}
+    want = set()
+    for r in runs.replay_report_runs(log, parsed).collect():
+        if current[r.report_date] == r.run_id and r.report_date in complete:
+            for metric, value in complete[r.report_date].items():
+                if metric != "report_date" and not metric.endswith("_yday") and value != r[metric]:
+                    want.add((r.report_date, r.run_id, metric, float(r[metric]), float(value)))
+    got = {tuple(r) for r in runs.report_corrections(log, parsed).collect()}
+    assert {row for row in got if row[0] in complete} == want
+    if name == "sf0.001":
+        assert want
+
+
+def test_nothing_to_correct_once_every_row_has_arrived(spark, sample_dir):
+    log = read_table(spark, sample_dir, "report_runs").withColumn("requested_at", F.col("requested_at") + F.expr("interval 10 years")).withColumn("mode", F.lit("manual")).withColumn("cli_date", F.lit("2025-03-03"))
+    parsed = parsed_rows(read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows"), distinct=False)
+    assert runs.report_corrections(log, parsed).count() == 0

@@ -79,7 +79,7 @@ def test_report_table_rerun_replaces_exactly_its_dates(spark, golden):
     want = report.where("report_date < DATE'2024-01-09'").union(trimmed.where("report_date = DATE'2024-01-09'"))
     assert sorted(second.collect()) == sorted(want.collect())
     new = files(spark, path) - before
-    assert before < files(spark, path) and all("report_date=2024-01-09" in name for name in new)
+    assert before < files(spark, path) and all("report_date=2024-01-09" in name for name in new if "/rows/" in name)
     # Writing the same again gives the same table.
     write_version(trimmed, path, "report_date", rerun_dates)
     assert sorted(read_version(spark, path).collect()) == sorted(second.collect())

@@ -7,7 +7,7 @@ from fleetpulse.operators.cleaning import clean_rider_days, quarantine_bad_rows
 from fleetpulse.operators.kpis import daily_scope_kpis
 from fleetpulse.sources.tables import read_table
 from fleetpulse.storage import scratch_path
-from fleetpulse.streaming.clean_stream import BatchWriter, StreamPaths, read_stream_facts, read_stream_kpis, read_stream_quarantine
+from fleetpulse.streaming.clean_stream import BatchWriter, StreamPaths, read_stream_city_report, read_stream_facts, read_stream_kpis, read_stream_quarantine
 
 
 def test_batches_out_of_order_and_replayed(spark, odd_dir):
@@ -46,3 +46,8 @@ def test_batch_stopped_midway_runs_again(spark, odd_dir, monkeypatch):
     facts = clean_rider_days(yt, tr)
     assert sorted(read_stream_facts(spark, paths).collect()) == sorted(facts.collect())
     assert sorted(read_stream_kpis(spark, paths).collect()) == sorted(daily_scope_kpis(facts).collect())
+
+
+def test_a_stream_without_batches_is_empty(spark):
+    paths = StreamPaths(scratch_path(spark, "t_none"))
+    assert read_stream_facts(spark, paths).count() == read_stream_kpis(spark, paths).count() == read_stream_city_report(spark, paths).count() == 0
