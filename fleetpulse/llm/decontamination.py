@@ -102,14 +102,16 @@ class Phrases:
     def __init__(self, items: list[tuple[str, bytes]]):
         hashes = [word_hashes(text, PUNCTUATION) for _, text in items]
         self.words = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]))
-        windows, self.items = [], []
+        windows, self.items = [np.empty((0, WINDOW_WORDS), np.int32)], []
         for (item, _), words in zip(items, hashes, strict=True):
             numbers = np.searchsorted(self.words, words) + 1
             width = min(WINDOW_WORDS, len(words))
-            for start in range(len(words) - width + 1 if width else 0):
-                windows.append(np.pad(numbers[start : start + width], (WINDOW_WORDS - width, 0), constant_values=-1))
-                self.items.append(item)
-        self.windows = np.array(windows, np.int32).reshape(-1, WINDOW_WORDS)
+            if width:
+                own = np.full((len(words) - width + 1, WINDOW_WORDS), -1, np.int32)
+                own[:, WINDOW_WORDS - width :] = np.lib.stride_tricks.sliding_window_view(numbers, width)
+                windows.append(own)
+                self.items += [item] * len(own)
+        self.windows = np.concatenate(windows)
         self.widths = (self.windows > 0).sum(axis=1)
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ MAX_REPEAT_PERCENT = 30
 # The estimate rests on this share of each group, its most central documents.
 CENTRAL_SHARE = 0.75
 CONCENTRATION_STEPS = 3
+# The rows of a group are spread over so many keys wherever they meet the group's figures. One in four of these parts also
+# gives the estimate a second start.
+PARTS, START_PARTS = 32, 8
 # Groups with fewer documents take the estimate of their language, and such languages that of all documents.
 MIN_GROUP = 10
 # A statistic that hardly varies within a group still gets this standard deviation.
@@ -91,14 +96,16 @@ def _distance() -> Column:
 
 
 def _joined(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Rows with the figures of their group. Those of languages are few and go to every task, so that a common language's rows need not meet in one."""
+    """Rows with the figures of their group, without bringing the rows of a group together: its figures go where they are."""
+    if keys == GROUP and "part" in rows.columns:
+        return rows.join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), [*keys, "part"], how)
     if keys == GROUP:
         return rows.join(groups, keys, how)
     return rows.join(F.broadcast(groups), keys or F.lit(True), how)
 
 
 def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Centre and inverse covariance of each group's rows."""
+    """Centre, inverse covariance and its determinant of each group's rows."""
     moments = [F.avg(a).alias(f"centre_{a}") for a in VECTOR] + [F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in PAIRS]
     groups = rows.groupBy(*keys).agg(*moments)
     a, b, c = VECTOR
@@ -113,7 +120,7 @@ def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
     }
     determinant = m[a, a] * minors[a, a] + m[a, b] * minors[a, b] + m[a, c] * minors[a, c]
     centres = [f"centre_{x}" for x in VECTOR]
-    return groups.select(*keys, *centres, *((minors[x] / determinant).alias(f"inverse_{x[0]}_{x[1]}") for x in PAIRS))
+    return groups.select(*keys, determinant.alias("determinant"), *centres, *((minors[x] / determinant).alias(f"inverse_{x[0]}_{x[1]}") for x in PAIRS))
 
 
 def _with_vectors(rows: DataFrame) -> DataFrame:
@@ -127,20 +134,28 @@ def _with_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumns(vector)
 
 
+def _concentrated(rows: DataFrame, estimate: DataFrame, keys: list[str]) -> DataFrame:
+    """The estimate of the most central rows, as seen from the estimate before, again and again."""
+    for _ in range(CONCENTRATION_STEPS):
+        measured = _joined(rows, estimate, keys).select(*keys, "part", *VECTOR, _distance().alias("distance"))
+        limits = measured.groupBy(*keys).agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit"))
+        estimate = written(_estimate(_joined(measured, limits, keys).filter("distance <= limit"), keys), "estimates")
+    return estimate
+
+
 def _central_estimate(statistics: DataFrame, keys: list[str]) -> DataFrame:
     """Minimum-covariance-determinant estimate per group, with its usual word length and the factor that makes its distances comparable."""
     usual = statistics.groupBy(*keys).agg(F.percentile_approx("log_length", 0.5).alias("usual"), F.count("*").alias("n_group"))
     if keys:
         usual = usual.filter(F.col("n_group") >= MIN_GROUP)
     usual = written(usual.drop("n_group"), "groups")
-    rows = _with_vectors(_joined(statistics, usual, keys)).select(*keys, *VECTOR)
+    rows = _with_vectors(_joined(statistics, usual, keys)).select(*keys, "part", *VECTOR)
     medians = [F.percentile_approx(name, 0.5).alias(f"centre_{name}") for name in VECTOR]
     spheres = [F.lit(LEAST_DEVIATION[a] ** -2 if a == b else 0.0).alias(f"inverse_{a}_{b}") for a, b in PAIRS]
-    estimate = rows.groupBy(*keys).agg(*medians).select("*", *spheres)
-    for _ in range(CONCENTRATION_STEPS):
-        measured = _joined(rows, estimate, keys).select(*keys, *VECTOR, _distance().alias("distance"))
-        limits = measured.groupBy(*keys).agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit"))
-        estimate = written(_estimate(_joined(measured, limits, keys).filter("distance <= limit"), keys), "estimates")
+    starts = [rows.groupBy(*keys).agg(*medians).select("*", *spheres), _estimate(rows.where(F.col("part") < START_PARTS), keys)]
+    found = reduce(DataFrame.union, (_concentrated(rows, start, keys) for start in starts))
+    least = found.groupBy(*keys).agg(F.min_by(F.struct(*(name for name in found.columns if name not in keys)), "determinant").alias("least"))
+    estimate = written(least.select(*keys, "least.*").drop("determinant"), "estimates")
     median = F.percentile_approx(_distance(), 0.5)
     factors = _joined(rows, estimate, keys).groupBy(*keys).agg(F.greatest(F.lit(1.0), median / MEDIAN_DISTANCE).alias("factor"))
     return _joined(_joined(estimate, factors, keys), usual, keys)
@@ -152,7 +167,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     Texts of fewer than 20 words, or with over 30 % of their words in repeated runs, fail the base rules. The others
     are described by a vector of transformed statistics. For each language and source the minimum-covariance-
     determinant estimate is approached by concentration steps: centre and covariance are taken from the 75 % of
-    documents nearest to the last estimate. A document far from its group's centre by Mahalanobis distance is
+    documents nearest to the last estimate. Of two starts, the medians and a part of the documents, the one that ends in
+    the smaller determinant counts. A document far from its group's centre by Mahalanobis distance is
     rejected. Groups of fewer than ten documents past the base rules are too small for an estimate: their documents
     are measured against their language over all sources or, where that is as small, against all documents.
 
@@ -163,7 +179,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     names = {name: F.coalesce(name, F.lit("")) for name in GROUP}
     log_length = F.log(F.try_divide(F.col("word_chars"), F.col("n_words")))
-    rows = written(text_statistics(docs).withColumns({"base_failed": failed, "log_length": log_length, **names}), "statistics")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+    rows = written(text_statistics(docs).withColumns({"base_failed": failed, "log_length": log_length, "part": part, **names}), "statistics")
     passed = rows.filter(~F.col("base_failed"))
     measured = rows
     for k, keys in enumerate(LEVELS):
