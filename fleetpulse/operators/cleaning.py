@@ -65,6 +65,12 @@ def project_columns(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
     return loadable_rows(yard_tabs, tab_rows, columns=["date_text", "city", "mobile", *MEASURES])
 
 
+def coerced_rows(yard_tabs: DataFrame, tab_rows: DataFrame) -> DataFrame:
+    """Every loadable row with a readable date as it arrived, export copies included, with its measures as numbers."""
+    rows = parsed_rows(yard_tabs, tab_rows, distinct=False)
+    return rows.withColumns({m: coerce_number(F.col(m)) for m in MEASURES})
+
+
 def first_rows(rows: DataFrame, payload: list[str], keys: Sequence[str] = ("mobile", "ts")) -> DataFrame:
     """The first row per key (default (mobile, ts)) in (workbook, tab, row) order, with ``copies``.
 

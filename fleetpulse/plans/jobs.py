@@ -9,6 +9,8 @@ folder under the session's checkpoint folder and return what they wrote, read ba
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import anomalies, cleaning, diagnosis, kpis, presentation, quality, retention, riders, runs, slices, store, trends
@@ -19,10 +21,12 @@ from fleetpulse.plans.report import run_daily_report
 from fleetpulse.sources import tabs
 from fleetpulse.sources.tables import FACT_COLUMNS, REPORT_RUNS, TAB_ROWS, YARD_TABS, read_facts, read_table
 from fleetpulse.storage import read_version, scratch_path, write_version
+from fleetpulse.streaming.compaction import compaction_report
 
 # Defaults of the parameterised slices.
 DEFAULT_DAY = "2025-03-07"
 DEFAULT_SCOPE = "bangalore"
+COMPACT_UNTIL = dt.datetime(2025, 4, 1)
 
 
 def _export(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -327,6 +331,11 @@ def merge_rider_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.merge_into_store(read_facts(spark, base_dir), _written_facts(spark, base_dir), scratch_path(spark, "merged_facts"))
 
 
+def compact_rider_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the export as it arrived, fold its settled days, add the late rows, and count what happened to each day."""
+    return compaction_report(*_export(spark, base_dir), scratch_path(spark, "arrivals"), COMPACT_UNTIL)
+
+
 def affected_report_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.affected_report_dates(read_facts(spark, base_dir), clean_facts(spark, base_dir))
 

@@ -15,7 +15,8 @@ Each micro-batch (``foreachBatch``):
 Facts are the first row per rider and timestamp in (workbook, tab, row) order
 over all parts, chosen when they are read: a late row that comes first replaces
 an earlier one, and rows delivered twice change nothing. No stored row is ever
-rewritten, so a batch may stop anywhere and run again. Rows that lost to another
+rewritten, so a batch may stop anywhere and run again. Settled days can be folded into
+clean sets (see :mod:`fleetpulse.streaming.compaction`), which spares reads the choice. Rows that lost to another
 one are read back as duplicates of the quarantine.
 
 The parts are the state: no streaming state store grows with the number of keys.
@@ -25,6 +26,7 @@ the files not yet committed.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -42,13 +44,14 @@ from fleetpulse.operators.trends import CITY_REPORT_COLUMNS, WINDOW_DAYS
 from fleetpulse.sources.tables import FACT_COLUMNS, MEASURES
 from fleetpulse.sources.tabs import REPORT_FIELDS, cell_at, tab_catalog
 from fleetpulse.storage import read_version, write_version
+from fleetpulse.streaming.compaction import compact, current_rows, first_arrivals
 
 TAB_ROWS_SCHEMA = "tab_id bigint, row_ord bigint, cells array<string>, synced_at timestamp_ntz"
 PART_SCHEMA = (
     "ts timestamp_ntz, city string, mobile string, gmv decimal(18,6), rides decimal(18,6), "
     "total_pings decimal(18,6), accepted_pings decimal(18,6), rider_busy_pings decimal(18,6), "
     "rider_rejected decimal(18,6), net_orders decimal(18,6), login_hrs decimal(18,6), "
-    "workbook_id bigint, tab_ord int, row_ord bigint, tab_id bigint, cells array<string>, day date"
+    "workbook_id bigint, tab_ord int, row_ord bigint, tab_id bigint, synced_at timestamp_ntz, cells array<string>, day date"
 )
 QUARANTINE_SCHEMA = "tab_id bigint, row_ord bigint, reason string, cells array<string>"
 
@@ -63,6 +66,10 @@ class StreamPaths:
     def facts(self) -> str:
         return f"{self.root}/facts"
 
+    @property
+    def clean_days(self) -> str:
+        return f"{self.root}/clean_days"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -96,7 +103,16 @@ def _facts(parts: DataFrame) -> DataFrame:
 
 def read_stream_facts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current facts, with the columns of ``rider_days``."""
-    return _facts(_read_parts(spark, paths.facts, PART_SCHEMA)).select(*FACT_COLUMNS)
+    parts = _read_parts(spark, paths.facts, PART_SCHEMA)
+    return first_arrivals(current_rows(parts, paths.clean_days)).select(*FACT_COLUMNS)
+
+
+def compact_stream_facts(spark: SparkSession, paths: StreamPaths, until: dt.datetime) -> None:
+    """Fold the parts of settled days, as far as they had arrived before ``until``; may run beside the stream.
+
+    Rows of these days that the stream stores later must have arrived from ``until`` on.
+    """
+    compact(_read_parts(spark, paths.facts, PART_SCHEMA), paths.clean_days, until)
 
 
 def read_stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -138,6 +154,7 @@ class BatchWriter:
             cell_at("p_mobile").alias("mobile"),
             *[coerce_number(cell_at(f"p_{m}", missing_as_empty=False)).alias(m) for m in MEASURES],
             *ORDER_KEY,
+            F.col("synced_at").cast("timestamp_ntz").alias("synced_at"),
             "cells",
         )
         # The two tables are independent: write them as concurrent jobs.
