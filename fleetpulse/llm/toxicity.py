@@ -21,7 +21,7 @@ MIN_TOXIC_DOCS = 3
 MIN_DEVIATIONS = 3
 FACTORS = 4
 # Steps of an epoch, so that few labels are learnt from as thoroughly as many.
-FEWEST_BATCHES = 16
+FEWEST_BATCHES = 12
 # The first bytes of longer words are terms too, so that inflected and compound forms share evidence; a stem
 # that several different words of a text begin with counts as a further term for each of these numbers of words.
 STEM_BYTES = (5, 7)
@@ -54,7 +54,10 @@ class FactorizationMachine:
 
     def present(self, terms: np.ndarray) -> np.ndarray:
         """Model terms (by number) among the hashed terms of a text."""
-        return np.flatnonzero(np.isin(self.terms, terms))
+        if not len(self.terms):
+            return np.empty(0, int)
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        return at[self.terms[at] == terms]
 
     def score(self, present: np.ndarray) -> float:
         vectors = self.factors[present]
@@ -71,17 +74,16 @@ class FactorizationMachine:
             for chosen in np.array_split(random.permutation(len(rows)), max(FEWEST_BATCHES, len(rows) // batch)):
                 if not len(chosen):
                     continue
-                x = np.zeros((len(chosen), len(self.terms)))
-                for k, row in enumerate(chosen):
-                    x[k, rows[row]] = 1
-                sums = x @ values[2]
-                raw = values[0] + x @ values[1] + ((sums**2).sum(axis=1) - x @ (values[2] ** 2).sum(axis=1)) / 2
+                terms = np.concatenate([rows[row] for row in chosen])
+                text = np.repeat(np.arange(len(chosen)), [len(rows[row]) for row in chosen])
+                vectors = values[2][terms]
+                sums = _sums(text, vectors, len(chosen))
+                squares = np.bincount(text, (vectors**2).sum(axis=1), len(chosen))
+                raw = values[0] + np.bincount(text, values[1][terms], len(chosen)) + ((sums**2).sum(axis=1) - squares) / 2
                 error = (_logistic(raw) - labels[chosen]) / len(chosen)
-                slopes = [
-                    np.array([error.sum()]),
-                    x.T @ error + decay * values[1],
-                    x.T @ (error[:, None] * sums) - (x.T @ error)[:, None] * values[2] + decay * values[2],
-                ]
+                linear = np.bincount(terms, error[text], len(self.terms))
+                pairs = _sums(terms, error[text, None] * sums[text], len(self.terms)) - linear[:, None] * values[2]
+                slopes = [np.array([error.sum()]), linear + decay * values[1], pairs + decay * values[2]]
                 step += 1
                 for value, slope, a, b in zip(values, slopes, first, second, strict=True):
                     a += 0.1 * (slope - a)
@@ -90,6 +92,11 @@ class FactorizationMachine:
         self.bias = float(values[0][0])
 
 
+def _sums(groups: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows of each group."""
+    return np.stack([np.bincount(groups, column, size) for column in rows.T], axis=1)
+
+
 def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
