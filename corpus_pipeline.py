@@ -39,12 +39,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     A document that would be cut goes as a whole if it shares most of its words with earlier text: what is left of a near
     copy would be scraps that no longer resemble the original. A column ``n_chars`` follows the text.
     """
-    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct(docs.columns).alias("row")))
+    others = [name for name in docs.columns if name not in {"text", "doc_id"}] or [F.lit(None).alias("none")]
+    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct(*others).alias("row")))
     n_words = F.regexp_count("text", F.lit(WORD)) + F.col("removed_words")
     kept = cleaned.where(F.when(F.col("removed_words") > 0, 2 * F.col("shared_words") <= n_words).otherwise(True))
     length = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("row")["n_chars"] if "n_chars" in docs.columns else None)
-    changed = {"text": F.col("text"), "n_chars": length}
-    return kept.select(*(changed.get(name, F.col("row")[name]).cast(docs.schema[name].dataType).alias(name) for name in docs.columns))
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": length}
+    return kept.select(*((changed[name] if name in changed else F.col("row")[name]).cast(docs.schema[name].dataType).alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
