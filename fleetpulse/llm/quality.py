@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +80,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long"))).drop("windows")
 
 
-GROUP = ["lang", "source"]
-# The groups that estimates are made for, narrowest first.
-LEVELS = [GROUP, ["lang"], []]
+OWN = ["lang", "source"]
+# A group that an estimate is made for; level 0 is the narrowest.
+GROUP = ["level", *OWN]
+WIDEST = 2
 VECTOR = [*LEAST_DEVIATION]
 PAIRS = [(a, b) for k, a in enumerate(VECTOR) for b in VECTOR[k:]]
 
@@ -95,13 +94,15 @@ def _distance() -> Column:
     return sum(parts[1:], parts[0])
 
 
+def _groups() -> Column:
+    """The groups of a document: its language and source, its language over all sources, and all documents."""
+    names = [(F.col("lang"), F.col("source")), (F.col("lang"), F.lit("")), (F.lit(""), F.lit(""))]
+    return F.array(*(F.struct(F.lit(k).alias("level"), lang.alias("lang"), source.alias("source")) for k, (lang, source) in enumerate(names)))
+
+
 def _joined(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Rows with the figures of their group, without bringing the rows of a group together: its figures go where they are."""
-    if keys == GROUP and "part" in rows.columns:
-        return rows.join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), [*keys, "part"], how)
-    if keys == GROUP:
-        return rows.join(groups, keys, how)
-    return rows.join(F.broadcast(groups), keys or F.lit(True), how)
+    """Rows with the figures of their group. Each part of a group meets a copy of them, so no task gets a whole group."""
+    return rows.join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), [*keys, "part"], how)
 
 
 def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -134,31 +135,35 @@ def _with_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumns(vector)
 
 
-def _concentrated(rows: DataFrame, estimate: DataFrame, keys: list[str]) -> DataFrame:
-    """The estimate of the most central rows, as seen from the estimate before, again and again."""
-    for _ in range(CONCENTRATION_STEPS):
-        measured = _joined(rows, estimate, keys).select(*keys, "part", *VECTOR, _distance().alias("distance"))
-        limits = measured.groupBy(*keys).agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit"))
-        estimate = written(_estimate(_joined(measured, limits, keys).filter("distance <= limit"), keys), "estimates")
-    return estimate
-
-
-def _central_estimate(statistics: DataFrame, keys: list[str]) -> DataFrame:
-    """Minimum-covariance-determinant estimate per group, with its usual word length and the factor that makes its distances comparable."""
-    usual = statistics.groupBy(*keys).agg(F.percentile_approx("log_length", 0.5).alias("usual"), F.count("*").alias("n_group"))
-    if keys:
-        usual = usual.filter(F.col("n_group") >= MIN_GROUP)
-    usual = written(usual.drop("n_group"), "groups")
-    rows = _with_vectors(_joined(statistics, usual, keys)).select(*keys, "part", *VECTOR)
+def _central_estimates(passed: DataFrame) -> DataFrame:
+    """Minimum-covariance-determinant estimate per group, with its usual word length and the factor that makes its distances comparable.
+
+    All groups of all levels, and both starts of each, take every step together.
+    """
+    members = passed.select(F.inline(_groups()), "part", "log_length", "n_words", "word_chars", "n_symbols", "n_repeat_words")
+    usual = members.groupBy(*GROUP).agg(F.percentile_approx("log_length", 0.5).alias("usual"), F.count("*").alias("n_group"))
+    usual = written(usual.filter((F.col("n_group") >= MIN_GROUP) | (F.col("level") == WIDEST)).drop("n_group"), "groups")
+    vectors = written(_with_vectors(_joined(members, usual, GROUP)).select(*GROUP, "part", *VECTOR), "vectors")
+
     medians = [F.percentile_approx(name, 0.5).alias(f"centre_{name}") for name in VECTOR]
     spheres = [F.lit(LEAST_DEVIATION[a] ** -2 if a == b else 0.0).alias(f"inverse_{a}_{b}") for a, b in PAIRS]
-    starts = [rows.groupBy(*keys).agg(*medians).select("*", *spheres), _estimate(rows.where(F.col("part") < START_PARTS), keys)]
-    found = reduce(DataFrame.union, (_concentrated(rows, start, keys) for start in starts))
-    least = found.groupBy(*keys).agg(F.min_by(F.struct(*(name for name in found.columns if name not in keys)), "determinant").alias("least"))
-    estimate = written(least.select(*keys, "least.*").drop("determinant"), "estimates")
+    of_medians = vectors.groupBy(*GROUP).agg(*medians).select("*", *spheres, F.lit("medians").alias("start"))
+    of_part = _estimate(vectors.where(F.col("part") < START_PARTS), GROUP).drop("determinant").withColumn("start", F.lit("part"))
+    estimates = written(of_medians.unionByName(of_part), "estimates")
+
+    # The estimate of the most central rows, as seen from the estimate before, again and again.
+    runs = [*GROUP, "start"]
+    for _ in range(CONCENTRATION_STEPS):
+        distances = _joined(vectors, estimates, GROUP).select(*runs, _distance().alias("distance"))
+        limits = distances.groupBy(*runs).agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit"))
+        limited = written(estimates.join(limits, runs), "limits")
+        estimates = written(_estimate(_joined(vectors, limited, GROUP).where(_distance() <= F.col("limit")), runs), "estimates")
+
+    figures = F.struct(*(name for name in estimates.columns if name not in {*runs, "determinant"}))
+    least = written(estimates.groupBy(*GROUP).agg(F.min_by(figures, "determinant").alias("least")).select(*GROUP, "least.*"), "estimates")
     median = F.percentile_approx(_distance(), 0.5)
-    factors = _joined(rows, estimate, keys).groupBy(*keys).agg(F.greatest(F.lit(1.0), median / MEDIAN_DISTANCE).alias("factor"))
-    return _joined(_joined(estimate, factors, keys), usual, keys)
+    factors = _joined(vectors, least, GROUP).groupBy(*GROUP).agg(F.greatest(F.lit(1.0), median / MEDIAN_DISTANCE).alias("factor"))
+    return least.join(factors, GROUP).join(usual, GROUP)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -177,16 +182,17 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     other columns are ignored.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    names = {name: F.coalesce(name, F.lit("")) for name in GROUP}
+    names = {name: F.coalesce(name, F.lit("")) for name in OWN}
     log_length = F.log(F.try_divide(F.col("word_chars"), F.col("n_words")))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
     rows = written(text_statistics(docs).withColumns({"base_failed": failed, "log_length": log_length, "part": part, **names}), "statistics")
-    passed = rows.filter(~F.col("base_failed"))
-    measured = rows
-    for k, keys in enumerate(LEVELS):
-        level = _with_vectors(_joined(measured, _central_estimate(passed, keys), keys, "left"))
-        measured = level.select(*measured.columns, (_distance() / F.col("factor")).alias(f"distance_{k}"))
-    distance = F.when(~F.col("base_failed"), F.coalesce(*(f"distance_{k}" for k in range(len(LEVELS)))))
+    estimates = _central_estimates(rows.filter(~F.col("base_failed")))
+    pairs = rows.select(*OWN).distinct().select(*(F.col(name).alias(f"own_{name}") for name in OWN), F.inline(_groups()))
+    figures = F.struct(*(name for name in estimates.columns if name not in GROUP))
+    narrowest = pairs.join(estimates, GROUP).groupBy("own_lang", "own_source").agg(F.min_by(figures, "level").alias("figures"))
+    narrowest = written(narrowest.select(*(F.col(f"own_{name}").alias(name) for name in OWN), "figures.*"), "narrowest")
+    measured = _with_vectors(_joined(rows, narrowest, OWN, "left"))
+    distance = F.when(~F.col("base_failed"), _distance() / F.col("factor"))
     return measured.select(
         "doc_id",
         "n_words",
