@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.parsing import coerce_number
 from fleetpulse.functions.rounding import pct_change
-from fleetpulse.operators.cleaning import first_rows
+from fleetpulse.operators.cleaning import ORDER_KEY, first_rows
 from fleetpulse.operators.kpis import CHANGED_KPIS, KPI_NAMES, kpi_columns
 from fleetpulse.operators.trends import WINDOW_DAYS
 
@@ -21,6 +21,8 @@ RUN_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 MANUAL_MODE = "manual"
 # Measures behind the fleet KPIs.
 REPLAYED = ["gmv", "accepted_pings", "net_orders"]
+# Earlier days from which a run learns how much still arrives late.
+LATENESS_DAYS = 35
 
 
 def parse_run_date(text: Column) -> Column:
@@ -192,6 +194,48 @@ def _replay(runs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _expected_earnings(runs: DataFrame, rows: DataFrame, n: int) -> DataFrame:
+    """Per run, the earnings of its report date so far, raised as those of the ``n`` days before it, taken together, have risen.
+
+    An earlier day is compared with itself: what it had when it was as old as the report date is at the run, and what it
+    has at the run. Only whole hours before the run's start count, and a row counts as it first arrived, so nothing
+    that arrives later matters.
+    """
+    first = F.min(F.struct("synced_at", *ORDER_KEY, "gmv")).alias("first")
+    arrived = F.date_trunc("hour", "first.synced_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(1))
+    arrivals = rows.groupBy("mobile", "ts").agg(first).groupBy(F.to_date("ts").alias("day"), arrived.alias("arrived"))
+    hours = arrivals.agg(F.sum(coerce_number(F.col("first.gmv"))).cast("double").alias("gmv"))
+
+    days = runs.select("run_id", "report_date", "requested_at", F.explode(F.sequence(F.lit(0), F.lit(n))).alias("earlier"))
+    seen = days.withColumn("day", F.date_sub("report_date", F.col("earlier"))).join(hours, "day").where("arrived <= requested_at")
+    in_time = F.timestamp_diff("DAY", F.col("arrived"), F.col("requested_at")) >= F.col("earlier")
+    parts = {"so_far": F.col("earlier") == 0, "before": (F.col("earlier") > 0) & in_time, "after": F.col("earlier") > 0}
+    sums = seen.groupBy("run_id").agg(*(F.sum(F.when(part, F.col("gmv"))).alias(name) for name, part in parts.items()))
+    return sums.where("before > 0 and after > 0").select("run_id", (F.col("so_far") * F.col("after") / F.col("before")).alias("expected"))
+
+
+def final_earnings_estimate(report_runs: DataFrame, rows: DataFrame, daily: DataFrame, n: int = LATENESS_DAYS) -> DataFrame:
+    """What each run reported as its day's earnings, what it could expect them to become, and what they became.
+
+    The estimate adds what usually arrives later, judged by rows that had arrived when the run started. Without earlier days to learn from it equals the reported earnings. ``rows`` are usable parsed tab rows
+    and ``daily`` the fleet KPIs once all rows are in.
+    """
+    runs = resolved_runs(report_runs).select("run_id", "report_date", "requested_at")
+    reported = _replay(runs, rows).select("run_id", "report_date", F.col("earnings").alias("reported_earnings"))
+    final = daily.select(F.col("day").alias("report_date"), F.col("earnings").alias("final_earnings"))
+    return (
+        reported.join(_expected_earnings(runs, rows, n), "run_id", "left")
+        .join(final, "report_date", "left")
+        .select(
+            "run_id",
+            "report_date",
+            "reported_earnings",
+            F.coalesce("expected", F.col("reported_earnings").cast("double")).alias("estimated_earnings"),
+            F.coalesce("final_earnings", F.lit(0)).cast("bigint").alias("final_earnings"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over a view ``report_runs``).
 # ---------------------------------------------------------------------------

@@ -388,3 +388,9 @@ def replay_report_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = cleaning.parsed_rows(*_export(spark, base_dir), distinct=False)
     return runs.report_corrections(read_table(spark, base_dir, REPORT_RUNS), parsed)
+
+
+def final_earnings_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    parsed = cleaning.parsed_rows(*_export(spark, base_dir), distinct=False)
+    daily = kpis.daily_kpis(clean_facts(spark, base_dir))
+    return runs.final_earnings_estimate(read_table(spark, base_dir, REPORT_RUNS), parsed, daily)

@@ -9,6 +9,7 @@ from fleetpulse.operators import cleaning, runs
 from fleetpulse.operators.cleaning import clean_rider_days, parsed_rows
 from fleetpulse.operators.kpis import kpi_changes
 from fleetpulse.operators.model import ReportModel
+from fleetpulse.plans import jobs
 from fleetpulse.sources.tables import read_table
 from tests.conftest import DATA_ROOT
 
@@ -120,3 +121,34 @@ def test_nothing_to_correct_once_every_row_has_arrived(spark, sample_dir):
     log = read_table(spark, sample_dir, "report_runs").withColumn("requested_at", F.col("requested_at") + F.expr("interval 10 years")).withColumn("mode", F.lit("manual")).withColumn("cli_date", F.lit("2025-03-03"))
     parsed = parsed_rows(read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows"), distinct=False)
     assert runs.report_corrections(log, parsed).count() == 0
+
+
+def test_final_earnings_are_estimated_from_what_had_arrived(spark):
+    # Made-up days: each earns 100 in the first night and 50 more two days later.
+    start, rows = dt.datetime(2025, 3, 1), []
+    for k in range(10):
+        day = start + dt.timedelta(days=k)
+        for mobile, gmv, hours in (("a", "100", 26), ("b", "50", 74)):
+            rows += [(1, 0, 2 * k + len(rows), 1, mobile, day, day.date(), day + dt.timedelta(hours=hours), gmv, "1", "1")] * 2
+    schema = "workbook_id long, tab_ord int, row_ord long, tab_id long, mobile string, ts timestamp_ntz, day date, synced_at timestamp_ntz, gmv string, accepted_pings string, net_orders string"
+    rows = spark.createDataFrame(rows, schema)
+    log = spark.createDataFrame([(k, start + dt.timedelta(days=k, hours=7), "auto", None, "") for k in (1, 2, 9)], RUNS_SCHEMA)
+    daily = spark.createDataFrame([((start + dt.timedelta(days=k)).date(), 150) for k in range(9)], "day date, earnings long")
+
+    def estimates(seen):
+        return {r.run_id: tuple(r)[2:] for r in runs.final_earnings_estimate(log, seen, daily).collect()}
+
+    got = estimates(rows)
+    assert got[1] == (100, 100.0, 150)  # nothing to learn from yet
+    # At the last run, 8 earlier days had 100 each in time; the first 7 of them have had their 50 since.
+    assert got[9] == (100, pytest.approx(100 * (800 + 350) / 800), 150)
+    known = estimates(rows.where(F.col("synced_at") <= F.lit(start + dt.timedelta(days=9, hours=7))))
+    assert known == got
+
+
+def test_final_earnings_estimates_halve_the_error(spark):
+    base = f"{DATA_ROOT}/sf0.01"
+    rows = [r for r in jobs.final_earnings_estimate(spark, base).collect() if r.reported_earnings > 0]
+    assert sum(r.reported_earnings != r.final_earnings for r in rows) >= 20
+    error = sum(abs(r.estimated_earnings - r.final_earnings) for r in rows)
+    assert 2 * error <= sum(abs(r.reported_earnings - r.final_earnings) for r in rows)
