@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.text import written
@@ -126,6 +126,16 @@ def _clusters(vectors: np.ndarray) -> list[tuple[np.ndarray, float, np.ndarray]]
     return [(centre, _angles(vectors[rows], lengths[rows], centre).max(), rows) for centre, rows in groups if len(rows)]
 
 
+def _first_of_equals(rows: DataFrame) -> DataFrame:
+    """Rows without those that many equal ones always precede.
+
+    Rows with the same label and vector score alike for every anchor, so only those with the smallest ids can be among its
+    best: as many as a result has, and one for the anchor itself. Spark applies the limit before the shuffle as well.
+    """
+    equals = Window.partitionBy("label", F.xxhash64("embedding"), "embedding").orderBy("vec_id")
+    return rows.withColumn("place", F.dense_rank().over(equals)).where(F.col("place") <= max(POSITIVES, NEGATIVES) + 1).drop("place")
+
+
 def _best(search: Search, candidates: DataFrame) -> DataFrame:
     """The best candidates per anchor and slot, numbered by ``rank``: higher scores first, then smaller ids."""
     shared = candidates.sparkSession.sparkContext.broadcast(search)
@@ -181,7 +191,8 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column) -> DataFrame:
     different lengths compare as if the shorter one ended in zeros. Other columns are ignored.
 
     Anchors are searched for in passes of bounded size, each of which reads all candidates once for positives and once
-    for negatives. Results are exact: a walk ends only where the bound rules out every further row.
+    for negatives. Results are exact: a walk ends only where the bound rules out every further row. Of many rows with
+    the same label and vector, only the few that can be in a result are looked at.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     known = vectors.where("vec_id is not null and label is not null and embedding is not null").where(finite & (F.size("embedding") > 0))
@@ -190,9 +201,10 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column) -> DataFrame:
     n_anchors, width = anchors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     passes = -(-n_anchors * 8 * (width or 0) // PASS_BYTES)
     ranges = written(anchors.repartitionByRange(max(passes, 1), "vec_id").withColumn("pass", F.spark_partition_id()), "anchors")
+    candidates = written(_first_of_equals(known.drop("is_anchor")), "candidates")
     results = []
     for row in ranges.select("pass").distinct().orderBy("pass").collect():
         own = ranges.where(F.col("pass") == row["pass"]).drop("pass")
-        results.append(written(_mined(own.toArrow(), own, known.drop("is_anchor")), "hard_negatives"))
+        results.append(written(_mined(own.toArrow(), _first_of_equals(own), candidates), "hard_negatives"))
     columns = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
     return reduce(DataFrame.union, results) if results else vectors.sparkSession.createDataFrame([], columns)
