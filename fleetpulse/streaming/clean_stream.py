@@ -37,13 +37,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.parsing import coerce_number, parse_date
 from fleetpulse.operators.cleaning import ORDER_KEY, first_rows
-from fleetpulse.operators.kpis import KPI_NAMES, daily_scope_kpis, scope_kpis_for_days
+from fleetpulse.operators.kpis import KPI_NAMES, city_day_totals, daily_scope_kpis, day_spine, scope_kpis_for_days
 from fleetpulse.operators.model import ReportModel
-from fleetpulse.operators.store import facts_for_dates
-from fleetpulse.operators.trends import CITY_REPORT_COLUMNS, WINDOW_DAYS
+from fleetpulse.operators.store import window_days
+from fleetpulse.operators.trends import CITY_REPORT_COLUMNS, WINDOW_DAYS, city_report_from_totals
 from fleetpulse.sources.tables import FACT_COLUMNS, MEASURES
 from fleetpulse.sources.tabs import REPORT_FIELDS, cell_at, tab_catalog
-from fleetpulse.storage import read_version, write_version
+from fleetpulse.storage import read_version, staged, write_version
 from fleetpulse.streaming.compaction import compact, current_rows, first_arrivals
 
 TAB_ROWS_SCHEMA = "tab_id bigint, row_ord bigint, cells array<string>, synced_at timestamp_ntz"
@@ -101,10 +101,17 @@ def _facts(parts: DataFrame) -> DataFrame:
     return first_rows(parts, ["city", *MEASURES], ["mobile", "ts", "day"])
 
 
-def read_stream_facts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current facts, with the columns of ``rider_days``."""
-    parts = _read_parts(spark, paths.facts, PART_SCHEMA)
-    return first_arrivals(current_rows(parts, paths.clean_days)).select(*FACT_COLUMNS)
+def read_stream_facts(spark: SparkSession, paths: StreamPaths, days: DataFrame | None = None) -> DataFrame:
+    """The current facts, with the columns of ``rider_days``; with ``days`` (column ``day``), those of these days only."""
+    rows = current_rows(_read_parts(spark, paths.facts, PART_SCHEMA), paths.clean_days)
+    if days is not None:  # before the first rows are chosen, so that rows of other days are not shuffled
+        rows = rows.join(days, "day", "left_semi")
+    return first_arrivals(rows).select(*FACT_COLUMNS)
+
+
+def _span(spark: SparkSession, paths: StreamPaths, column: str) -> DataFrame:
+    """Every day from the first to the last fact day. Each day with a stored row has a fact, so no fact is computed."""
+    return day_spine(_read_parts(spark, paths.facts, PART_SCHEMA), column)
 
 
 def compact_stream_facts(spark: SparkSession, paths: StreamPaths, until: dt.datetime) -> None:
@@ -157,25 +164,28 @@ class BatchWriter:
             F.col("synced_at").cast("timestamp_ntz").alias("synced_at"),
             "cells",
         )
-        # The two tables are independent: write them as concurrent jobs.
-        with ThreadPoolExecutor(max_workers=1) as pool:
+        # The tables are independent: write them as concurrent jobs. The touched days are used several times below, and
+        # each use would parse the batch again.
+        with ThreadPoolExecutor(max_workers=2) as pool:
             pending = pool.submit(rejected.write.mode("append").parquet, self.paths.quarantine)
+            tables = self.kpis or self.city_report
+            touched = pool.submit(staged, parsed.select("day").distinct(), "touched_days") if tables else None
             parsed.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(self.paths.facts)
             pending.result()
-        if self.kpis or self.city_report:
-            self._write_tables(spark, parsed.select("day").distinct())
+        if touched is not None:
+            self._write_tables(spark, touched.result())
 
     def _write_tables(self, spark: SparkSession, touched: DataFrame) -> None:
         """Write the KPIs and city reports that the ``touched`` days change."""
-        facts = read_stream_facts(spark, self.paths)
         if self.kpis:
-            day_facts = facts.join(touched, "day", "left_semi")
-            write_version(scope_kpis_for_days(day_facts, touched), self.paths.daily_kpis, "day", touched)
+            facts = read_stream_facts(spark, self.paths, touched)
+            write_version(scope_kpis_for_days(facts, touched), self.paths.daily_kpis, "day", touched)
         if self.city_report:
             n = self.window_days
             dates = touched.select(F.explode(F.sequence("day", F.date_add("day", n - 1))).alias("report_date")).distinct()
-            model = ReportModel(facts_for_dates(facts, dates, n), n, report_dates=dates)
-            write_version(model.city_report, self.paths.city_report, "report_date", dates)
+            facts = read_stream_facts(spark, self.paths, window_days(dates, n))
+            totals = staged(city_day_totals(facts), "day_totals")
+            write_version(city_report_from_totals(totals, dates, n), self.paths.city_report, "report_date", dates)
 
 
 def start_clean_stream(
@@ -192,7 +202,9 @@ def start_clean_stream(
 
     With ``available_now`` the query processes every file present, in
     batches of ``max_files_per_trigger`` files, and then stops; otherwise it
-    keeps polling the folder.
+    keeps polling the folder. Each batch recomputes the tables of the days it
+    touches, late rows included, so a large backlog is best taken in few
+    batches of many files, which are also parsed in parallel.
     """
     paths = StreamPaths(out_dir.rstrip("/"))
     source = (
@@ -210,16 +222,12 @@ def start_clean_stream(
 
 def read_stream_kpis(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The streamed daily KPIs, with zero fleet rows for span days that never received a row."""
-    facts = read_stream_facts(spark, paths)
     table = read_version(spark, paths.daily_kpis)
     if table is None:
-        return daily_scope_kpis(facts)
+        return daily_scope_kpis(read_stream_facts(spark, paths))
     table = table.select("day", "scope", "is_total", *KPI_NAMES)
-    spine = facts.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("day")
-    )
     present = table.where("is_total").select("day")
-    zeros = spine.join(present, "day", "left_anti").select(
+    zeros = _span(spark, paths, "day").join(present, "day", "left_anti").select(
         "day",
         F.lit("all").alias("scope"),
         F.lit(True).alias("is_total"),
@@ -230,10 +238,7 @@ def read_stream_kpis(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def read_stream_city_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The streamed city report, for report dates within the span of the facts."""
-    facts = read_stream_facts(spark, paths)
-    bounds = facts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     table = read_version(spark, paths.city_report)
     if table is None:
-        return ReportModel(facts).city_report
-    spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("report_date"))
-    return table.join(spine, "report_date", "left_semi").select(*CITY_REPORT_COLUMNS)
+        return ReportModel(read_stream_facts(spark, paths)).city_report
+    return table.join(_span(spark, paths, "report_date"), "report_date", "left_semi").select(*CITY_REPORT_COLUMNS)

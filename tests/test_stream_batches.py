@@ -48,6 +48,20 @@ def test_batch_stopped_midway_runs_again(spark, odd_dir, monkeypatch):
     assert sorted(read_stream_kpis(spark, paths).collect()) == sorted(daily_scope_kpis(facts).collect())
 
 
+def test_facts_of_some_days_and_one_list_of_touched_days(spark, odd_dir, monkeypatch):
+    yt, tr = read_table(spark, odd_dir, "yard_tabs"), read_table(spark, odd_dir, "tab_rows")
+    paths = StreamPaths(scratch_path(spark, "t_days"))
+    touched = []
+    monkeypatch.setattr(BatchWriter, "_write_tables", lambda self, session, days: touched.append(days))
+    BatchWriter(yt, paths, kpis=True)(tr, 0)
+    # The days are stored, so that their uses do not parse the batch again.
+    assert [name for name in touched[0].inputFiles() if "tab_rows" in name] == []
+    facts = clean_rider_days(yt, tr)
+    assert sorted(touched[0].collect()) == sorted(facts.select("day").distinct().collect())
+    some = touched[0].orderBy("day").limit(3)
+    assert sorted(read_stream_facts(spark, paths, some).collect()) == sorted(facts.join(some, "day", "left_semi").select(facts.columns).collect())
+
+
 def test_a_stream_without_batches_is_empty(spark):
     paths = StreamPaths(scratch_path(spark, "t_none"))
     assert read_stream_facts(spark, paths).count() == read_stream_kpis(spark, paths).count() == read_stream_city_report(spark, paths).count() == 0
