@@ -126,11 +126,12 @@ def report_corrections(report_runs: DataFrame, rows: DataFrame) -> DataFrame:
     """
     current = report_run_history(report_runs).select(F.col("current_run_id").alias("run_id"))
     runs = resolved_runs(report_runs).join(current, "run_id", "left_semi")
-    versions = F.array(
-        F.struct(F.struct("run_id", F.lit("published").alias("version")).alias("run_id"), "requested_at"),
-        F.struct(F.struct("run_id", F.lit("corrected").alias("version")).alias("run_id"), F.lit(None).cast(runs.schema["requested_at"].dataType).alias("requested_at")),
-    )
-    figures = _replay(runs.select("report_date", F.inline(versions)), rows)
+    versions = F.explode(F.array(*(F.struct("run_id", F.lit(version).alias("version")) for version in ("published", "corrected"))))
+    run_days = _run_days(runs)
+    totals = _seen_totals(run_days, rows)
+    days = _run_days(runs.select("report_date", "requested_at", versions.alias("run_id")))
+    seen = F.when(F.col("run_id.version") == "corrected", F.col("in_all")).when(F.col("day") == F.col("report_date"), F.col("on_day")).otherwise(F.col("day_after"))
+    figures = _figures(days, days.join(totals, "day").select("run_id", "day", seen.alias("seen")).select("run_id", "day", "seen.*"))
     metrics = [name for name in figures.columns if name not in {"run_id", "report_date"} and not name.endswith("_yday")]
     each = F.array(*(F.struct(F.lit(name).alias("metric"), F.col(name).cast("double").alias("value")) for name in metrics))
     values = figures.select("report_date", "run_id.*", F.inline(each)).groupBy("report_date", "run_id", "metric").agg(
@@ -139,6 +140,36 @@ def report_corrections(report_runs: DataFrame, rows: DataFrame) -> DataFrame:
     return values.where("published != corrected")
 
 
+def _seen_totals(run_days: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per day the sums and rider counts that its own report saw (``on_day``), that the next day's saw (``day_after``), and of all rows (``in_all``).
+
+    Needs at most one run per report date. Each row is shuffled once, not once for every run that saw it.
+    """
+    own = F.col("day") == F.col("report_date")
+    starts = run_days.groupBy("day").agg(
+        F.max(F.when(own, F.col("requested_at"))).alias("on_day"), F.max(F.when(~own, F.col("requested_at"))).alias("day_after")
+    )
+    row = F.struct(*ORDER_KEY, *REPLAYED)
+    views = {v: F.coalesce(F.col("synced_at") <= F.col(v), F.lit(True)) for v in ("on_day", "day_after")} | {"in_all": F.lit(True)}
+    numbers = rows.select("day", "mobile", "ts", "synced_at", *ORDER_KEY, *[coerce_number(F.col(m)).alias(m) for m in REPLAYED])
+    firsts = numbers.join(starts, "day").groupBy("mobile", "ts").agg(*(F.min(F.when(seen, row)).alias(v) for v, seen in views.items()))
+    per_rider = firsts.groupBy(F.to_date("ts").alias("day"), "mobile").agg(
+        *(F.sum(f"{v}.{m}").alias(f"{v}_{m}") for v in views for m in REPLAYED),
+        *(F.count(v).alias(f"{v}_rows") for v in views),
+        *(F.bool_or(F.col(f"{v}.gmv") > 0).alias(f"{v}_active") for v in views),
+    )
+    return per_rider.groupBy("day").agg(
+        *(
+            F.struct(
+                *(F.sum(f"{v}_{m}").alias(name) for m, name in zip(REPLAYED, "GAN", strict=True)),
+                F.count(F.when(F.col(f"{v}_rows") > 0, F.col("mobile"))).alias("T"),
+                F.count(F.when(F.col(f"{v}_active"), F.col("mobile"))).alias("V"),
+            ).alias(v)
+            for v in views
+        )
+    )
+
+
 def replay_report_runs(report_runs: DataFrame, rows: DataFrame) -> DataFrame:
     """The fleet KPI record each run could have produced from the rows that had arrived when it started.
 
@@ -151,11 +182,16 @@ def replay_report_runs(report_runs: DataFrame, rows: DataFrame) -> DataFrame:
     return _replay(resolved_runs(report_runs).select("run_id", "report_date", "requested_at"), rows)
 
 
-def _replay(runs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Replay ``runs`` (``run_id``, ``report_date``, ``requested_at``); one without a start sees every row."""
-    run_days = runs.select(
+def _run_days(runs: DataFrame) -> DataFrame:
+    """The two days that the figures of each run need: its report date and the day before."""
+    return runs.select(
         "run_id", "report_date", "requested_at", F.explode(F.array("report_date", F.date_sub("report_date", 1))).alias("day")
     )
+
+
+def _replay(runs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replay ``runs`` (``run_id``, ``report_date``, ``requested_at``); one without a start sees every row."""
+    run_days = _run_days(runs)
     seen = rows.join(run_days, "day").where(F.coalesce(F.col("synced_at") <= F.col("requested_at"), F.lit(True)))
     firsts = first_rows(seen, REPLAYED, keys=["run_id", "mobile", "ts"])
     facts = firsts.select(
@@ -177,6 +213,11 @@ def _replay(runs: DataFrame, rows: DataFrame) -> DataFrame:
         F.count("mobile").alias("T"),
         F.count(F.when(F.col("active"), F.col("mobile"))).alias("V"),
     )
+    return _figures(run_days, per_day)
+
+
+def _figures(run_days: DataFrame, per_day: DataFrame) -> DataFrame:
+    """The fleet KPI record of each run from its sums and rider counts ``per_day``; a day without any counts as zero."""
     filled = run_days.join(per_day, ["run_id", "day"], "left").fillna({"G": 0, "A": 0, "N": 0, "T": 0, "V": 0})
     kpis = filled.select("run_id", "report_date", "day", *kpi_columns())
     today = kpis.where(F.col("day") == F.col("report_date")).drop("day")

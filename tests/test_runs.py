@@ -152,3 +152,12 @@ def test_final_earnings_estimates_halve_the_error(spark):
     assert sum(r.reported_earnings != r.final_earnings for r in rows) >= 20
     error = sum(abs(r.estimated_earnings - r.final_earnings) for r in rows)
     assert 2 * error <= sum(abs(r.reported_earnings - r.final_earnings) for r in rows)
+
+
+def test_corrections_shuffle_a_row_once_for_all_runs(spark, sample_dir):
+    log, tabs, rows = (read_table(spark, sample_dir, table) for table in ("report_runs", "yard_tabs", "tab_rows"))
+    found = runs.report_corrections(log, parsed_rows(tabs, rows, distinct=False))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    keys = [part.split(")")[0] for part in plan.split("hashpartitioning(")[1:]]
+    assert any("mobile" in key for key in keys)
+    assert not any("mobile" in key and "run_id" in key for key in keys)
