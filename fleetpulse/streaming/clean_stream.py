@@ -37,10 +37,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.parsing import coerce_number, parse_date
 from fleetpulse.operators.cleaning import ORDER_KEY, first_rows
-from fleetpulse.operators.kpis import KPI_NAMES, city_day_totals, daily_scope_kpis, day_spine, scope_kpis_for_days
+from fleetpulse.operators.kpis import KPI_NAMES, daily_scope_kpis, day_spine, scope_kpis_for_days
 from fleetpulse.operators.model import ReportModel
 from fleetpulse.operators.store import window_days
-from fleetpulse.operators.trends import CITY_REPORT_COLUMNS, WINDOW_DAYS, city_report_from_totals
+from fleetpulse.operators.trends import CITY_REPORT_COLUMNS, WINDOW_DAYS, city_report_for_dates
 from fleetpulse.sources.tables import FACT_COLUMNS, MEASURES
 from fleetpulse.sources.tabs import REPORT_FIELDS, cell_at, tab_catalog
 from fleetpulse.storage import read_version, staged, write_version
@@ -184,8 +184,7 @@ class BatchWriter:
             n = self.window_days
             dates = touched.select(F.explode(F.sequence("day", F.date_add("day", n - 1))).alias("report_date")).distinct()
             facts = read_stream_facts(spark, self.paths, window_days(dates, n))
-            totals = staged(city_day_totals(facts), "day_totals")
-            write_version(city_report_from_totals(totals, dates, n), self.paths.city_report, "report_date", dates)
+            write_version(city_report_for_dates(facts, dates, n), self.paths.city_report, "report_date", dates)
 
 
 def start_clean_stream(

@@ -118,3 +118,11 @@ def test_merge_into_store_writes_only_touched_days(spark, golden):
     # A rerun after a failure changes nothing.
     assert keyed(store.merge_into_store(golden, fresh, path)) == expected
     assert merged.where("mobile = 'r1' and day = '2024-01-10'").first()["gmv"] == Decimal("1600")
+
+
+def test_report_of_some_dates_equals_the_full_one(spark, golden):
+    from fleetpulse.operators.trends import city_report, city_report_for_dates
+
+    dates = spark.sql("select explode(array(date'2024-01-07', date'2024-01-10')) as report_date")
+    want = city_report(golden).join(dates, "report_date", "left_semi")
+    assert sorted(map(str, city_report_for_dates(golden, dates).collect())) == sorted(map(str, want.collect()))
