@@ -48,8 +48,8 @@ def test_batch_stopped_midway_runs_again(spark, odd_dir, monkeypatch):
     assert sorted(read_stream_kpis(spark, paths).collect()) == sorted(daily_scope_kpis(facts).collect())
 
 
-def test_facts_of_some_days_and_one_list_of_touched_days(spark, odd_dir, monkeypatch):
-    yt, tr = read_table(spark, odd_dir, "yard_tabs"), read_table(spark, odd_dir, "tab_rows")
+def test_facts_of_some_days_and_one_list_of_touched_days(spark, sample_dir, monkeypatch):
+    yt, tr = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
     paths = StreamPaths(scratch_path(spark, "t_days"))
     touched = []
     monkeypatch.setattr(BatchWriter, "_write_tables", lambda self, session, days: touched.append(days))
