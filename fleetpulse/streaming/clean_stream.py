@@ -7,8 +7,8 @@ Each micro-batch (``foreachBatch``):
 
 1. routes and parses its rows as the batch cleaner does, and appends the rows
    rejected at arrival to the quarantine;
-2. appends every parsed row, with its cells and its place in the export, to
-   the day-partitioned parts of the fact store;
+2. appends every row of a loadable tab, with its cells and its place in the export, to
+   the day-partitioned parts of the fact store (rows with an unreadable date to a part without a day, which is not read);
 3. optionally writes the daily KPIs of the touched days and the city report of
    every report date whose window holds a touched day, as new versions.
 
@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions.parsing import coerce_number, parse_date
+from fleetpulse.functions.parsing import coerce_numbers, parse_date
 from fleetpulse.operators.cleaning import ORDER_KEY, first_rows
 from fleetpulse.operators.kpis import KPI_NAMES, daily_scope_kpis, day_spine, scope_kpis_for_days
 from fleetpulse.operators.model import ReportModel
@@ -97,13 +97,18 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _arrived(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every stored row with a readable date."""
+    return _read_parts(spark, paths.facts, PART_SCHEMA).where("day is not null")
+
+
 def _facts(parts: DataFrame) -> DataFrame:
     return first_rows(parts, ["city", *MEASURES], ["mobile", "ts", "day"])
 
 
 def read_stream_facts(spark: SparkSession, paths: StreamPaths, days: DataFrame | None = None) -> DataFrame:
     """The current facts, with the columns of ``rider_days``; with ``days`` (column ``day``), those of these days only."""
-    rows = current_rows(_read_parts(spark, paths.facts, PART_SCHEMA), paths.clean_days)
+    rows = current_rows(_arrived(spark, paths), paths.clean_days)
     if days is not None:  # before the first rows are chosen, so that rows of other days are not shuffled
         rows = rows.join(days, "day", "left_semi")
     return first_arrivals(rows).select(*FACT_COLUMNS)
@@ -111,7 +116,7 @@ def read_stream_facts(spark: SparkSession, paths: StreamPaths, days: DataFrame |
 
 def _span(spark: SparkSession, paths: StreamPaths, column: str) -> DataFrame:
     """Every day from the first to the last fact day. Each day with a stored row has a fact, so no fact is computed."""
-    return day_spine(_read_parts(spark, paths.facts, PART_SCHEMA), column)
+    return day_spine(_arrived(spark, paths), column)
 
 
 def compact_stream_facts(spark: SparkSession, paths: StreamPaths, until: dt.datetime) -> None:
@@ -119,12 +124,12 @@ def compact_stream_facts(spark: SparkSession, paths: StreamPaths, until: dt.date
 
     Rows of these days that the stream stores later must have arrived from ``until`` on.
     """
-    compact(_read_parts(spark, paths.facts, PART_SCHEMA), paths.clean_days, until)
+    compact(_arrived(spark, paths), paths.clean_days, until)
 
 
 def read_stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Every row that arrived and is not a fact, once, with the reason: rejected at arrival, or a duplicate."""
-    parts = _read_parts(spark, paths.facts, PART_SCHEMA)
+    parts = _arrived(spark, paths)
     key = ["tab_id", "row_ord"]
     lost = parts.join(_facts(parts).select(*key), key, "left_anti").select(*key, F.lit("duplicate").alias("reason"), "cells")
     return _read_parts(spark, paths.quarantine, QUARANTINE_SCHEMA).unionByName(lost).distinct()
@@ -144,22 +149,23 @@ class BatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.join(self.catalog, "tab_id", "left").withColumn(
-            "ts", F.when(F.col("loadable"), parse_date(cell_at("p_date_text")))
-        )
+        rows = batch.join(self.catalog, "tab_id", "left")
+        ts = F.when(F.col("loadable"), parse_date(cell_at("p_date_text")))
         reason = (
             F.when(F.col("city").isNull(), F.lit("unrouted_tab"))
             .when(~F.col("loadable"), F.lit("missing_column"))
-            .when(F.col("ts").isNull(), F.lit("bad_date"))
+            .when(ts.isNull(), F.lit("bad_date"))
         )
-        rows = rows.withColumn("reason", reason)
-        rejected = rows.where(F.col("reason").isNotNull()).select("tab_id", "row_ord", "reason", "cells")
-        parsed = rows.where(F.col("reason").isNull()).select(
+        rejected = rows.select("tab_id", "row_ord", reason.alias("reason"), "cells").where(F.col("reason").isNotNull())
+        # Rows with an unreadable date get no day and are skipped on reading: a filter on the date would read it twice.
+        dated = rows.where("loadable").withColumn("ts", ts)
+        numbers = coerce_numbers([cell_at(f"p_{m}", missing_as_empty=False) for m in MEASURES])
+        parsed = dated.withColumn("numbers", numbers).select(
             "ts",
             F.to_date("ts").alias("day"),
             "city",
             cell_at("p_mobile").alias("mobile"),
-            *[coerce_number(cell_at(f"p_{m}", missing_as_empty=False)).alias(m) for m in MEASURES],
+            *[F.col("numbers")[i].alias(m) for i, m in enumerate(MEASURES)],
             *ORDER_KEY,
             F.col("synced_at").cast("timestamp_ntz").alias("synced_at"),
             "cells",
@@ -169,7 +175,7 @@ class BatchWriter:
         with ThreadPoolExecutor(max_workers=2) as pool:
             pending = pool.submit(rejected.write.mode("append").parquet, self.paths.quarantine)
             tables = self.kpis or self.city_report
-            touched = pool.submit(staged, parsed.select("day").distinct(), "touched_days") if tables else None
+            touched = pool.submit(staged, parsed.select("day").distinct().where("day is not null"), "touched_days") if tables else None
             parsed.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(self.paths.facts)
             pending.result()
         if touched is not None:

@@ -1,6 +1,7 @@
 """The streaming fold is order-independent and idempotent, batch by batch."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.cleaning import clean_rider_days, quarantine_bad_rows
@@ -65,3 +66,12 @@ def test_facts_of_some_days_and_one_list_of_touched_days(spark, sample_dir, monk
 def test_a_stream_without_batches_is_empty(spark):
     paths = StreamPaths(scratch_path(spark, "t_none"))
     assert read_stream_facts(spark, paths).count() == read_stream_kpis(spark, paths).count() == read_stream_city_report(spark, paths).count() == 0
+
+
+def test_each_date_is_read_once_for_the_facts(spark, sample_dir, monkeypatch):
+    yt, tr = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
+    paths, plans = StreamPaths(scratch_path(spark, "t_once")), {}
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.update({path: self._df._jdf.queryExecution().optimizedPlan().toString()}))
+        BatchWriter(yt, paths)(tr, 0)
+    assert plans[paths.facts].count("regexp_extract_all") == 1
