@@ -70,3 +70,12 @@ def test_ingest_reference_sql(spark):
             cur = con.execute(sql)
             assert [d[0] for d in cur.description] == df.columns
             assert sorted(cur.fetchall(), key=repr) == sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_only_rows_that_came_more_than_once_are_compared_whole(spark):
+    rows = [(1, 1, ["a"]), (1, 1, ["a"]), (1, 2, ["a"]), (1, 3, ["b"]), (1, 3, ["c"]), (2, None, ["d"]), (2, None, ["d"]), (2, 1, None)]
+    once = tabs.without_copies(spark.createDataFrame(rows, "tab_id bigint, row_ord bigint, cells array<string>"))
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted([rows[0], *rows[2:6], rows[7]], key=repr)
+    plan = once._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    whole = [below for line, below in zip(plan, plan[1:]) if "Aggregate [" in line and "cells" in line]
+    assert len(whole) == 1 and "Join LeftSemi" in whole[0]
