@@ -100,6 +100,32 @@ def test_duplicate_conflicts(export):
     assert got == want
 
 
+def test_duplicate_conflicts_holds_only_short_columns_to_find_copies(spark):
+    header = ["DATE", "Mobile", "GMV", "Net Orders"]
+    yt = spark.createDataFrame(
+        [(1, 7, 1, "Yard Ops HYD", header), (2, 7, 0, "Yard Ops BLR", header)],
+        "tab_id bigint, workbook_id bigint, tab_ord int, title string, header array<string>",
+    )
+    cells = [
+        (1, 1, ["2025-03-01", "a", "10", "3"]),
+        (1, 1, ["2025-03-01", "a", "10", "3"]),  # exported twice
+        (2, 5, ["3/1/2025", "a", "10.0", "3"]),  # the same numbers, written otherwise
+        (1, 2, ["2025-03-01", "b", "10", "3"]),
+        (1, 3, ["2025-03-01", "b", "100", "3"]),
+        (1, 4, ["2025-03-01", "c", "1", "0"]),
+        (1, 4, ["2025-03-01", "c", "1", "0"]),
+        (1, 5, ["soon", "d", "1", "0"]),
+        (1, 6, ["soon", "d", "2", "0"]),
+    ]
+    found = cleaning.duplicate_conflicts(yt, spark.createDataFrame(cells, "tab_id bigint, row_ord bigint, cells array<string>").withColumn("synced_at", F.lit(None)))
+    got = {r["mobile"]: (r["kept_tab_id"], r["kept_row_ord"], r["copies"], r["cities"], r["conflicting"]) for r in found.collect()}
+    assert got == {"a": (2, 5, 2, ["bangalore", "hyderabad"], False), "b": (1, 2, 2, ["hyderabad"], True)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    keys = [line.split("Aggregate [")[1].split("]")[0] for line in plan if "Aggregate [" in line]
+    held = [{name.split("#")[0] for name in k.split(", ")} for k in keys if "row_ord" in k]
+    assert held == [{"tab_id", "row_ord", "mobile", "ts", "values"}]
+
+
 def test_load_audit_and_validation(export):
     yt, tr, (t_rows, r_rows) = export
     cat = bf.catalog(t_rows)
