@@ -9,6 +9,7 @@ it is complete, so nothing is lost if the work stops halfway.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,13 @@ from fleetpulse.storage import read_version, write_version
 ROW = ["ts", "day", "city", "mobile", *MEASURES, *ORDER_KEY, "synced_at"]
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """The facts among arrived rows, each with its place in the export and its arrival (null if it comes from a clean set)."""
-    return first_rows(rows, ["city", *MEASURES, "synced_at"], ["mobile", "ts", "day"])
+def first_arrivals(rows: DataFrame, columns: Sequence[str] = (*MEASURES, "synced_at")) -> DataFrame:
+    """The facts among arrived rows, each with its place in the export, its city and these ``columns``.
+
+    All of them are shuffled to find the first rows, so name only what is needed. ``synced_at`` is null for a row that
+    comes from a clean set.
+    """
+    return first_rows(rows, ["city", *columns], ["mobile", "ts", "day"])
 
 
 def current_rows(arrived: DataFrame, path: str) -> DataFrame:

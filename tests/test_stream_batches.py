@@ -63,6 +63,46 @@ def test_facts_of_some_days_and_one_list_of_touched_days(spark, sample_dir, monk
     assert sorted(read_stream_facts(spark, paths, some).collect()) == sorted(facts.join(some, "day", "left_semi").select(facts.columns).collect())
 
 
+def test_tables_are_kept_current_without_parsing_a_batch_again(spark, sample_dir, monkeypatch):
+    yt, tr = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
+    paths, read = StreamPaths(scratch_path(spark, "t_passes")), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (read.append(any("tab_rows" in name for name in self._df.inputFiles())), write(self, path))[1])
+    BatchWriter(yt, paths, kpis=True)(tr, 0)
+    assert read.count(True) == 2  # for the facts and for the quarantine
+    assert not [name for name in read_stream_kpis(spark, paths).inputFiles() if "/facts/" in name]
+
+
+def test_only_the_folders_of_the_wanted_days_are_read(spark, sample_dir):
+    yt, tr = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
+    paths = StreamPaths(scratch_path(spark, "t_folders"))
+    BatchWriter(yt, paths)(tr, 0)
+    few = spark.createDataFrame(read_stream_facts(spark, paths).select("day").distinct().orderBy("day").limit(2).collect(), "day date")
+    opened = {name.split("/day=")[1].split("/")[0] for name in read_stream_facts(spark, paths, few).inputFiles()}
+    assert opened == {str(row.day) for row in few.collect()}
+    assert read_stream_facts(spark, paths, few.where("false")).count() == 0
+
+
+def test_a_batch_without_a_single_fact_changes_no_table(spark, odd_dir):
+    yt, tr = read_table(spark, odd_dir, "yard_tabs"), read_table(spark, odd_dir, "tab_rows")
+    paths = StreamPaths(scratch_path(spark, "t_no_facts"))
+    write = BatchWriter(yt, paths, kpis=True, city_report=True)
+    write(tr.where("false"), 0)
+    write(tr.withColumn("cells", F.transform("cells", lambda _: F.lit("?"))), 1)
+    assert read_stream_kpis(spark, paths).count() == read_stream_city_report(spark, paths).count() == 0
+    assert read_stream_quarantine(spark, paths).count() > 0
+
+
+def test_a_day_in_the_year_0_does_not_stop_the_stream(spark, sample_dir):
+    yt, tr = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
+    paths = StreamPaths(scratch_path(spark, "t_year_0"))
+    # Made-up typing error: every date gets the year 0.
+    typed = F.transform("cells", lambda c: F.when(c.rlike(r"^\d{4}-\d\d-\d\d"), F.lit("0000-02-03")).otherwise(c))
+    BatchWriter(yt, paths, kpis=True, city_report=True)(tr.withColumn("cells", typed), 0)
+    assert read_stream_kpis(spark, paths).where("year(day) = 0 and is_total and orders > 0").count() == 1
+    assert read_stream_city_report(spark, paths).where("year(report_date) = 0").count() > 0
+
+
 def test_a_stream_without_batches_is_empty(spark):
     paths = StreamPaths(scratch_path(spark, "t_none"))
     assert read_stream_facts(spark, paths).count() == read_stream_kpis(spark, paths).count() == read_stream_city_report(spark, paths).count() == 0
