report_corrections: compute the figures of both days in one pass and leave the rows where they are

Symptom: the whole export was parsed, deduplicated and summed twice, and each time its rows were shuffled once more only to meet the start times of the runs.
Evidence: with 2.4 M tab rows, 4.7 M rows were read and 620 MB shuffled. The figures of a report date and of the day before it were two branches joined to each other, and each computed everything below it.
Fix: compare the two days of a run with a window over its two lines, as the other KPI tables do, and send the start times to the rows. They are one line per calendar day with a report, however many rows there are.
Effect: at 1 GB of input CPU 1566 -> 927 s, shuffle 4.81 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.54 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 7914 -> 4171 s, shuffle 28.76 -> 14.38 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.23 GB, longest task 72 -> 72 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1607 -> 918 s, shuffle 4.81 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.54 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.parsing import coerce_number
-from fleetpulse.functions.rounding import pct_change
 from fleetpulse.operators.cleaning import ORDER_KEY, first_rows
-from fleetpulse.operators.kpis import CHANGED_KPIS, KPI_NAMES, kpi_columns
+from fleetpulse.operators.kpis import kpi_columns, with_changes
 from fleetpulse.operators.trends import WINDOW_DAYS
 
 # A run date: 4-digit year, 1- or 2-digit month and day, nothing else.
@@ -152,7 +151,8 @@ def _seen_totals(run_days: DataFrame, rows: DataFrame) -> DataFrame:
     row = F.struct(*ORDER_KEY, *REPLAYED)
     views = {v: F.coalesce(F.col("synced_at") <= F.col(v), F.lit(True)) for v in ("on_day", "day_after")} | {"in_all": F.lit(True)}
     numbers = rows.select("day", "mobile", "ts", "synced_at", *ORDER_KEY, *[coerce_number(F.col(m)).alias(m) for m in REPLAYED])
-    firsts = numbers.join(starts, "day").groupBy("mobile", "ts").agg(*(F.min(F.when(seen, row)).alias(v) for v, seen in views.items()))
+    # One line per day with a report, however many rows there are: small enough to go to the rows, so that these stay.
+    firsts = numbers.join(F.broadcast(starts), "day").groupBy("mobile", "ts").agg(*(F.min(F.when(seen, row)).alias(v) for v, seen in views.items()))
     per_rider = firsts.groupBy(F.to_date("ts").alias("day"), "mobile").agg(
         *(F.sum(f"{v}.{m}").alias(f"{v}_{m}") for v in views for m in REPLAYED),
         *(F.count(v).alias(f"{v}_rows") for v in views),
@@ -217,22 +217,14 @@ def _replay(runs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _figures(run_days: DataFrame, per_day: DataFrame) -> DataFrame:
-    """The fleet KPI record of each run from its sums and rider counts ``per_day``; a day without any counts as zero."""
+    """The fleet KPI record of each run from its sums and rider counts ``per_day``; a day without any counts as zero.
+
+    Both days of a run are compared in one pass: joining one to the other would compute ``per_day`` twice.
+    """
     filled = run_days.join(per_day, ["run_id", "day"], "left").fillna({"G": 0, "A": 0, "N": 0, "T": 0, "V": 0})
-    kpis = filled.select("run_id", "report_date", "day", *kpi_columns())
-    today = kpis.where(F.col("day") == F.col("report_date")).drop("day")
-    yday = kpis.where(F.col("day") < F.col("report_date")).select(
-        "run_id", *[F.col(k).alias(f"{k}_yday") for k in CHANGED_KPIS]
-    )
-    both = today.join(yday, "run_id")
-    return both.select(
-        "run_id",
-        "report_date",
-        *KPI_NAMES,
-        *[f"{k}_yday" for k in CHANGED_KPIS],
-        *[pct_change(F.col(k), F.col(f"{k}_yday")).alias(f"{k}_change") for k in CHANGED_KPIS],
-        (F.col("orders") - F.col("orders_yday")).alias("orders_change_abs"),
-    )
+    kpis = filled.select("run_id", F.col("report_date").alias("reported"), "day", *kpi_columns())
+    changes = with_changes(kpis, ["run_id", "reported"]).where("report_date = reported")
+    return changes.select("run_id", "report_date", *[c for c in changes.columns if c not in {"run_id", "report_date", "reported"}])
 
 
 def _expected_earnings(runs: DataFrame, rows: DataFrame, n: int) -> DataFrame:

@@ -161,3 +161,24 @@ def test_corrections_shuffle_a_row_once_for_all_runs(spark, sample_dir):
     keys = [part.split(")")[0] for part in plan.split("hashpartitioning(")[1:]]
     assert any("mobile" in key for key in keys)
     assert not any("mobile" in key and "run_id" in key for key in keys)
+
+
+def test_figures_of_both_days_come_from_one_pass_over_the_rows(spark, sample_dir):
+    log, tabs, rows = (read_table(spark, sample_dir, table) for table in ("report_runs", "yard_tabs", "tab_rows"))
+    parsed = parsed_rows(tabs, rows, distinct=False)
+    for found in (runs.report_corrections(log, parsed), runs.replay_report_runs(log, parsed)):
+        assert found._jdf.queryExecution().executedPlan().toString().count("tab_rows.parquet") == 1
+
+
+def test_a_run_is_compared_with_a_day_before_it_without_rows(spark):
+    # Made-up rows of two riders on one day, one of them without a phone number; the day before has none.
+    day = dt.datetime(2025, 3, 9)
+    rows = [(1, 0, k, 1, mobile, day, day.date(), day + dt.timedelta(hours=hours), "10", "4", "2") for k, (mobile, hours) in enumerate([("a", 26), (None, 26), ("b", 90)])]
+    schema = "workbook_id long, tab_ord int, row_ord long, tab_id long, mobile string, ts timestamp_ntz, day date, synced_at timestamp_ntz, gmv string, accepted_pings string, net_orders string"
+    rows = spark.createDataFrame(rows, schema)
+    log = spark.createDataFrame([(1, day + dt.timedelta(days=1, hours=7), "auto", None, "")], RUNS_SCHEMA)
+    replayed = runs.replay_report_runs(log, rows).first()
+    assert (replayed.earnings, replayed.orders, replayed.active_riders) == (20, 8, 1)
+    assert (replayed.earnings_yday, replayed.earnings_change, replayed.orders_change_abs) == (0, 0.0, 8)
+    got = {r.metric: (r.published, r.corrected) for r in runs.report_corrections(log, rows).collect()}
+    assert got["earnings"] == (20.0, 30.0) and got["active_riders"] == (1.0, 2.0) and got["orders_change_abs"] == (8.0, 12.0)
