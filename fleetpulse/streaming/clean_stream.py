@@ -54,7 +54,7 @@ PART_SCHEMA = (
     "rider_rejected decimal(18,6), net_orders decimal(18,6), login_hrs decimal(18,6), "
     "workbook_id bigint, tab_ord int, row_ord bigint, tab_id bigint, synced_at timestamp_ntz, cells array<string>, day date"
 )
-# The measures that the daily KPIs sum up.
+# The measures that the daily KPIs and the city report sum up.
 SUMMED = ["gmv", "accepted_pings", "rider_rejected", "net_orders", "login_hrs"]
 QUARANTINE_SCHEMA = "tab_id bigint, row_ord bigint, reason string, cells array<string>"
 
@@ -206,7 +206,8 @@ class BatchWriter:
         if self.city_report:
             n = self.window_days
             dates = touched.select(F.explode(F.sequence("day", F.date_add("day", n - 1))).alias("report_date")).distinct()
-            facts = read_stream_facts(spark, self.paths, window_days(dates, n))
+            dates = _listed(spark, _texts(dates), "report_date")  # used several times
+            facts = read_stream_facts(spark, self.paths, window_days(dates, n), SUMMED)
             write_version(city_report_for_dates(facts, dates, n), self.paths.city_report, "report_date", dates)
 
 
@@ -259,8 +260,8 @@ def read_stream_kpis(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def read_stream_city_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The streamed city report, for report dates within the span of the facts."""
+    """The streamed city report. It has rows only for cities with facts on the report date."""
     table = read_version(spark, paths.city_report)
     if table is None:
         return ReportModel(read_stream_facts(spark, paths)).city_report
-    return table.join(day_spine(_arrived(spark, paths), "report_date"), "report_date", "left_semi").select(*CITY_REPORT_COLUMNS)
+    return table.select(*CITY_REPORT_COLUMNS)

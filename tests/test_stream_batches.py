@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators.cleaning import clean_rider_days, quarantine_bad_rows
 from fleetpulse.operators.kpis import daily_scope_kpis
+from fleetpulse.operators.model import ReportModel
 from fleetpulse.sources.tables import read_table
 from fleetpulse.storage import scratch_path
 from fleetpulse.streaming.clean_stream import BatchWriter, StreamPaths, read_stream_city_report, read_stream_facts, read_stream_kpis, read_stream_quarantine
@@ -93,6 +94,15 @@ def test_a_batch_without_a_single_fact_changes_no_table(spark, odd_dir):
     assert read_stream_quarantine(spark, paths).count() > 0
 
 
+def test_the_city_report_is_read_without_the_facts(spark, sample_dir):
+    yt, tr = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
+    paths = StreamPaths(scratch_path(spark, "t_city"))
+    BatchWriter(yt, paths, city_report=True)(tr, 0)
+    report = read_stream_city_report(spark, paths)
+    assert not [name for name in report.inputFiles() if "/facts/" in name]
+    assert sorted(report.collect()) == sorted(ReportModel(clean_rider_days(yt, tr)).city_report.collect())
+
+
 def test_a_day_in_the_year_0_does_not_stop_the_stream(spark, sample_dir):
     yt, tr = read_table(spark, sample_dir, "yard_tabs"), read_table(spark, sample_dir, "tab_rows")
     paths = StreamPaths(scratch_path(spark, "t_year_0"))
